@@ -41,7 +41,7 @@ def read_time(c: Column | str) -> Column:
 
 def wall_clock(ts: Column | str, zone: str) -> Column:
     """An instant as the zone-less wall clock of ``zone``."""
-    return F.convert_timezone(F.lit(zone), _col(ts))
+    return F.convert_timezone(None, F.lit(zone), _col(ts))
 
 
 def _offset_text(minutes: Column) -> Column:

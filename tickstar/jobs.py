@@ -16,8 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickstar import schemas
-from tickstar.functions import bar_key, company_key, json_field, parse_event_time
-from tickstar.operators import quality
+from tickstar.functions import (bar_key, company_key, json_field, json_nested_field, parse_event_time,
+                                strict_integer, try_double, try_integer)
+from tickstar.operators import ingest, quality, reports
+from tickstar.operators.incremental import high_water_filter, high_water_mark, mark_value
 from tickstar.operators.lookup import dimension_lookup
 from tickstar.operators.dedup import latest_version
 from tickstar.operators.parse import company_versions, parse_companies, parse_prices, price_versions
@@ -161,3 +163,212 @@ def parse_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = _prices(spark, data_dir).select(json_field("record_content", "event_time").alias("event_time"))
     return texts.distinct().select("event_time", parse_event_time("event_time").alias("trade_timestamp"))
 
+
+
+def json_field_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level tick fields of every raw row as text, case-sensitive."""
+    rc = "record_content"
+    return _prices(spark, data_dir).select(
+        json_field(rc, "ticker").alias("ticker"), json_field(rc, "event_time").alias("event_time"),
+        json_field(rc, "processing_time").alias("processing_time"),
+        json_field(rc, "Close").alias("close_text"), "ingestion_time")
+
+
+def json_nested_field_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested ``raw_data`` profile fields of every raw envelope as text."""
+    rc = "record_content"
+    return _companies(spark, data_dir).select(
+        json_field(rc, "ticker").alias("ticker"),
+        *[json_nested_field(rc, "raw_data", key).alias(name) for key, name in
+          [("longName", "long_name"), ("sector", "sector"), ("industry", "industry"), ("website", "website")]],
+        "ingestion_time")
+
+
+def strict_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw profile's market cap as a 64-bit integer; non-numeric text fails."""
+    rc = "record_content"
+    return _companies(spark, data_dir).select(
+        json_field(rc, "ticker").alias("ticker"), "ingestion_time",
+        strict_integer(json_nested_field(rc, "raw_data", "marketCap"), "marketCap").alias("market_cap"))
+
+
+def try_double_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw tick's Close text as a 64-bit float, NULL on failure or NaN."""
+    text = json_field("record_content", "Close")
+    return _prices(spark, data_dir).select(text.alias("close_text"), try_double(text).alias("close_value"),
+                                           "ingestion_time")
+
+
+def try_integer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw tick's Volume text as a 64-bit integer, rounded half away from zero."""
+    text = json_field("record_content", "Volume")
+    return _prices(spark, data_dir).select(text.alias("volume_text"), try_integer(text).alias("volume"),
+                                           "ingestion_time")
+
+
+def default_zero_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five parsed tick measures with NULL replaced by zero."""
+    return parse_prices(_prices(spark, data_dir)).select(
+        "close_price", "open_price", "high_price", "low_price", "volume", "ingestion_time")
+
+
+# -- incremental maintenance -------------------------------------------------
+
+PRICE_CUT = dt.datetime(2026, 3, 9, 12, 0, tzinfo=UTC)
+COMPANY_CUT = dt.datetime(2026, 3, 8, 0, 0, tzinfo=UTC)
+
+
+def _before(df: DataFrame, cut: dt.datetime) -> DataFrame:
+    return df.where(F.col("ingestion_time") < F.lit(cut))
+
+
+def _staged_before(spark: SparkSession, data_dir: str, label: str,
+                   cut: dt.datetime = PRICE_CUT) -> StarSchema:
+    star = StarSchema(new_warehouse(spark, label))
+    star.refresh_prices(_before(_prices(spark, data_dir), cut), full_refresh=True)
+    return star
+
+
+def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest load time of staged prices built from rows before the cut."""
+    star = _staged_before(spark, data_dir, "high_water_mark")
+    return high_water_mark(star.staged_prices())
+
+
+def high_water_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed raw ticks loaded strictly after the staged table's mark, repeats kept."""
+    star = _staged_before(spark, data_dir, "high_water_filter")
+    mark = mark_value(star.staged_prices())
+    return parse_prices(high_water_filter(_prices(spark, data_dir), mark))
+
+
+def upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged prices before the cut, upserted with those built from the rest."""
+    star = _staged_before(spark, data_dir, "upsert")
+    raw = _prices(spark, data_dir)
+    changes = models.stg_stock_prices(raw.where(F.col("ingestion_time") >= F.lit(PRICE_CUT)))
+    star.upsert_prices(changes)
+    return star.staged_prices()
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, cut: dt.datetime = PRICE_CUT,
+                        label: str = "incremental_refresh") -> StarSchema:
+    """Run 1 on rows before ``cut``, run 2 incrementally on all rows; marts and checks rebuilt."""
+    star = StarSchema(new_warehouse(spark, label))
+    raw_prices, raw_companies = _prices(spark, data_dir), _companies(spark, data_dir)
+    star.refresh(_before(raw_prices, cut), _before(raw_companies, cut))
+    star.refresh(raw_prices, raw_companies)
+    return star
+
+
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged prices after an incremental second run."""
+    return incremental_refresh(spark, data_dir).staged_prices()
+
+
+def incremental_company_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged companies after an incremental second run: newer loads replace whole rows."""
+    star = StarSchema(new_warehouse(spark, "incremental_company_refresh"))
+    raw = _companies(spark, data_dir)
+    star.refresh_companies(_before(raw, COMPANY_CUT))
+    star.refresh_companies(raw)
+    return star.staged_companies()
+
+
+def reconcile_incremental_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between incrementally maintained and fully refreshed staged prices."""
+    incremental = incremental_refresh(spark, data_dir, label="reconcile_incremental").staged_prices()
+    full = StarSchema(new_warehouse(spark, "reconcile_full"))
+    full.refresh_prices(_prices(spark, data_dir), full_refresh=True)
+    return reports.reconcile(incremental, full.staged_prices(), "transaction_id")
+
+
+REPLAY_START = dt.datetime(2026, 3, 2, tzinfo=UTC)
+
+
+def daily_refresh_replay_job(spark: SparkSession, data_dir: str, runs: int = 15) -> DataFrame:
+    """Replay the daily schedule; one row per run with what it inserted and replaced."""
+    star = StarSchema(new_warehouse(spark, "daily_refresh_replay"))
+    raw = _prices(spark, data_dir)
+    rows = []
+    for k in range(1, runs + 1):
+        end = REPLAY_START + dt.timedelta(days=k)
+        s = star.refresh_prices(raw.where(F.col("ingestion_time") < F.lit(end)), with_stats=True)
+        rows.append((end, s.candidates, s.inserted, s.replaced, s.staged_rows))
+    return spark.createDataFrame(
+        rows, "run_end timestamp, candidates bigint, inserted bigint, replaced bigint, staged_rows bigint")
+
+
+BACKFILL_LOAD_TIME = dt.datetime(2026, 3, 16, tzinfo=UTC)
+
+
+def backfill_staged_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged prices with every minute bar upserted over the polled versions."""
+    star = StarSchema(new_warehouse(spark, "backfill_staged_prices"))
+    star.refresh_prices(_prices(spark, data_dir), full_refresh=True)
+    bars = read_table(spark, data_dir, "minute_bars")
+    star.upsert_prices(ingest.bars_as_staged_prices(bars, BACKFILL_LOAD_TIME))
+    return star.staged_prices()
+
+
+COMPANY_OVERWRITE_CUT = dt.datetime(2026, 3, 8, tzinfo=UTC)
+
+
+def table_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension stored twice under one name; the second write replaces the first."""
+    wh = new_warehouse(spark, "table_overwrite")
+    raw = _companies(spark, data_dir)
+    wh.overwrite(models.dim_company(models.stg_company_info(_before(raw, COMPANY_OVERWRITE_CUT))),
+                 "analytics", "dim_company")
+    wh.overwrite(models.dim_company(models.stg_company_info(raw)), "analytics", "dim_company")
+    return wh.read("analytics", "dim_company")
+
+
+def layer_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared layers and tables with their columns, after loading raw and building the models."""
+    wh = new_warehouse(spark, "layer_scan")
+    wh.declare_layers()
+    wh.declare_layers()
+    wh.append(_prices(spark, data_dir).select("record_content", "ingestion_time"), "raw", "stock_prices_json")
+    wh.append(_companies(spark, data_dir).select("record_content", "ingestion_time"), "raw", "company_info_json")
+    star = StarSchema(wh)
+    star.refresh(wh.read("raw", "stock_prices_json"), wh.read("raw", "company_info_json"))
+    return wh.describe_layers()
+
+
+# -- reports ---------------------------------------------------------------
+
+def bar_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session minutes without a staged bar, per symbol and trading day."""
+    return reports.bar_gap_report(models.stg_stock_prices(_prices(spark, data_dir)))
+
+
+def json_key_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows carry each JSON key, per feed."""
+    return reports.json_key_inventory(_prices(spark, data_dir), _companies(spark, data_dir))
+
+
+def latest_close_per_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's latest staged close."""
+    star = _built_star(spark, data_dir, "latest_close_per_company")
+    return reports.latest_close_per_company(star.fact(), star.dim())
+
+
+def zeroed_bar_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars zeroed by an empty last version although an earlier one had a price."""
+    return reports.zeroed_bar_audit(price_versions(_prices(spark, data_dir)))
+
+
+def unknown_ticker_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without a company key, per ticker."""
+    return reports.unknown_ticker_report(_built_star(spark, data_dir, "unknown_ticker_report").fact())
+
+
+def approx_distinct_bars_per_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct bars per symbol in the raw log."""
+    return reports.approx_distinct_bars_per_ticker(parse_prices(_prices(spark, data_dir)))
+
+
+def approx_version_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of raw versions per bar key."""
+    return reports.approx_version_quantiles(parse_prices(_prices(spark, data_dir)))

@@ -40,7 +40,7 @@ def with_trade_date(df: DataFrame) -> DataFrame:
 
 def with_load_date(df: DataFrame) -> DataFrame:
     """Add the raw-log partition column: the UTC date of the load."""
-    return df.withColumn("load_date", F.to_date(F.convert_timezone(F.lit("UTC"), F.col("ingestion_time"))))
+    return df.withColumn("load_date", F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ingestion_time"))))
 
 
 class Warehouse:
@@ -140,3 +140,24 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
         self._sync_catalog(layer, name, partition_by)
+
+    def describe_layers(self) -> DataFrame:
+        """Columns of the declared tables present in the catalog: one row per
+        ``(layer, table_name, column_name)`` with Spark type names.
+
+        Layout-only partition columns are left out. This reads catalog
+        metadata, a few rows per table, not table data.
+        """
+        rows = []
+        for layer in LAYERS:
+            db = self.database(layer)
+            present = {t.name for t in self.spark.catalog.listTables(db)}
+            for (tlayer, name), (schema, _) in TABLES.items():
+                if tlayer != layer or name not in present:
+                    continue
+                declared = set(schema.fieldNames())
+                for col in self.spark.catalog.listColumns(f"{db}.{name}"):
+                    if col.name in declared:
+                        rows.append((layer, name, col.name, col.dataType))
+        return self.spark.createDataFrame(
+            rows, "layer string, table_name string, column_name string, data_type string")
