@@ -2,9 +2,10 @@
 
 from tickstar.functions.casts import (default_zero, is_numeric_text, nan_to_null, strict_integer,
                                       try_double, try_integer)
-from tickstar.functions.json import (append_json_key, is_json_object, json_decode, json_encode,
+from tickstar.functions.json import (append_json_key, json_decode, json_encode,
                                      json_field, json_nested_field, json_string, leaf_text,
                                      nested_object_keys, object_keys, strip_line)
+from tickstar.functions.pyjson import is_json_object
 from tickstar.functions.keys import bar_key, company_key, surrogate_key
 from tickstar.functions.time import (exchange_clock_text, exchange_date, iso_utc_text,
                                      key_timestamp_text, parse_event_time, read_time, wall_clock)

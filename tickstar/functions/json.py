@@ -10,15 +10,8 @@ from __future__ import annotations
 
 import json as _json
 
-import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
-# Non-numeric number tokens the feed's writer may emit unquoted.
-NON_FINITE_TOKENS = ["NaN", "Infinity", "-Infinity"]
-
-# A JSON string token, escapes included.
-_STRING_TOKEN = r'"(?:[^"\\]|\\.)*"'
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -83,28 +76,6 @@ def nested_object_keys(doc: Column | str, field: str) -> Column:
     return F.array_distinct(F.map_keys(parsed.getField(field)))
 
 
-def _is_single_object(text: str | None) -> bool:
-    if text is None:
-        return False
-    try:
-        value = _json.loads(text)
-    except ValueError:
-        return False
-    return isinstance(value, dict)
-
-
-@F.pandas_udf(T.BooleanType())
-def is_json_object(text: pd.Series) -> pd.Series:
-    """True when the text is exactly one JSON object.
-
-    Bare ``NaN``/``Infinity`` tokens are allowed; trailing content, a second
-    document, arrays, scalars and truncated text are not. Spark's JSON readers
-    stop after the first value and would accept ``{"a": 1} junk``, so this
-    check runs on Python's decoder, batched over Arrow.
-    """
-    return text.map(_is_single_object).astype(bool)
-
-
 def strip_line(line: Column | str) -> Column:
     """A landed line with a leading byte-order mark and trailing white space removed."""
     return F.regexp_replace(F.regexp_replace(_col(line), "^\ufeff", ""), r"\s+$", "")

@@ -1,0 +1,38 @@
+"""Exact JSON-object check, run in Python on Arrow batches.
+
+Spark's JSON readers stop after the first value, so they accept text such as
+``{"a": 1} junk`` or two documents on one line. Deciding whether a line is
+exactly one JSON object therefore runs on Python's decoder, which also
+accepts the bare ``NaN``/``Infinity`` tokens the feeds may contain.
+
+The module is shipped to executors by value, so workers need no install of
+this package.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import functions as F, types as T
+
+
+def _is_single_object(text):
+    if text is None:
+        return False
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return False
+    return isinstance(value, dict)
+
+
+@F.pandas_udf(T.BooleanType())
+def is_json_object(text: pd.Series) -> pd.Series:
+    """True when the text is exactly one JSON object (bare NaN/Infinity allowed)."""
+    return text.map(_is_single_object).astype(bool)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,17 +16,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickstar import schemas
-from tickstar.functions import (bar_key, company_key, json_field, json_nested_field, parse_event_time,
-                                strict_integer, try_double, try_integer)
+from tickstar.functions import (bar_key, company_key, exchange_clock_text, iso_utc_text, json_field,
+                                json_nested_field, parse_event_time, strict_integer, try_double,
+                                try_integer)
 from tickstar.operators import ingest, quality, reports
 from tickstar.operators.incremental import high_water_filter, high_water_mark, mark_value
 from tickstar.operators.lookup import dimension_lookup
 from tickstar.operators.dedup import latest_version
 from tickstar.operators.parse import company_versions, parse_companies, parse_prices, price_versions
 from tickstar.plans import models
-from tickstar.plans.refresh import StarSchema
+from tickstar.plans import loading
+from tickstar.plans.refresh import StarSchema, with_retry
 from tickstar.session import run_dir
-from tickstar.sources.tables import read_table
+from tickstar.sources import landing, topic
+from tickstar.sources.tables import read_stream, read_table
+from tickstar.streaming import bars as bars_stream, corrections, ticks
 from tickstar.sources.warehouse import Warehouse
 
 UTC = dt.timezone.utc
@@ -372,3 +376,260 @@ def approx_distinct_bars_per_ticker_job(spark: SparkSession, data_dir: str) -> D
 def approx_version_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of raw versions per bar key."""
     return reports.approx_version_quantiles(parse_prices(_prices(spark, data_dir)))
+
+
+# -- bar and profile sources -------------------------------------------------
+
+BAR_DAY = dt.date(2026, 3, 13)
+POLL_TIME = dt.datetime(2026, 3, 13, 20, 0, 0, 123456, tzinfo=UTC)
+PUBLISH_POLL_TIME = dt.datetime(2026, 3, 13, 20, 0, tzinfo=UTC)
+ENVELOPE_TIME = dt.datetime(2026, 3, 14, 0, 0, 30, 500000, tzinfo=UTC)
+STAMP_TIME = dt.datetime(2026, 3, 13, 21, 0, tzinfo=UTC)
+
+
+def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "minute_bars")
+
+
+def _watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "watchlist")
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "company_profiles")
+
+
+def bar_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One exchange day of minute bars for the listed symbols."""
+    return ingest.bar_scan(_bars(spark, data_dir), _watchlist(spark, data_dir), BAR_DAY)
+
+
+def profile_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile text of each listed symbol."""
+    return ingest.profile_scan(_profiles(spark, data_dir), _watchlist(spark, data_dir))
+
+
+def skip_missing_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed symbols without bars or without a profile."""
+    return ingest.skip_missing_symbols(_watchlist(spark, data_dir), _bars(spark, data_dir),
+                                       _profiles(spark, data_dir))
+
+
+def last_bar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's final bar, NaN measures included."""
+    return ingest.last_bar(_bars(spark, data_dir))
+
+
+def nan_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars with NaN measures turned into NULL."""
+    return ingest.nan_to_null_bars(_bars(spark, data_dir))
+
+
+def tick_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars with exchange-clock event time and the poll time."""
+    return ingest.tick_record(_bars(spark, data_dir), POLL_TIME)
+
+
+def format_timestamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar instants as exchange-clock text with offset and as ISO-8601 UTC text."""
+    return _bars(spark, data_dir).select("ticker", "bar_time",
+                                         exchange_clock_text("bar_time").alias("exchange_text"),
+                                         iso_utc_text("bar_time").alias("iso_text"))
+
+
+def json_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each NaN-free bar as one JSON object with explicit nulls."""
+    bars = ingest.nan_to_null_bars(_bars(spark, data_dir))
+    return bars.select("ticker", "bar_time", ingest.encode_bar().alias("value"))
+
+
+def profile_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile wrapped as {ticker, raw_data, extracted_at}."""
+    return ingest.profile_envelope(_profiles(spark, data_dir), ENVELOPE_TIME)
+
+
+def ingestion_stamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages stamped with their load time, as column and payload key."""
+    topic = read_table(spark, data_dir, "tick_topic")
+    stamped = ingest.ingestion_stamp(topic, STAMP_TIME)
+    return stamped.select("topic_partition", "msg_offset", "record_content", "ingestion_time")
+
+
+def publish_last_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tick message per listed symbol for the day's last bar, published to the topic."""
+    wh = new_warehouse(spark, "publish_last_bars")
+    messages, missing = ingest.publish_last_bars(_bars(spark, data_dir), _watchlist(spark, data_dir),
+                                                 BAR_DAY, PUBLISH_POLL_TIME)
+    messages = messages.checkpoint()
+    topic.publish(messages, topic.Topic(folder=f"{wh.root}/topic"))
+    wh.overwrite(missing, "raw", "symbols_without_bars")
+    return messages
+
+
+def topic_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars published as JSON messages, read back from the topic."""
+    wh = new_warehouse(spark, "topic_write")
+    bars = ingest.nan_to_null_bars(_bars(spark, data_dir))
+    folder = topic.publish(bars.select(ingest.encode_bar().alias("value")), topic.Topic(folder=f"{wh.root}/topic"))
+    back = topic.read_published(spark, folder)
+    key = F.from_json("value", "ticker string, bar_time string")
+    return back.select(key["ticker"].alias("ticker"), key["bar_time"].cast("timestamp").alias("bar_time"), "value")
+
+
+def topic_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick topic drained as a stream from the earliest offset."""
+    wh = new_warehouse(spark, "topic_read")
+    messages = read_stream(spark, data_dir, "tick_topic", schemas.TICK_TOPIC)
+    out = f"{wh.root}/raw/topic_messages"
+    query = (messages.writeStream.format("parquet").option("checkpointLocation", f"{wh.root}/_checkpoints/topic")
+             .trigger(availableNow=True).start(out))
+    query.awaitTermination()
+    return spark.read.schema(schemas.TICK_TOPIC).parquet(out)
+
+
+def ndjson_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw profile documents landed as gzip NDJSON, read back line by line."""
+    wh = new_warehouse(spark, "ndjson_write")
+    folder = landing.write_ndjson(_companies(spark, data_dir), f"{wh.root}/landing/companies",
+                                  "record_content", prefix="company_meta_batch")
+    return landing.read_lines(spark, folder).select("line")
+
+
+# -- landed files ------------------------------------------------------------
+
+RAW_LOAD_TIME = dt.datetime(2026, 3, 14, tzinfo=UTC)
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_lines").select("file_path", "line_no", "line")
+
+
+def json_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed line decoded: valid JSON object or not, and its ticker."""
+    return landing.classify_lines(_landed(spark, data_dir)).select("file_path", "line_no", "is_valid", "ticker")
+
+
+def landing_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed line classified as loadable or not; failures go to quarantine."""
+    wh = new_warehouse(spark, "landing_validation")
+    judged = landing.classify_lines(_landed(spark, data_dir)).checkpoint()
+    wh.overwrite(judged.where(F.col("status") != "ok"), "raw", "landing_quarantine")
+    return judged.select("file_path", "line_no", "feed", "status", "copies")
+
+
+def raw_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed price files appended to the raw price log, whole files or nothing."""
+    raw = loading.RawLogs(new_warehouse(spark, "raw_load"))
+    loaded, rejected = raw.load_landed(_landed(spark, data_dir), RAW_LOAD_TIME, once=False, feeds=("prices",))
+    raw.wh.overwrite(rejected, "raw", "rejected_files")
+    return loaded.select("file_path", "line_no", "record_content", "ingestion_time")
+
+
+def landing_to_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file loaded once into its feed's raw log."""
+    raw = loading.RawLogs(new_warehouse(spark, "landing_to_raw"))
+    loaded, rejected = raw.load_landed(_landed(spark, data_dir), RAW_LOAD_TIME, once=True)
+    raw.wh.overwrite(rejected, "raw", "rejected_files")
+    return loaded
+
+
+PROFILE_EXTRACTED_AT = dt.datetime(2026, 3, 14, 0, 0, 30, tzinfo=UTC)
+PROFILE_LOADED_AT = dt.datetime(2026, 3, 14, 0, 1, tzinfo=UTC)
+
+
+def load_company_profiles(spark: SparkSession, raw: loading.RawLogs, profiles: DataFrame,
+                          watchlist: DataFrame, extracted_at: dt.datetime = PROFILE_EXTRACTED_AT,
+                          loaded_at: dt.datetime = PROFILE_LOADED_AT) -> DataFrame:
+    """Fetch, wrap, land and load today's profiles; returns the loaded raw rows.
+
+    Listed symbols without a profile are recorded as skipped; a rejected
+    landing file fails the run.
+    """
+    fetched = ingest.profile_scan(profiles, watchlist)
+    skipped = ingest.listed_symbols(watchlist).join(fetched.select("ticker"), "ticker", "left_anti")
+    raw.wh.overwrite(skipped, "raw", "skipped_profiles")
+    envelopes = ingest.profile_envelope(fetched, extracted_at)
+    folder = landing.write_ndjson(envelopes, f"{raw.wh.root}/landing/companies", "record_content",
+                                  prefix="company_meta_batch")
+    loaded, rejected = raw.load_landed(landing.read_lines(spark, folder), loaded_at, feeds=("companies",))
+    bad = rejected.count()
+    if bad:
+        raise RuntimeError(f"profile load failed: {bad} landing file(s) rejected")
+    return loaded.select(json_field("record_content", "ticker").alias("ticker"), "record_content",
+                         "ingestion_time")
+
+
+def load_company_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's profiles of the listed symbols, landed and appended to the raw profile log."""
+    raw = loading.RawLogs(new_warehouse(spark, "load_company_profiles"))
+    return load_company_profiles(spark, raw, _profiles(spark, data_dir), _watchlist(spark, data_dir))
+
+
+def daily_batch_run(spark: SparkSession, wh: Warehouse, profiles: DataFrame, watchlist: DataFrame,
+                    retries: int = 1, retry_delay_seconds: float = 300.0) -> DataFrame:
+    """The daily run on a warehouse: load profiles, refresh incrementally, check.
+
+    Steps run in order and a failing step stops the later ones; the whole run
+    is retried once after five minutes.
+    """
+    raw, star = loading.RawLogs(wh), StarSchema(wh)
+
+    def run() -> DataFrame:
+        load_company_profiles(spark, raw, profiles, watchlist)
+        star.refresh_prices(raw.read("prices"))
+        star.refresh_companies(raw.read("companies"))
+        star.publish_marts()
+        return star.check().checkpoint()
+
+    return with_retry(run, retries, retry_delay_seconds)
+
+
+def daily_batch_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily entry point over raw logs holding the given price and profile logs."""
+    wh = new_warehouse(spark, "daily_batch_run")
+    raw = loading.RawLogs(wh)
+    raw.write_load("prices", _prices(spark, data_dir), "import-price_json")
+    raw.write_load("companies", _companies(spark, data_dir), "import-company_json")
+    return daily_batch_run(spark, wh, _profiles(spark, data_dir), _watchlist(spark, data_dir))
+
+
+# -- streams ---------------------------------------------------------------
+
+def _drain(query) -> None:
+    query.awaitTermination()
+
+
+def stream_ticks_to_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick topic drained into the raw price log, one load per micro-batch."""
+    raw = loading.RawLogs(new_warehouse(spark, "stream_ticks_to_raw"))
+    messages = read_stream(spark, data_dir, "tick_topic", schemas.TICK_TOPIC)
+    _drain(ticks.ticks_to_raw(messages, raw, f"{raw.wh.root}/_checkpoints/ticks",
+                              trigger={"availableNow": True}))
+    return raw.read("prices").select("record_content", "ingestion_time")
+
+
+def stream_micro_batch_job(spark: SparkSession, data_dir: str, batch_size: int = 10) -> DataFrame:
+    """The tick topic drained into the raw price log in loads of at most ten messages."""
+    raw = loading.RawLogs(new_warehouse(spark, "stream_micro_batch"))
+    messages = read_stream(spark, data_dir, "tick_topic", schemas.TICK_TOPIC)
+    _drain(ticks.ticks_to_raw(messages, raw, f"{raw.wh.root}/_checkpoints/ticks", batch_size=batch_size,
+                              trigger={"availableNow": True}))
+    return raw.read("prices").select("record_content", "ingestion_time")
+
+
+def stream_last_bar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest bar after draining the bar table as a stream."""
+    wh = new_warehouse(spark, "stream_last_bar")
+    stream = read_stream(spark, data_dir, "minute_bars", schemas.MINUTE_BARS)
+    _drain(bars_stream.stream_last_bar(stream, wh, f"{wh.root}/_checkpoints/last_bar",
+                                       trigger={"availableNow": True}))
+    return wh.read(*bars_stream.LAST_BARS).select(*schemas.MINUTE_BARS.fieldNames())
+
+
+def stream_late_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged prices maintained from the raw price log read as a stream."""
+    star = StarSchema(new_warehouse(spark, "stream_late_corrections"))
+    stream = read_stream(spark, data_dir, "price_json", schemas.RAW_LOG)
+    _drain(corrections.stream_late_corrections(stream, star, f"{star.wh.root}/_checkpoints/corrections",
+                                               trigger={"availableNow": True}))
+    return star.staged_prices()

@@ -28,7 +28,11 @@ def high_water_filter(df: DataFrame, mark: dt.datetime | None, col: str = "inges
     """
     if mark is None:
         return df
-    return df.where(F.col(col) > F.lit(mark))
+    newer = F.col(col) > F.lit(mark)
+    if "load_date" in df.columns:
+        # A raw log laid out by load date: skip whole partitions older than the mark.
+        newer = newer & (F.col("load_date") >= F.lit(mark.astimezone(dt.timezone.utc).date()))
+    return df.where(newer)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:

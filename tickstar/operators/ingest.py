@@ -85,6 +85,12 @@ def tick_record(bars: DataFrame, polled_at: dt.datetime) -> DataFrame:
     })
 
 
+def encode_bar() -> F.Column:
+    """A bar as JSON: ticker, ISO-8601 bar time, the five measures, nulls explicit."""
+    return json_encode(F.col("ticker"), iso_utc_text("bar_time").alias("bar_time"),
+                       *[F.col(c) for c in schemas.BAR_MEASURES])
+
+
 TICK_MESSAGE_KEYS = ["Open", "High", "Low", "Close", "Volume", "ticker", "event_time", "processing_time"]
 
 

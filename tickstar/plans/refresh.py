@@ -17,14 +17,16 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tickstar import schemas
+from tickstar.operators.dedup import latest_per_key, version_order
 from tickstar.operators.incremental import high_water_filter, mark_value, upsert
+from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME
 from tickstar.operators.quality import check_suite
 from tickstar.plans.models import (dim_company, fact_stock_prices, staged_company_changes,
                                    staged_price_changes)
-from tickstar.sources.warehouse import STAGED_PRICES_LAYOUT, Warehouse, with_trade_date
+from tickstar.sources.warehouse import STAGED_PRICES_LAYOUT, Warehouse, stored_schema, with_trade_date
 
 PRICES = ("staging", "stg_stock_prices")
 COMPANIES = ("staging", "stg_company_info")
@@ -44,6 +46,12 @@ class RunStats:
     staged_rows: int
 
 
+def _versioned_prices_schema() -> T.StructType:
+    base = stored_schema(*PRICES)
+    return T.StructType(base.fields + [T.StructField(VERSION_TIME, T.TimestampNTZType()),
+                                       T.StructField(CONTENT_MD5, T.StringType())])
+
+
 def _date_filter(dates: list[dt.date | None]) -> F.Column:
     known = [d for d in dates if d is not None]
     cond = F.col("trade_date").isin(known) if known else F.lit(False)
@@ -127,6 +135,30 @@ class StarSchema:
         finally:
             changes.unpersist()
 
+    def merge_price_versions(self, versions: DataFrame) -> None:
+        """Merge parsed tick versions so each bar keeps its greatest version.
+
+        Unlike ``upsert_prices``, an older version never replaces a newer
+        stored one, whatever order versions arrive in; the ordering columns
+        are stored alongside the staged columns for later merges. Only the
+        trade dates the versions touch are rewritten.
+        """
+        keep = schemas.PRICE_COLUMNS + [VERSION_TIME, CONTENT_MD5, "trade_date"]
+        best = with_trade_date(latest_per_key(versions, ["transaction_id"], version_order())).select(*keep)
+        best = best.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = [r["trade_date"] for r in best.select("trade_date").distinct().collect()]
+            if not dates:
+                return
+            merged = best
+            if self.wh.exists(*PRICES):
+                stored = self.wh.read(*PRICES, schema=_versioned_prices_schema()).where(_date_filter(dates))
+                merged = latest_per_key(stored.select(*keep).unionByName(best), ["transaction_id"],
+                                        version_order())
+            self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+        finally:
+            best.unpersist()
+
     # -- staged companies --------------------------------------------------
     def refresh_companies(self, raw: DataFrame, full_refresh: bool = False) -> None:
         """Full refresh, or upsert of the profiles loaded after the high-water mark."""

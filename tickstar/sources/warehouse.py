@@ -22,10 +22,10 @@ LAYERS = ("raw", "staging", "analytics")
 
 # Declared tables: (layer, name) -> (schema, partition columns).
 STAGED_PRICES_LAYOUT = ["trade_date"]
-RAW_LAYOUT = ["load_date"]
+RAW_LAYOUT = ["load_date", "load_batch"]
 TABLES: dict[tuple[str, str], tuple[T.StructType, list[str]]] = {
-    ("raw", "stock_prices_json"): (schemas.RAW_LOG, []),
-    ("raw", "company_info_json"): (schemas.RAW_LOG, []),
+    ("raw", "stock_prices_json"): (schemas.RAW_LOG, RAW_LAYOUT),
+    ("raw", "company_info_json"): (schemas.RAW_LOG, RAW_LAYOUT),
     ("staging", "stg_stock_prices"): (schemas.STG_STOCK_PRICES, STAGED_PRICES_LAYOUT),
     ("staging", "stg_company_info"): (schemas.STG_COMPANY_INFO, []),
     ("analytics", "dim_company"): (schemas.DIM_COMPANY, []),
@@ -33,14 +33,49 @@ TABLES: dict[tuple[str, str], tuple[T.StructType, list[str]]] = {
 }
 
 
+# Bookkeeping tables of landed-file loads: (layer, name) -> schema, laid out
+# like the raw logs.
+LANDING_LEDGER_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("file_path", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("first_bad_line", T.IntegerType()),
+    T.StructField("lines", T.LongType()), T.StructField("ingestion_time", T.TimestampType()),
+])
+LANDING_MANIFEST_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("file_path", T.StringType()),
+    T.StructField("line_no", T.IntegerType()), T.StructField("record_content", T.StringType()),
+    T.StructField("ingestion_time", T.TimestampType()),
+])
+AUX_TABLES: dict[tuple[str, str], tuple[T.StructType, list[str]]] = {
+    ("raw", "landing_files"): (LANDING_LEDGER_SCHEMA, RAW_LAYOUT),
+    ("raw", "landing_lines"): (LANDING_MANIFEST_SCHEMA, RAW_LAYOUT),
+}
+_LAYOUT_TYPES = {"trade_date": T.DateType(), "load_date": T.DateType(), "load_batch": T.StringType()}
+
+
+def stored_schema(layer: str, name: str) -> T.StructType | None:
+    """Schema of a known table as stored, layout columns included."""
+    entry = TABLES.get((layer, name)) or AUX_TABLES.get((layer, name))
+    if entry is None:
+        return None
+    schema, layout = entry
+    return T.StructType(schema.fields + [T.StructField(c, _LAYOUT_TYPES[c]) for c in layout])
+
+
 def with_trade_date(df: DataFrame) -> DataFrame:
     """Add the staged-price partition column: the bar's wall-clock date."""
     return df.withColumn("trade_date", F.to_date("trade_timestamp"))
 
 
-def with_load_date(df: DataFrame) -> DataFrame:
-    """Add the raw-log partition column: the UTC date of the load."""
-    return df.withColumn("load_date", F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ingestion_time"))))
+def with_load_layout(df: DataFrame, load_batch: str) -> DataFrame:
+    """Add the raw-log partition columns: the UTC date of the load and the load's id.
+
+    Every load (a batch append or one micro-batch of a stream) owns its
+    partitions, so writing a load again replaces it instead of duplicating it.
+    """
+    return df.withColumns({
+        "load_date": F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ingestion_time"))),
+        "load_batch": F.lit(load_batch),
+    })
 
 
 class Warehouse:
@@ -77,7 +112,7 @@ class Warehouse:
         if partition_by == STAGED_PRICES_LAYOUT:
             cols += ", `trade_date` date"
         elif partition_by == RAW_LAYOUT:
-            cols += ", `load_date` date"
+            cols += ", `load_date` date, `load_batch` string"
         if partition_by:
             extra = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} ({cols}) "
@@ -100,6 +135,7 @@ class Warehouse:
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A stored table's rows (partition columns included)."""
         reader = self.spark.read
+        schema = schema or stored_schema(layer, name)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(layer, name))
