@@ -12,6 +12,7 @@ rejects the whole file, and the rejection is recorded with its first bad line.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -45,15 +46,24 @@ def write_ndjson(df: DataFrame, folder: str, column: str = "value", prefix: str
     return target
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def relative_path(path: Column, base: str) -> Column:
+    """A file URI as a path relative to the folder ``base`` (scheme ignored)."""
+    scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"
+    bare_base = re.sub(scheme, "", base.rstrip("/"))
+    bare = F.regexp_replace(path, scheme, "")
+    return F.regexp_replace(bare, "^/*\\Q" + bare_base.lstrip("/") + "\\E/", "")
+
+
+def read_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Every line of every file under ``folder``: ``file_path, line_no, line``.
 
     Gzip files are decompressed by extension. ``line_no`` counts from 1; the
     empty piece after a final newline is a terminator, not a line.
+    ``file_path`` is relative to ``base`` when given.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
-             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    return lines_of(files)
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    path = F.col("_metadata.file_path")
+    return lines_of(files.select((relative_path(path, base) if base else path).alias("file_path"), "value"))
 
 
 def lines_of(files: DataFrame) -> DataFrame:
