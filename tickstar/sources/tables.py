@@ -14,9 +14,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs above this size are worth spreading over all cores when their scan
+# yields fewer splits than the cluster has (one large row group, say).
+SPREAD_MIN_BYTES = 2 * 1024 * 1024
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The feed table ``name`` under ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The feed table ``name`` under ``data_dir``, spread if its scan is too narrow."""
+    path = table_path(data_dir, name)
+    return spread(spark.read.parquet(path), _size(spark, path))
+
+
+def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Round-robin ``df`` over twice the default parallelism when it is large
+    but scans into fewer partitions than that.
+
+    A big table in a few unsplittable files (a single Parquet row group, a
+    gzip file) is otherwise parsed by a few tasks while the other cores wait.
+    A table in many files is left as it is, so at scale this adds no shuffle.
+    """
+    target = 2 * df.sparkSession.sparkContext.defaultParallelism
+    if size_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
@@ -35,6 +55,13 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTyp
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def _size(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
