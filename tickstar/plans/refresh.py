@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from tickstar import schemas
 from tickstar.operators.dedup import latest_per_key, version_order
 from tickstar.operators.incremental import high_water_filter, mark_value, upsert
-from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME
+from tickstar.operators.dedup import latest_version
+from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME, price_versions
 from tickstar.operators.quality import check_suite
-from tickstar.plans.models import (dim_company, fact_stock_prices, staged_company_changes,
-                                   staged_price_changes)
+from tickstar.plans.models import dim_company, fact_stock_prices, staged_company_changes
 from tickstar.sources.warehouse import STAGED_PRICES_LAYOUT, Warehouse, stored_schema, with_trade_date
 
 PRICES = ("staging", "stg_stock_prices")
@@ -33,6 +33,11 @@ COMPANIES = ("staging", "stg_company_info")
 DIM = ("analytics", "dim_company")
 FACT = ("analytics", "fact_stock_prices")
 
+MARKS = ("staging", "_marks")
+MARKS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
+                             T.StructField("mark", T.TimestampType()),
+                             T.StructField("recorded_at", T.TimestampType())])
+
 R = TypeVar("R")
 
 
@@ -80,58 +85,94 @@ class StarSchema:
     def fact(self) -> DataFrame:
         return self.wh.read(*FACT).select(*schemas.FACT_COLUMNS)
 
-    def _existing(self, table: tuple[str, str]) -> tuple[DataFrame | None, dt.datetime | None]:
-        existing = self.wh.read_or_none(*table)
-        mark = mark_value(existing)
-        # An empty or missing table is a first run.
-        return (existing, mark) if mark is not None else (None, None)
+    # -- high-water marks --------------------------------------------------
+    def mark(self, table: tuple[str, str]) -> dt.datetime | None:
+        """The staged table's high-water mark; NULL when it is missing or empty.
+
+        Each refresh records the mark it leaves in a small marks log, so a run
+        reads one row instead of scanning the staged table; a table without a
+        recorded mark (written by other means) has it computed from the table.
+        """
+        if not self.wh.exists(*table):
+            return None
+        log = self.wh.read_or_none(*MARKS)
+        if log is not None:
+            latest = (log.where(F.col("table_name") == table[1]).orderBy(F.col("recorded_at").desc())
+                      .select("mark").first())
+            if latest is not None:
+                return latest["mark"]
+        return mark_value(self.wh.read_or_none(*table))
+
+    def _record_mark(self, table: tuple[str, str], mark: dt.datetime | None) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        row = self.spark.createDataFrame([(table[1], mark, now)], MARKS_SCHEMA)
+        self.wh.append(row, *MARKS)
 
     # -- staged prices -----------------------------------------------------
     def refresh_prices(self, raw: DataFrame, full_refresh: bool = False,
                        with_stats: bool = False) -> RunStats | None:
-        """Full refresh, or upsert of the raw rows loaded after the high-water mark."""
-        existing, mark = (None, None) if full_refresh else self._existing(PRICES)
-        changes = staged_price_changes(raw, mark)
-        candidates = high_water_filter(raw, mark).count() if with_stats else -1
-        if existing is None:
-            # Built through a checkpoint: a malformed row fails the run before
-            # the stored table is touched.
-            staged = with_trade_date(changes).checkpoint()
-            self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
-            if not with_stats:
-                return None
-            n = self.staged_prices().count()
-            return RunStats(mark, candidates, n, 0, n)
-        inserted, replaced = self.upsert_prices(changes, existing, with_stats)
-        staged_rows = self.staged_prices().count() if with_stats else -1
-        return RunStats(mark, candidates, inserted, replaced, staged_rows) if with_stats else None
-
-    def upsert_prices(self, changes: DataFrame, existing: DataFrame | None = None,
-                      with_stats: bool = False) -> tuple[int, int]:
+        """Full refresh, or upsert of the raw rows loaded after the high-water mark.
+
+        A missing or empty staged table makes the run a full refresh.
+        """
+        mark = None if full_refresh else self.mark(PRICES)
+        versions = price_versions(high_water_filter(raw, mark))
+        if with_stats:
+            versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            candidates = versions.count() if with_stats else -1
+            changes = latest_version(versions, ["transaction_id"]).select(*schemas.PRICE_COLUMNS)
+            if mark is None:
+                # Built through a checkpoint: a malformed row fails the run before
+                # the stored table is touched.
+                staged = with_trade_date(changes).checkpoint()
+                self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+                summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_time").alias("mark")).first()
+                self._record_mark(PRICES, summary["mark"])
+                return RunStats(mark, candidates, summary["n"], 0, summary["n"]) if with_stats else None
+            inserted, replaced, new_mark = self.upsert_prices(changes, with_stats=with_stats, mark=mark)
+            staged_rows = self.staged_prices().count() if with_stats else -1
+            return RunStats(mark, candidates, inserted, replaced, staged_rows) if with_stats else None
+        finally:
+            if with_stats:
+                versions.unpersist()
+
+    def upsert_prices(self, changes: DataFrame, with_stats: bool = False,
+                      mark: dt.datetime | None = None) -> tuple[int, int, dt.datetime | None]:
         """Merge one-row-per-bar changes into staged prices, rewriting touched dates only.
 
-        Returns (inserted, replaced) when ``with_stats``, else (-1, -1).
+        Returns (inserted, replaced, new mark); the counts are -1 unless
+        ``with_stats``. ``mark`` is the table's mark before the merge, when known.
         """
-        if existing is None:
-            existing = self.wh.read_or_none(*PRICES)
+        existing = self.wh.read_or_none(*PRICES)
+        if mark is None and existing is not None:
+            mark = self.mark(PRICES)
         changes = with_trade_date(changes).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # One row per touched trade date: bounded by the calendar, not the data.
-            dates = [r["trade_date"] for r in changes.select("trade_date").distinct().collect()]
-            if not dates:
-                return (0, 0)
-            if existing is None:
-                self.wh.overwrite_partitions(changes, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
-                return (changes.count(), 0) if with_stats else (-1, -1)
-            touched = existing.where(_date_filter(dates))
+            summary = (changes.groupBy("trade_date").agg(F.max("ingestion_time").alias("mark"))
+                       .collect())
+            if not summary:
+                return 0, 0, mark
+            dates = [r["trade_date"] for r in summary]
+            marks = [m for m in [mark] + [r["mark"] for r in summary] if m is not None]
+            new_mark = max(marks) if marks else None
             inserted = replaced = -1
-            if with_stats:
-                present = touched.select("transaction_id")
-                replaced = changes.join(present, "transaction_id", "left_semi").count()
-                inserted = changes.count() - replaced
-            merged = upsert(touched.select(*changes.columns), changes, "transaction_id")
+            if existing is None:
+                merged = changes
+                if with_stats:
+                    inserted, replaced = changes.count(), 0
+            else:
+                touched = existing.where(_date_filter(dates))
+                if with_stats:
+                    present = touched.select("transaction_id", F.lit(1).alias("_present"))
+                    counts = changes.join(present, "transaction_id", "left").agg(
+                        F.count(F.lit(1)).alias("n"), F.count("_present").alias("replaced")).first()
+                    replaced, inserted = counts["replaced"], counts["n"] - counts["replaced"]
+                merged = upsert(touched.select(*changes.columns), changes, "transaction_id")
             self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
-            return inserted, replaced
+            self._record_mark(PRICES, new_mark)
+            return inserted, replaced, new_mark
         finally:
             changes.unpersist()
 
@@ -162,14 +203,17 @@ class StarSchema:
     # -- staged companies --------------------------------------------------
     def refresh_companies(self, raw: DataFrame, full_refresh: bool = False) -> None:
         """Full refresh, or upsert of the profiles loaded after the high-water mark."""
-        existing, mark = (None, None) if full_refresh else self._existing(COMPANIES)
+        mark = None if full_refresh else self.mark(COMPANIES)
         changes = staged_company_changes(raw, mark)
+        existing = None if mark is None else self.wh.read_or_none(*COMPANIES)
         if existing is None:
             merged = changes
         else:
             merged = upsert(existing.select(*schemas.COMPANY_COLUMNS), changes, "ticker")
         # The merge reads the table it replaces: cut the lineage first.
-        self.wh.overwrite(merged.checkpoint(), *COMPANIES)
+        merged = merged.checkpoint()
+        self.wh.overwrite(merged, *COMPANIES)
+        self._record_mark(COMPANIES, merged.agg(F.max("ingestion_time")).first()[0])
 
     # -- marts and checks --------------------------------------------------
     def publish_marts(self) -> None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.functions import is_json_object, iso_utc_text
@@ -26,19 +26,23 @@ INGESTION_KEY = "INGESTION_TIME"
 def _micro_loads(batch: DataFrame, batch_size: int) -> DataFrame:
     """Split one micro-batch into loads of at most ``batch_size`` messages.
 
-    Loads follow offsets within each topic partition; load ``i`` of a
-    micro-batch gets the batch time plus ``i`` microseconds, so load times are
+    A load is a run of ``batch_size`` consecutive offsets of one topic
+    partition, counted from the partition's first offset in the batch, so it
+    never holds more messages than that. Load ``i`` (ordered by run, then
+    partition) gets the batch time plus ``i`` microseconds: load times are
     distinct and never decrease with the offset within a partition. The only
-    value taken to the driver is the list of topic partitions in the batch.
+    values taken to the driver are one first offset per topic partition; no
+    sort or window is needed, so a busy partition is not funnelled into one task.
     """
-    parts = sorted(r[0] for r in batch.select("topic_partition").distinct().collect())
-    rank = F.create_map(*[x for i, p in enumerate(parts) for x in (F.lit(p), F.lit(i))]) if parts else None
-    w = Window.partitionBy("topic_partition").orderBy("msg_offset")
-    chunk = F.floor((F.row_number().over(w) - 1) / batch_size)
-    with_chunk = batch.withColumn("_chunk", chunk)
-    index = F.col("_chunk") * len(parts) + rank[F.col("topic_partition")] if rank is not None else F.lit(0)
-    return with_chunk.withColumn(
-        "ingestion_time", F.timestamp_micros(F.unix_micros("loaded_at") + index)).drop("_chunk")
+    firsts = sorted((r[0], r[1]) for r in batch.groupBy("topic_partition").agg(F.min("msg_offset")).collect())
+    if not firsts:
+        return batch.withColumn("ingestion_time", F.col("loaded_at"))
+    rank = F.create_map(*[x for i, (p, _) in enumerate(firsts) for x in (F.lit(p), F.lit(i))])
+    first = F.create_map(*[x for p, o in firsts for x in (F.lit(p), F.lit(o))])
+    part = F.col("topic_partition")
+    run = F.floor((F.col("msg_offset") - first[part]) / batch_size)
+    index = run * len(firsts) + rank[part]
+    return batch.withColumn("ingestion_time", F.timestamp_micros(F.unix_micros("loaded_at") + index))
 
 
 def stamp_messages(batch: DataFrame) -> DataFrame:
