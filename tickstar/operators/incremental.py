@@ -45,3 +45,12 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     change_keys = changes.select(F.col(key).alias("_change_key"))
     kept = target.join(change_keys, target[key].eqNullSafe(change_keys["_change_key"]), "left_anti")
     return kept.unionByName(changes.select(*target.columns))
+
+
+# Reference SQL (DuckDB, over ``price_json``): the mark of staged prices built
+# from rows loaded before 2026-03-09 12:00 UTC. A bar's winner carries its
+# latest load time, so the staged table's greatest load time is the raw log's.
+MARK_BEFORE_CUT_SQL = """
+SELECT max(ingestion_time) AS mark FROM price_json
+WHERE ingestion_time < TIMESTAMPTZ '2026-03-09 12:00:00+00:00'
+"""

@@ -156,3 +156,43 @@ def bars_as_staged_prices(bars: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         F.lit(loaded_at).cast("timestamp").alias("ingestion_time"),
     ).withColumn("transaction_id", bar_key())
     return rows.dropDuplicates(["transaction_id"]).select(*schemas.PRICE_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views of the feed tables) for the bar and
+# profile sources, with their default parameters, used by the tests.
+BAR_SCAN_SQL = """
+SELECT b.* FROM minute_bars AS b
+WHERE CAST(timezone('America/New_York', b.bar_time) AS DATE) = DATE '2026-03-13'
+  AND b.ticker IN (SELECT ticker FROM watchlist WHERE ticker IS NOT NULL)
+"""
+
+PROFILE_SCAN_SQL = """
+SELECT p.ticker, p.info FROM company_profiles AS p
+WHERE p.ticker IN (SELECT ticker FROM watchlist WHERE ticker IS NOT NULL)
+"""
+
+SYMBOLS_WITHOUT_DATA_SQL = """
+WITH listed AS (SELECT DISTINCT ticker FROM watchlist WHERE ticker IS NOT NULL)
+SELECT ticker, 'bars' AS feed FROM listed
+WHERE NOT EXISTS (SELECT 1 FROM minute_bars AS b WHERE b.ticker = listed.ticker)
+UNION ALL
+SELECT ticker, 'profiles' AS feed FROM listed
+WHERE NOT EXISTS (SELECT 1 FROM company_profiles AS p WHERE p.ticker = listed.ticker)
+"""
+
+LAST_BAR_SQL = """
+SELECT * FROM minute_bars
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY bar_time DESC) = 1
+"""
+
+# NaN is tested on the value's text: DuckDB folds isnan() away when a Parquet
+# file's column statistics leave NaN out.
+NAN_FREE_BARS_SQL = """
+SELECT ticker, bar_time,
+       CASE WHEN CAST("Open" AS VARCHAR) = 'nan' THEN NULL ELSE "Open" END AS "Open",
+       CASE WHEN CAST("High" AS VARCHAR) = 'nan' THEN NULL ELSE "High" END AS "High",
+       CASE WHEN CAST("Low" AS VARCHAR) = 'nan' THEN NULL ELSE "Low" END AS "Low",
+       CASE WHEN CAST("Close" AS VARCHAR) = 'nan' THEN NULL ELSE "Close" END AS "Close",
+       CASE WHEN CAST("Volume" AS VARCHAR) = 'nan' THEN NULL ELSE "Volume" END AS "Volume"
+FROM minute_bars
+"""

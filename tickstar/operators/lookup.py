@@ -17,3 +17,4 @@ def dimension_lookup(facts: DataFrame, dim: DataFrame, on: str = "ticker",
     sides, where adaptive skew handling splits the partition of a hot symbol.
     """
     return facts.join(dim.select(on, key), on, "left")
+

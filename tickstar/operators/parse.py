@@ -78,3 +78,85 @@ def company_versions(raw: DataFrame) -> DataFrame:
 def parse_companies(raw: DataFrame) -> DataFrame:
     """One typed row per raw profile envelope, repeats kept."""
     return company_versions(raw).select(*schemas.COMPANY_COLUMNS)
+
+
+# Reference SQL (DuckDB, over a view ``price_json``) for ``price_versions``:
+# every raw tick with its ordering columns. Used by the tests as an
+# independent statement of the parsing rules.
+PRICE_VERSIONS_SQL = r"""
+WITH j AS (
+    SELECT record_content, ingestion_time,
+           json_extract_string(record_content, '$.ticker') AS ticker,
+           json_extract_string(record_content, '$.Close') AS c,
+           json_extract_string(record_content, '$.Open') AS o,
+           json_extract_string(record_content, '$.High') AS h,
+           json_extract_string(record_content, '$.Low') AS l,
+           json_extract_string(record_content, '$.Volume') AS v,
+           json_extract_string(record_content, '$.event_time') AS et,
+           json_extract_string(record_content, '$.processing_time') AS pt
+    FROM price_json
+), p AS (
+    SELECT ticker,
+           coalesce(CASE WHEN isnan(try_cast(c AS DOUBLE)) THEN NULL ELSE try_cast(c AS DOUBLE) END, 0.0) AS close_price,
+           coalesce(CASE WHEN isnan(try_cast(o AS DOUBLE)) THEN NULL ELSE try_cast(o AS DOUBLE) END, 0.0) AS open_price,
+           coalesce(CASE WHEN isnan(try_cast(h AS DOUBLE)) THEN NULL ELSE try_cast(h AS DOUBLE) END, 0.0) AS high_price,
+           coalesce(CASE WHEN isnan(try_cast(l AS DOUBLE)) THEN NULL ELSE try_cast(l AS DOUBLE) END, 0.0) AS low_price,
+           coalesce(try_cast(try_cast(v AS DECIMAL(38, 0)) AS BIGINT), 0) AS volume,
+           CAST(substr(et, 1, 19) AS TIMESTAMP) AS trade_timestamp,
+           ingestion_time,
+           try_cast(pt AS TIMESTAMP) AS version_time,
+           md5(record_content) AS content_md5
+    FROM j
+)
+SELECT *,
+       md5(coalesce(ticker, '_dbt_utils_surrogate_key_null_') || '-' ||
+           coalesce(strftime(trade_timestamp, '%Y-%m-%d %H:%M:%S.%g'), '_dbt_utils_surrogate_key_null_'))
+           AS transaction_id
+FROM p
+"""
+
+PARSED_PRICES_SQL = f"""
+SELECT ticker, close_price, open_price, high_price, low_price, volume, trade_timestamp, ingestion_time,
+       transaction_id
+FROM ({PRICE_VERSIONS_SQL}) AS versions
+"""
+
+# Reference SQL (DuckDB, over a view ``company_json``) for ``company_versions``.
+COMPANY_VERSIONS_SQL = r"""
+WITH j AS (
+    SELECT record_content, ingestion_time,
+           json_extract_string(record_content, '$.ticker') AS ticker,
+           json_extract_string(record_content, '$.raw_data.longName') AS company_name,
+           json_extract_string(record_content, '$.raw_data.sector') AS sector,
+           json_extract_string(record_content, '$.raw_data.industry') AS industry,
+           json_extract_string(record_content, '$.raw_data.marketCap') AS market_cap_text,
+           json_extract_string(record_content, '$.raw_data.currency') AS currency,
+           json_extract_string(record_content, '$.raw_data.website') AS website,
+           json_extract_string(record_content, '$.extracted_at') AS extracted_at
+    FROM company_json
+)
+SELECT ticker, company_name, sector, industry,
+       CAST(CAST(market_cap_text AS DECIMAL(38, 0)) AS BIGINT) AS market_cap,
+       currency, website, ingestion_time,
+       try_cast(regexp_replace(extracted_at, '([+-]\d{2}:\d{2}|Z)$', '') AS TIMESTAMP) AS version_time,
+       md5(record_content) AS content_md5
+FROM j
+"""
+
+PARSED_COMPANIES_SQL = f"""
+SELECT ticker, company_name, sector, industry, market_cap, currency, website, ingestion_time
+FROM ({COMPANY_VERSIONS_SQL}) AS versions
+"""
+
+# The five parsed measures of every raw tick.
+PARSED_MEASURES_SQL = f"""
+SELECT close_price, open_price, high_price, low_price, volume, ingestion_time
+FROM ({PRICE_VERSIONS_SQL}) AS versions
+"""
+
+# Bar and company keys of every distinct (ticker, bar time).
+BAR_AND_COMPANY_KEYS_SQL = f"""
+SELECT DISTINCT ticker, trade_timestamp, transaction_id,
+       md5(coalesce(ticker, '_dbt_utils_surrogate_key_null_')) AS company_pk
+FROM ({PRICE_VERSIONS_SQL}) AS versions
+"""

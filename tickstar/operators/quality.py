@@ -59,3 +59,43 @@ def check_suite(dim: DataFrame, fact: DataFrame) -> DataFrame:
     report = reduce(DataFrame.unionByName, rows)
     return report.withColumn("failures", F.col("failures").cast("bigint")).withColumn(
         "passed", F.col("failures") == 0)
+
+
+def _over_models(select: str) -> str:
+    from tickstar.operators.parse import PARSED_PRICES_SQL
+    from tickstar.plans.models import DIM_COMPANY_SQL, FACT_STOCK_PRICES_SQL, STAGED_PRICES_SQL
+    return (f"WITH parsed AS ({PARSED_PRICES_SQL}), staged AS ({STAGED_PRICES_SQL}), "
+            f"dim AS ({DIM_COMPANY_SQL}), fact AS ({FACT_STOCK_PRICES_SQL}) {select}")
+
+
+# Reference SQL (DuckDB, over views of the raw logs) for the checks as they
+# are applied to the star schema, used by the tests.
+BAR_KEYS_WITH_VERSIONS_SQL = _over_models("""
+SELECT transaction_id AS value, count(*) AS n FROM parsed
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+""")
+
+FACTS_WITHOUT_COMPANY_SQL = _over_models("SELECT * FROM fact WHERE company_pk IS NULL")
+
+BARS_OF_UNKNOWN_TICKERS_SQL = _over_models("""
+SELECT s.transaction_id, s.ticker AS value FROM staged AS s
+WHERE s.ticker IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim AS d WHERE d.ticker = s.ticker)
+""")
+
+CHECK_SUITE_SQL = _over_models("""
+SELECT model, "column", "check", failures, failures = 0 AS passed FROM (
+SELECT 'dim_company' AS model, 'company_pk' AS "column", 'unique' AS "check",
+       (SELECT count(*) FROM (SELECT company_pk FROM dim WHERE company_pk IS NOT NULL
+                              GROUP BY company_pk HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'dim_company', 'company_pk', 'not_null', (SELECT count(*) FROM dim WHERE company_pk IS NULL)
+UNION ALL SELECT 'fact_stock_prices', 'transaction_id', 'unique',
+       (SELECT count(*) FROM (SELECT transaction_id FROM fact WHERE transaction_id IS NOT NULL
+                              GROUP BY transaction_id HAVING count(*) > 1))
+UNION ALL SELECT 'fact_stock_prices', 'transaction_id', 'not_null',
+       (SELECT count(*) FROM fact WHERE transaction_id IS NULL)
+UNION ALL SELECT 'fact_stock_prices', 'company_pk', 'not_null', (SELECT count(*) FROM fact WHERE company_pk IS NULL)
+UNION ALL SELECT 'fact_stock_prices', 'company_pk', 'relationships',
+       (SELECT count(*) FROM fact AS f WHERE f.company_pk IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM dim AS d WHERE d.company_pk = f.company_pk))
+) AS report
+""")

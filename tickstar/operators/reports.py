@@ -130,3 +130,38 @@ def reconcile(left: DataFrame, right: DataFrame, key: str,
             .when(F.col("_l").isNull(), F.lit(f"{right_name}_only"))
             .when(~same, F.lit("different")))
     return both.select(F.col("_k").alias(key), side.alias("side")).where(F.col("side").isNotNull())
+
+
+def _over_models(select: str) -> str:
+    from tickstar.plans.models import DIM_COMPANY_SQL, FACT_STOCK_PRICES_SQL, STAGED_PRICES_SQL
+    return (f"WITH staged AS ({STAGED_PRICES_SQL}), dim AS ({DIM_COMPANY_SQL}), "
+            f"fact AS ({FACT_STOCK_PRICES_SQL}) {select}")
+
+
+# Reference SQL (DuckDB, over views of the raw logs) for the exact reports,
+# used by the tests as an independent statement of them.
+BAR_GAP_REPORT_SQL = _over_models("""
+SELECT ticker, CAST(trade_timestamp AS DATE) AS trade_date,
+       count(*) FILTER (WHERE CAST(trade_timestamp AS TIME) >= TIME '09:30:00'
+                          AND CAST(trade_timestamp AS TIME) < TIME '16:00:00') AS in_session,
+       390 - count(*) FILTER (WHERE CAST(trade_timestamp AS TIME) >= TIME '09:30:00'
+                                AND CAST(trade_timestamp AS TIME) < TIME '16:00:00') AS missing_minutes,
+       count(*) FILTER (WHERE NOT (CAST(trade_timestamp AS TIME) >= TIME '09:30:00'
+                                   AND CAST(trade_timestamp AS TIME) < TIME '16:00:00')) AS outside_session
+FROM staged
+WHERE ticker IS NOT NULL AND trade_timestamp IS NOT NULL
+GROUP BY ticker, CAST(trade_timestamp AS DATE)
+""")
+
+UNKNOWN_TICKER_REPORT_SQL = _over_models("""
+SELECT ticker, count(*) AS bars, min(trade_timestamp) AS first_trade, max(trade_timestamp) AS last_trade
+FROM fact WHERE company_pk IS NULL GROUP BY ticker
+""")
+
+LATEST_CLOSE_PER_COMPANY_SQL = _over_models("""
+SELECT d.company_pk, d.ticker, d.company_name, f.trade_timestamp, f.close_price
+FROM dim AS d
+JOIN fact AS f ON f.company_pk = d.company_pk
+WHERE f.trade_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY d.company_pk ORDER BY f.trade_timestamp DESC) = 1
+""")

@@ -15,7 +15,8 @@ from tickstar.functions import company_key
 from tickstar.operators.dedup import latest_per_key, latest_version
 from tickstar.operators.incremental import high_water_filter
 from tickstar.operators.lookup import dimension_lookup
-from tickstar.operators.parse import company_versions, price_versions
+from tickstar.operators.parse import (COMPANY_VERSIONS_SQL, PRICE_VERSIONS_SQL, company_versions,
+                                      price_versions)
 
 
 def staged_price_changes(raw: DataFrame, mark: dt.datetime | None = None) -> DataFrame:
@@ -61,3 +62,36 @@ def dim_company(stg_companies: DataFrame) -> DataFrame:
 def fact_stock_prices(stg_prices: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per staged bar with its company key and close price."""
     return dimension_lookup(stg_prices, dim).select(*schemas.FACT_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views ``price_json`` and ``company_json``) for
+# the four models, used by the tests as an independent statement of them.
+STAGED_PRICES_SQL = f"""
+SELECT ticker, close_price, open_price, high_price, low_price, volume, trade_timestamp, ingestion_time,
+       transaction_id
+FROM ({PRICE_VERSIONS_SQL}) AS versions
+QUALIFY row_number() OVER (PARTITION BY transaction_id
+                           ORDER BY ingestion_time DESC, version_time DESC NULLS LAST, content_md5 DESC) = 1
+"""
+
+STAGED_COMPANIES_SQL = f"""
+SELECT ticker, company_name, sector, industry, market_cap, currency, website, ingestion_time
+FROM ({COMPANY_VERSIONS_SQL}) AS versions
+QUALIFY row_number() OVER (PARTITION BY ticker
+                           ORDER BY ingestion_time DESC, version_time DESC NULLS LAST, content_md5 DESC) = 1
+"""
+
+DIM_COMPANY_SQL = f"""
+SELECT md5(coalesce(ticker, '_dbt_utils_surrogate_key_null_')) AS company_pk,
+       ticker, company_name, sector, industry, market_cap, currency, website
+FROM ({STAGED_COMPANIES_SQL}) AS staged
+"""
+
+FACT_STOCK_PRICES_SQL = f"""
+SELECT p.transaction_id, c.company_pk, p.ticker, p.close_price, p.trade_timestamp
+FROM ({STAGED_PRICES_SQL}) AS p
+LEFT JOIN ({DIM_COMPANY_SQL}) AS c ON p.ticker = c.ticker
+"""
+
+# Each staged bar's company key.
+FACT_COMPANY_KEYS_SQL = f"SELECT transaction_id, ticker, company_pk FROM ({FACT_STOCK_PRICES_SQL}) AS fact"
