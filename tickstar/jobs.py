@@ -20,18 +20,17 @@ from tickstar.functions import (bar_key, company_key, exchange_clock_text, iso_u
                                 json_nested_field, parse_event_time, strict_integer, try_double,
                                 try_integer)
 from tickstar.operators import ingest, quality, reports
+from tickstar.operators.dedup import latest_version
 from tickstar.operators.incremental import high_water_filter, high_water_mark, mark_value
 from tickstar.operators.lookup import dimension_lookup
-from tickstar.operators.dedup import latest_version
 from tickstar.operators.parse import company_versions, parse_companies, parse_prices, price_versions
-from tickstar.plans import models
-from tickstar.plans import loading
+from tickstar.plans import loading, models
 from tickstar.plans.refresh import StarSchema, with_retry
 from tickstar.session import run_dir
 from tickstar.sources import landing, topic
 from tickstar.sources.tables import read_stream, read_table
-from tickstar.streaming import bars as bars_stream, corrections, ticks
 from tickstar.sources.warehouse import Warehouse
+from tickstar.streaming import bars as bars_stream, corrections, ticks
 
 UTC = dt.timezone.utc
 

@@ -85,6 +85,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._declared: set[tuple[str, str]] = set()
 
     # -- names and paths -------------------------------------------------
     def database(self, layer: str) -> str:
@@ -100,11 +101,16 @@ class Warehouse:
     def declare_layers(self) -> None:
         """Create the three layer databases if absent (idempotent)."""
         for layer in LAYERS:
+            if ("", layer) in self._declared:
+                continue
+            self._declared.add(("", layer))
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                            f"LOCATION '{self.root}/{layer}'")
 
     def declare(self, layer: str, name: str) -> None:
         """Create a declared table, empty, if absent (idempotent)."""
+        if (layer, name) in self._declared:
+            return
         schema, partition_by = TABLES[(layer, name)]
         self.declare_layers()
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -117,6 +123,7 @@ class Warehouse:
             extra = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} ({cols}) "
                        f"USING parquet{extra} LOCATION '{self.path(layer, name)}'")
+        self._declared.add((layer, name))
 
     def _sync_catalog(self, layer: str, name: str, partition_by: Sequence[str]) -> None:
         if (layer, name) in TABLES:
