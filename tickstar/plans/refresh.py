@@ -71,6 +71,10 @@ class StarSchema:
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
         self.spark = warehouse.spark
+        # Marks and row counts this instance has written, so that a sequence
+        # of runs (one writer) does not read them back between runs.
+        self._marks: dict[tuple[str, str], dt.datetime | None] = {}
+        self._rows: dict[tuple[str, str], int] = {}
 
     # -- reads -------------------------------------------------------------
     def staged_prices(self) -> DataFrame:
@@ -95,6 +99,8 @@ class StarSchema:
         """
         if not self.wh.exists(*table):
             return None
+        if table in self._marks:
+            return self._marks[table]
         log = self.wh.read_or_none(*MARKS)
         if log is not None:
             latest = (log.where(F.col("table_name") == table[1]).orderBy(F.col("recorded_at").desc())
@@ -107,6 +113,7 @@ class StarSchema:
         now = dt.datetime.now(dt.timezone.utc)
         row = self.spark.createDataFrame([(table[1], mark, now)], MARKS_SCHEMA)
         self.wh.append(row, *MARKS)
+        self._marks[table] = mark
 
     # -- staged prices -----------------------------------------------------
     def refresh_prices(self, raw: DataFrame, full_refresh: bool = False,
@@ -129,10 +136,16 @@ class StarSchema:
                 self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
                 summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_time").alias("mark")).first()
                 self._record_mark(PRICES, summary["mark"])
+                self._rows[PRICES] = summary["n"]
                 return RunStats(mark, candidates, summary["n"], 0, summary["n"]) if with_stats else None
+            before = self._rows.pop(PRICES, None)
             inserted, replaced, new_mark = self.upsert_prices(changes, with_stats=with_stats, mark=mark)
-            staged_rows = self.staged_prices().count() if with_stats else -1
-            return RunStats(mark, candidates, inserted, replaced, staged_rows) if with_stats else None
+            if not with_stats:
+                return None
+            # Upserts never delete: the table grows by exactly the inserted keys.
+            staged_rows = before + inserted if before is not None else self.staged_prices().count()
+            self._rows[PRICES] = staged_rows
+            return RunStats(mark, candidates, inserted, replaced, staged_rows)
         finally:
             if with_stats:
                 versions.unpersist()
@@ -144,6 +157,7 @@ class StarSchema:
         Returns (inserted, replaced, new mark); the counts are -1 unless
         ``with_stats``. ``mark`` is the table's mark before the merge, when known.
         """
+        self._rows.pop(PRICES, None)
         existing = self.wh.read_or_none(*PRICES)
         if mark is None and existing is not None:
             mark = self.mark(PRICES)
@@ -184,6 +198,7 @@ class StarSchema:
         are stored alongside the staged columns for later merges. Only the
         trade dates the versions touch are rewritten.
         """
+        self._rows.pop(PRICES, None)
         keep = schemas.PRICE_COLUMNS + [VERSION_TIME, CONTENT_MD5, "trade_date"]
         best = with_trade_date(latest_per_key(versions, ["transaction_id"], version_order())).select(*keep)
         best = best.persist(StorageLevel.MEMORY_AND_DISK)
