@@ -15,7 +15,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickstar.functions import (is_json_object, is_numeric_text, json_field, json_nested_field,
                                 strip_line)
@@ -108,13 +108,16 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
     Adds ``is_valid`` (one JSON object), ``blank`` and ``first_bad_line``: the
     lowest line number of the file that is neither blank nor one JSON object,
-    NULL for a loadable file. The window is one file's lines.
+    NULL for a loadable file. The verdict is a per-file minimum, combined
+    map-side and joined back (one row per file), so a large file is never
+    gathered into one task.
     """
     clean = lines.withColumn("record_content", strip_line("line")).withColumn(
         "blank", F.col("record_content") == "")
     checked = clean.withColumn("is_valid", is_json_object("record_content"))
     bad_line = F.when(~F.col("blank") & ~F.col("is_valid"), F.col("line_no"))
-    return checked.withColumn("first_bad_line", F.min(bad_line).over(Window.partitionBy("file_path")))
+    verdicts = checked.groupBy("file_path").agg(F.min(bad_line).alias("first_bad_line"))
+    return checked.join(verdicts, "file_path")
 
 
 def loadable_lines(lines: DataFrame, loaded_at: dt.datetime | Column) -> tuple[DataFrame, DataFrame]:
