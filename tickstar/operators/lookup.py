@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+# Largest lookup side broadcast on a counted size: two short strings per row.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when counting it proves it has at most
+    ``max_rows`` rows; otherwise unchanged, so the join shuffles instead.
+
+    The count is one pass over the side; use it on stored, narrow sides.
+    """
+    return F.broadcast(side) if side.count() <= max_rows else side
 
 
 def dimension_lookup(facts: DataFrame, dim: DataFrame, on: str = "ticker",
-                     key: str = "company_pk") -> DataFrame:
+                     key: str = "company_pk", broadcast_max_rows: int | None = None) -> DataFrame:
     """Left equi-join of facts to the dimension, fetching ``key``.
 
     Facts without a match, or with a NULL ``on``, get a NULL key; none is
@@ -15,6 +27,11 @@ def dimension_lookup(facts: DataFrame, dim: DataFrame, on: str = "ticker",
     measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive
     execution re-checks the size at run time) and otherwise shuffles both
     sides, where adaptive skew handling splits the partition of a hot symbol.
+    With ``broadcast_max_rows`` the dimension is counted first and broadcast
+    only when the count is within the bound.
     """
-    return facts.join(dim.select(on, key), on, "left")
+    lookup = dim.select(on, key)
+    if broadcast_max_rows is not None:
+        lookup = sized_broadcast(lookup, broadcast_max_rows)
+    return facts.join(lookup, on, "left")
 

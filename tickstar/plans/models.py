@@ -59,9 +59,14 @@ def dim_company(stg_companies: DataFrame) -> DataFrame:
     return latest.withColumn("company_pk", company_key("ticker")).select(*schemas.DIM_COLUMNS)
 
 
-def fact_stock_prices(stg_prices: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per staged bar with its company key and close price."""
-    return dimension_lookup(stg_prices, dim).select(*schemas.FACT_COLUMNS)
+def fact_stock_prices(stg_prices: DataFrame, dim: DataFrame,
+                      broadcast_max_rows: int | None = None) -> DataFrame:
+    """One row per staged bar with its company key and close price.
+
+    ``broadcast_max_rows`` counts the dimension and broadcasts it only within
+    that bound (see ``dimension_lookup``).
+    """
+    return dimension_lookup(stg_prices, dim, broadcast_max_rows=broadcast_max_rows).select(*schemas.FACT_COLUMNS)
 
 
 # Reference SQL (DuckDB, over views ``price_json`` and ``company_json``) for

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from tickstar import schemas
 from tickstar.operators.dedup import latest_per_key, version_order
 from tickstar.operators.incremental import high_water_filter, mark_value, upsert
+from tickstar.operators.lookup import BROADCAST_MAX_ROWS
 from tickstar.operators.dedup import latest_version
 from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME, price_versions
 from tickstar.operators.quality import check_suite
@@ -234,7 +235,9 @@ class StarSchema:
     def publish_marts(self) -> None:
         """Replace the dimension, then the fact built from the stored dimension."""
         self.wh.overwrite(dim_company(self.staged_companies()), *DIM)
-        self.wh.overwrite(fact_stock_prices(self.staged_prices(), self.dim()), *FACT)
+        # The stored dimension is counted and broadcast only within a proven bound.
+        fact = fact_stock_prices(self.staged_prices(), self.dim(), broadcast_max_rows=BROADCAST_MAX_ROWS)
+        self.wh.overwrite(fact, *FACT)
 
     def check(self) -> DataFrame:
         """The six-check report on the stored marts."""
