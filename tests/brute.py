@@ -80,6 +80,17 @@ def read_time(t):
         return None
 
 
+def read_instant(t):
+    """ISO text with an optional offset as a UTC instant (naive text is UTC)."""
+    if t is None:
+        return None
+    try:
+        v = dt.datetime.fromisoformat(t)
+    except ValueError:
+        return None
+    return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+
+
 def md5(s: str) -> str:
     return hashlib.md5(s.encode("utf-8")).hexdigest()
 
@@ -130,7 +141,7 @@ def parse_company(record_content: str, ingestion_time):
         "currency": text(raw.get("currency")), "website": text(raw.get("website")),
         "ingestion_time": ingestion_time,
     }
-    order = (ingestion_time, _nulls_first(read_time(text(d.get("extracted_at")))), md5(record_content))
+    order = (ingestion_time, _nulls_first(read_instant(text(d.get("extracted_at")))), md5(record_content))
     return row, order
 
 

@@ -70,7 +70,8 @@ def company_versions(raw: DataFrame) -> DataFrame:
         data("currency").alias("currency"),
         data("website").alias("website"),
         "ingestion_time",
-        read_time(leaf_text(F.col("j.extracted_at"))).alias(VERSION_TIME),
+        # Extraction times carry an offset: order them as instants.
+        leaf_text(F.col("j.extracted_at")).try_cast("timestamp").alias(VERSION_TIME),
         F.md5("record_content").alias(CONTENT_MD5),
     )
 
@@ -138,7 +139,7 @@ WITH j AS (
 SELECT ticker, company_name, sector, industry,
        CAST(CAST(market_cap_text AS DECIMAL(38, 0)) AS BIGINT) AS market_cap,
        currency, website, ingestion_time,
-       try_cast(regexp_replace(extracted_at, '([+-]\d{2}:\d{2}|Z)$', '') AS TIMESTAMP) AS version_time,
+       try_cast(extracted_at AS TIMESTAMPTZ) AS version_time,
        md5(record_content) AS content_md5
 FROM j
 """
