@@ -33,8 +33,16 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     gzip file) is otherwise parsed by a few tasks while the other cores wait.
     A table in many files is left as it is, so at scale this adds no shuffle.
     """
+    if size_bytes >= SPREAD_MIN_BYTES:
+        return widen(df)
+    return df
+
+
+def widen(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over twice the default parallelism when it has fewer
+    partitions than that; otherwise leave it as it is."""
     target = 2 * df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 

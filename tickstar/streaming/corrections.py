@@ -15,13 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators.parse import price_versions
 from tickstar.plans.refresh import StarSchema
+from tickstar.sources.tables import widen
 
 
 def stream_late_corrections(raw: DataFrame, star: StarSchema, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Start the stream; ``raw`` is a streaming DataFrame of the raw price log."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        star.merge_price_versions(price_versions(batch))
+        # A micro-batch taken from a few large files is widened before parsing.
+        star.merge_price_versions(price_versions(widen(batch)))
 
     return (raw.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
