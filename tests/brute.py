@@ -58,7 +58,11 @@ def to_bigint(t):
     s = t.strip()
     if not _NUMBER.match(s):
         return None
-    n = int(decimal.Decimal(s).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
+    d = decimal.Decimal(s)
+    if d.adjusted() >= 19:
+        return None
+    n = int(d.quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP,
+                       context=decimal.Context(prec=60)))
     return n if -(2 ** 63) <= n < 2 ** 63 else None
 
 
