@@ -129,3 +129,11 @@ def test_json_encode_round_trips_doubles(spark):
     df = spark.createDataFrame([("T", 187.44000244140625, None)], "ticker string, Close double, Volume double")
     value = df.select(tf.json_encode("ticker", "Close", "Volume")).first()[0]
     assert json.loads(value) == {"ticker": "T", "Close": 187.44000244140625, "Volume": None}
+
+
+def test_parse_event_time_rejects_other_layouts(spark):
+    for bad in ["2026-03-02", "2026-03-02T09:30:00", "2026-03-02 09:30", "2026-13-02 09:30:00"]:
+        with pytest.raises(Exception):
+            _one_col(spark, [bad]).select(tf.parse_event_time("v")).collect()
+    ok = _one_col(spark, ["2026-03-02 09:30:00", "2026-03-02 09:30:00+0530"]).select(tf.parse_event_time("v"))
+    assert [r[0] for r in ok.collect()] == [dt.datetime(2026, 3, 2, 9, 30)] * 2

@@ -24,14 +24,16 @@ def parse_event_time(c: Column | str) -> Column:
     """Event-time text to a zone-less timestamp keeping the wall clock.
 
     ``'2026-03-02 09:30:00-05:00'`` gives 2026-03-02 09:30:00: the offset is
-    dropped, not applied. NULL stays NULL; any other unreadable text fails the
-    job whatever the session's ANSI setting.
+    dropped, not applied. NULL stays NULL; text that is not a wall clock
+    ``yyyy-MM-dd HH:mm:ss`` with an optional numeric offset fails the job,
+    whatever the session's ANSI setting.
     """
     c = _col(c)
-    parsed = c.try_cast("timestamp_ntz")
+    parsed = F.substring(c, 1, 19).try_cast("timestamp_ntz")
     message = F.concat(F.lit("malformed event_time: "), c)
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
-        parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
+        ~c.rlike(EVENT_TIME_PATTERN) | parsed.isNull(),
+        F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
 
 
 def read_time(c: Column | str) -> Column:
