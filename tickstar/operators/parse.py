@@ -110,11 +110,11 @@ WITH j AS (
     FROM j
 )
 SELECT *,
-       md5(coalesce(ticker, '_dbt_utils_surrogate_key_null_') || '-' ||
-           coalesce(strftime(trade_timestamp, '%Y-%m-%d %H:%M:%S.%g'), '_dbt_utils_surrogate_key_null_'))
+       md5(coalesce(ticker, '{null_part}') || '-' ||
+           coalesce(strftime(trade_timestamp, '%Y-%m-%d %H:%M:%S.%g'), '{null_part}'))
            AS transaction_id
 FROM p
-"""
+""".replace("{null_part}", schemas.NULL_KEY_PART)
 
 PARSED_PRICES_SQL = f"""
 SELECT ticker, close_price, open_price, high_price, low_price, volume, trade_timestamp, ingestion_time,
@@ -158,6 +158,6 @@ FROM ({PRICE_VERSIONS_SQL}) AS versions
 # Bar and company keys of every distinct (ticker, bar time).
 BAR_AND_COMPANY_KEYS_SQL = f"""
 SELECT DISTINCT ticker, trade_timestamp, transaction_id,
-       md5(coalesce(ticker, '_dbt_utils_surrogate_key_null_')) AS company_pk
+       md5(coalesce(ticker, '{schemas.NULL_KEY_PART}')) AS company_pk
 FROM ({PRICE_VERSIONS_SQL}) AS versions
 """

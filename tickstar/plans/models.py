@@ -87,7 +87,7 @@ QUALIFY row_number() OVER (PARTITION BY ticker
 """
 
 DIM_COMPANY_SQL = f"""
-SELECT md5(coalesce(ticker, '_dbt_utils_surrogate_key_null_')) AS company_pk,
+SELECT md5(coalesce(ticker, '{schemas.NULL_KEY_PART}')) AS company_pk,
        ticker, company_name, sector, industry, market_cap, currency, website
 FROM ({STAGED_COMPANIES_SQL}) AS staged
 """
