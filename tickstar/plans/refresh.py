@@ -125,22 +125,29 @@ class StarSchema:
         """
         mark = None if full_refresh else self.mark(PRICES)
         versions = price_versions(high_water_filter(raw, mark))
-        if with_stats:
-            versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        if mark is None:
             candidates = versions.count() if with_stats else -1
             changes = latest_version(versions, ["transaction_id"]).select(*schemas.PRICE_COLUMNS)
-            if mark is None:
-                # Built through a checkpoint: a malformed row fails the run before
-                # the stored table is touched.
-                staged = with_trade_date(changes).checkpoint()
-                self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
-                summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_time").alias("mark")).first()
-                self._record_mark(PRICES, summary["mark"])
-                self._rows[PRICES] = summary["n"]
-                return RunStats(mark, candidates, summary["n"], 0, summary["n"]) if with_stats else None
+            # Built through a checkpoint: a malformed row fails the run before
+            # the stored table is touched.
+            staged = with_trade_date(changes).checkpoint()
+            self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+            summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_time").alias("mark")).first()
+            self._record_mark(PRICES, summary["mark"])
+            self._rows[PRICES] = summary["n"]
+            return RunStats(mark, candidates, summary["n"], 0, summary["n"]) if with_stats else None
+        # Incremental: the new rows are few; keep them parsed for the passes below.
+        versions = with_trade_date(versions).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # One pass gives the touched trade dates (bounded by the calendar),
+            # their newest load times and the candidate count.
+            per_date = (versions.groupBy("trade_date")
+                        .agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_time").alias("mark")).collect())
+            candidates = sum(r["n"] for r in per_date)
+            changes = latest_version(versions, ["transaction_id"]).select(*schemas.PRICE_COLUMNS)
             before = self._rows.pop(PRICES, None)
-            inserted, replaced, new_mark = self.upsert_prices(changes, with_stats=with_stats, mark=mark)
+            inserted, replaced, _ = self.upsert_prices(
+                changes, with_stats=with_stats, mark=mark, touched=[(r["trade_date"], r["mark"]) for r in per_date])
             if not with_stats:
                 return None
             # Upserts never delete: the table grows by exactly the inserted keys.
@@ -148,15 +155,18 @@ class StarSchema:
             self._rows[PRICES] = staged_rows
             return RunStats(mark, candidates, inserted, replaced, staged_rows)
         finally:
-            if with_stats:
-                versions.unpersist()
+            versions.unpersist()
 
     def upsert_prices(self, changes: DataFrame, with_stats: bool = False,
-                      mark: dt.datetime | None = None) -> tuple[int, int, dt.datetime | None]:
+                      mark: dt.datetime | None = None,
+                      touched: list[tuple[dt.date | None, dt.datetime]] | None = None,
+                      ) -> tuple[int, int, dt.datetime | None]:
         """Merge one-row-per-bar changes into staged prices, rewriting touched dates only.
 
         Returns (inserted, replaced, new mark); the counts are -1 unless
-        ``with_stats``. ``mark`` is the table's mark before the merge, when known.
+        ``with_stats``. ``mark`` is the table's mark before the merge, when
+        known; ``touched`` lists (trade date, newest load time) of the changes
+        when the caller already has it.
         """
         self._rows.pop(PRICES, None)
         existing = self.wh.read_or_none(*PRICES)
@@ -164,13 +174,14 @@ class StarSchema:
             mark = self.mark(PRICES)
         changes = with_trade_date(changes).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # One row per touched trade date: bounded by the calendar, not the data.
-            summary = (changes.groupBy("trade_date").agg(F.max("ingestion_time").alias("mark"))
-                       .collect())
-            if not summary:
+            if touched is None:
+                # One row per touched trade date: bounded by the calendar, not the data.
+                touched = [(r["trade_date"], r["mark"]) for r in
+                           changes.groupBy("trade_date").agg(F.max("ingestion_time").alias("mark")).collect()]
+            if not touched:
                 return 0, 0, mark
-            dates = [r["trade_date"] for r in summary]
-            marks = [m for m in [mark] + [r["mark"] for r in summary] if m is not None]
+            dates = [d for d, _ in touched]
+            marks = [m for m in [mark] + [m for _, m in touched] if m is not None]
             new_mark = max(marks) if marks else None
             inserted = replaced = -1
             if existing is None:
