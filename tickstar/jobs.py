@@ -167,7 +167,6 @@ def parse_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.distinct().select("event_time", parse_event_time("event_time").alias("trade_timestamp"))
 
 
-
 def json_field_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level tick fields of every raw row as text, case-sensitive."""
     rc = "record_content"
