@@ -27,6 +27,7 @@ from tickstar.operators.dedup import latest_version
 from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME, price_versions
 from tickstar.operators.quality import check_suite
 from tickstar.plans.models import dim_company, fact_stock_prices, staged_company_changes
+from tickstar.session import shared_dir
 from tickstar.sources.warehouse import STAGED_PRICES_LAYOUT, Warehouse, stored_schema, with_trade_date
 
 PRICES = ("staging", "stg_stock_prices")
@@ -72,6 +73,8 @@ class StarSchema:
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
         self.spark = warehouse.spark
+        # Merges are checkpointed to the shared folder; fail early without one.
+        shared_dir(self.spark)
         # Marks and row counts this instance has written, so that a sequence
         # of runs (one writer) does not read them back between runs.
         self._marks: dict[tuple[str, str], dt.datetime | None] = {}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators.incremental import upsert
+from tickstar.session import shared_dir
 from tickstar.sources.warehouse import Warehouse
 
 LAST_BARS = ("analytics", "last_bars")
@@ -32,6 +33,8 @@ def stream_last_bar(bars: DataFrame, warehouse: Warehouse, checkpoint: str,
     the stored rows of their symbols (NULL matches NULL); replaying a batch
     writes the same rows again.
     """
+    shared_dir(warehouse.spark)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.read_or_none(*LAST_BARS)
         merged = batch if current is None else upsert(current, batch, "ticker")
