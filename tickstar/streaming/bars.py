@@ -8,23 +8,17 @@ merged into a small table of current bars, one row per symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstar.operators.incremental import upsert
+from tickstar.operators.ingest import last_bar
 from tickstar.session import shared_dir
 from tickstar.sources.warehouse import Warehouse
 
 LAST_BARS = ("analytics", "last_bars")
 
 
-def latest_bars(bars: DataFrame) -> DataFrame:
-    """Per ticker, the bar with the greatest bar time (NaN measures kept)."""
-    cols = bars.columns
-    latest = bars.groupBy("ticker").agg(F.max_by(F.struct(*cols), "bar_time").alias("b"))
-    return latest.select(*[F.col(f"b.{c}").alias(c) for c in cols])
-
-
 def stream_last_bar(bars: DataFrame, warehouse: Warehouse, checkpoint: str,
                     interval: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Start the stream that keeps each symbol's latest bar current.
@@ -41,7 +35,9 @@ def stream_last_bar(bars: DataFrame, warehouse: Warehouse, checkpoint: str,
         # The merge reads the table it replaces: cut the lineage first.
         warehouse.overwrite(merged.checkpoint(), *LAST_BARS)
 
-    return (latest_bars(bars).writeStream.outputMode("update").foreachBatch(merge)
+    # The same aggregate as the batch last_bar; in update mode its state is
+    # one row per symbol.
+    return (last_bar(bars).writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": interval}))
             .start())
