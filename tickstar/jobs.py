@@ -499,7 +499,7 @@ RAW_LOAD_TIME = dt.datetime(2026, 3, 14, tzinfo=UTC)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_lines").select("file_path", "line_no", "line")
+    return read_table(spark, data_dir, "landed_lines").select("file_path", "line_no", "line", "landed_at")
 
 
 def json_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:

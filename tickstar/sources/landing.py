@@ -74,10 +74,34 @@ def lines_of(files: DataFrame) -> DataFrame:
             .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
+def earliest_line(lines: DataFrame) -> Column:
+    """Aggregate: a key's line from its earliest landing (``landed_at``, when the
+    lines carry it), ties broken by the text so the choice is deterministic."""
+    if "landed_at" in lines.columns:
+        return F.min_by("line", F.struct("landed_at", "line"))
+    return F.min("line")
+
+
+def first_landing(lines: DataFrame) -> DataFrame:
+    """Only the lines of each file's first landing.
+
+    A path landed again with other content is a later version of a file that
+    has already landed; loading once means the first version is the one that
+    loads, as a file stream that has taken the path would skip the re-landing.
+    Lines without ``landed_at`` are returned as they are.
+    """
+    if "landed_at" not in lines.columns:
+        return lines
+    first = lines.groupBy("file_path").agg(F.min("landed_at").alias("_first"))
+    return (lines.join(first, "file_path").where(F.col("landed_at") == F.col("_first"))
+            .drop("_first"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Per distinct ``(file_path, line_no)``: feed, status and number of listings.
 
-    The line is read without a leading byte-order mark and trailing white
+    A key listed with different text is judged on its earliest landing. The
+    line is read without a leading byte-order mark and trailing white
     space. ``status`` is the first rule that applies: ``blank``, ``malformed``
     (not exactly one JSON object), ``bad_event_time`` (a price line whose
     event time is not a wall clock with an optional numeric offset),
@@ -85,7 +109,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``ok``. Also returns the cleaned ``record_content`` and ``ticker``.
     """
     per_line = (lines.groupBy("file_path", "line_no")
-                .agg(F.min("line").alias("line"), F.count(F.lit(1)).alias("copies")))
+                .agg(earliest_line(lines).alias("line"), F.count(F.lit(1)).alias("copies")))
     clean = per_line.select("file_path", "line_no", "copies", feed_of("file_path").alias("feed"),
                             strip_line("line").alias("record_content"))
     valid = clean.withColumn("_object", is_json_object("record_content"))
