@@ -13,6 +13,7 @@ from tickstar import schemas
 from tickstar.functions import (bar_key, default_zero, exchange_clock_text, iso_utc_text,
                                 json_encode, json_string, nan_to_null, wall_clock)
 from tickstar.functions.json import append_json_key
+from tickstar.operators.dedup import latest_per_key
 
 
 def listed_symbols(watchlist: DataFrame) -> DataFrame:
@@ -142,7 +143,8 @@ def bars_as_staged_prices(bars: DataFrame, loaded_at: dt.datetime) -> DataFrame:
 
     NaN and NULL measures become 0, the volume is rounded half away from zero,
     and the bar time is kept on the exchange wall clock. Copies of a bar
-    collapse to one row.
+    collapse to one row; when two instants share a wall clock (the hour the
+    clock falls back), the later instant is kept.
     """
     def measure(c: str):
         return default_zero(nan_to_null(F.col(c)), 0.0)
@@ -154,8 +156,9 @@ def bars_as_staged_prices(bars: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         default_zero(F.col("Volume").try_cast("decimal(38,0)").try_cast("bigint"), 0).alias("volume"),
         wall_clock("bar_time", schemas.EXCHANGE_ZONE).alias("trade_timestamp"),
         F.lit(loaded_at).cast("timestamp").alias("ingestion_time"),
+        "bar_time",
     ).withColumn("transaction_id", bar_key())
-    return rows.dropDuplicates(["transaction_id"]).select(*schemas.PRICE_COLUMNS)
+    return latest_per_key(rows, ["transaction_id"], [F.col("bar_time").desc()]).select(*schemas.PRICE_COLUMNS)
 
 
 # Reference SQL (DuckDB, over views of the feed tables) for the bar and
