@@ -330,11 +330,12 @@ def layer_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared layers and tables with their columns, after loading raw and building the models."""
     wh = new_warehouse(spark, "layer_scan")
     wh.declare_layers()
-    wh.declare_layers()
-    wh.append(_prices(spark, data_dir).select("record_content", "ingestion_time"), "raw", "stock_prices_json")
-    wh.append(_companies(spark, data_dir).select("record_content", "ingestion_time"), "raw", "company_info_json")
-    star = StarSchema(wh)
-    star.refresh(wh.read("raw", "stock_prices_json"), wh.read("raw", "company_info_json"))
+    for name in ("stock_prices_json", "company_info_json"):
+        wh.declare("raw", name)
+    raw = loading.RawLogs(wh)
+    raw.write_load("prices", _prices(spark, data_dir), "import-price_json")
+    raw.write_load("companies", _companies(spark, data_dir), "import-company_json")
+    StarSchema(wh).refresh(raw.read("prices"), raw.read("companies"))
     return wh.describe_layers()
 
 
