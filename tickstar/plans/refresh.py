@@ -3,9 +3,12 @@
 Staged prices are laid out by trade date. An incremental run merges only the
 trade dates its changes touch and writes them with dynamic partition
 overwrite, which swaps partitions in when the job commits: a failing run
-replaces nothing, and other dates are never rewritten. The staged company
-table is small and unpartitioned; its merged result is checkpointed to the
-shared folder before it replaces the stored table, which it also reads.
+replaces nothing, and other dates are never rewritten. A full refresh is
+checkpointed to the shared folder before it replaces the table, so a row that
+fails to parse stops the run first. The staged company table is small and
+unpartitioned; its merged result is checkpointed before it replaces the stored
+table, which it also reads. Every refresh records the high-water mark it
+leaves in a small marks log that the next run reads instead of the table.
 """
 
 from __future__ import annotations
@@ -20,10 +23,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tickstar import schemas
-from tickstar.operators.dedup import latest_per_key, version_order
+from tickstar.operators.dedup import latest_per_key, latest_version, version_order
 from tickstar.operators.incremental import high_water_filter, mark_value, upsert
 from tickstar.operators.lookup import BROADCAST_MAX_ROWS
-from tickstar.operators.dedup import latest_version
 from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME, price_versions
 from tickstar.operators.quality import check_suite
 from tickstar.plans.models import dim_company, fact_stock_prices, staged_company_changes
