@@ -51,10 +51,12 @@ def test_fact_broadcasts_the_bounded_dimension(spark, odd_dir):
     assert "SortMergeJoin" not in plan
 
 
-def test_checks_scan_single_columns_with_pushed_filters(spark, odd_dir):
+def test_checks_scan_only_key_columns_and_share_the_null_scan(spark, odd_dir):
     star = jobs._built_star(spark, odd_dir, "plan_checks")
     plan = _plan(check_suite(star.dim(), star.fact()))
-    schemas_read = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
-    assert schemas_read <= {"struct<company_pk:string>", "struct<transaction_id:string>"}
-    assert "PushedFilters: [IsNull(company_pk)]" in plan
+    schemas_read = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    assert set(schemas_read) <= {"struct<company_pk:string>", "struct<transaction_id:string>",
+                                 "struct<transaction_id:string,company_pk:string>"}
+    # The fact's two not-null counts come from one scan of both key columns.
+    assert schemas_read.count("struct<transaction_id:string,company_pk:string>") == 1
     assert "PushedFilters: [IsNotNull(transaction_id)]" in plan

@@ -31,13 +31,13 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
             .join(parent_keys, F.col(col) == F.col("_parent_key"), "left_anti"))
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
+def _report(model: str, column: str, check: str, failures) -> DataFrame:
+    return failures.select(F.lit(model).alias("model"), F.lit(column).alias("column"),
+                           F.lit(check).alias("check"), F.col("failures").cast("bigint").alias("failures"))
 
 
-def _report_row(model: str, column: str, check: str, violations: DataFrame) -> DataFrame:
-    return _count(violations).select(F.lit(model).alias("model"), F.lit(column).alias("column"),
-                                     F.lit(check).alias("check"), "failures")
+def _violations(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
 def check_suite(dim: DataFrame, fact: DataFrame) -> DataFrame:
@@ -45,20 +45,27 @@ def check_suite(dim: DataFrame, fact: DataFrame) -> DataFrame:
 
     ``failures`` counts distinct duplicated values for ``unique``, NULL rows
     for ``not_null`` and orphan rows for ``relationships``; ``passed`` is
-    ``failures = 0``. Run it on stored tables: every check scans its table.
+    ``failures = 0``. Each not-null count is a conditional count, and the two
+    on the fact share one scan; each check reads only its own columns.
     """
+    # Both not-null counts of the fact in one pass, emitted as two report rows.
+    fact_nulls = fact.agg(F.count_if(F.col("transaction_id").isNull()).alias("tid"),
+                          F.count_if(F.col("company_pk").isNull()).alias("pk")).select(F.explode(F.array(
+                              F.struct(F.lit("transaction_id").alias("column"), F.col("tid").alias("failures")),
+                              F.struct(F.lit("company_pk").alias("column"), F.col("pk").alias("failures")))).alias("r"))
+    fact_null_rows = fact_nulls.select(F.lit("fact_stock_prices").alias("model"), "r.column",
+                                       F.lit("not_null").alias("check"), F.col("r.failures").cast("bigint").alias("failures"))
+    dim_nulls = dim.agg(F.count_if(F.col("company_pk").isNull()).alias("failures"))
     rows = [
-        _report_row("dim_company", "company_pk", "unique", check_unique(dim, "company_pk")),
-        _report_row("dim_company", "company_pk", "not_null", check_not_null(dim, "company_pk")),
-        _report_row("fact_stock_prices", "transaction_id", "unique", check_unique(fact, "transaction_id")),
-        _report_row("fact_stock_prices", "transaction_id", "not_null", check_not_null(fact, "transaction_id")),
-        _report_row("fact_stock_prices", "company_pk", "not_null", check_not_null(fact, "company_pk")),
-        _report_row("fact_stock_prices", "company_pk", "relationships",
-                    check_relationships(fact, "company_pk", dim, "company_pk")),
+        _report("dim_company", "company_pk", "unique", _violations(check_unique(dim, "company_pk"))),
+        _report("dim_company", "company_pk", "not_null", dim_nulls),
+        _report("fact_stock_prices", "transaction_id", "unique",
+                _violations(check_unique(fact, "transaction_id"))),
+        fact_null_rows,
+        _report("fact_stock_prices", "company_pk", "relationships",
+                _violations(check_relationships(fact, "company_pk", dim, "company_pk"))),
     ]
-    report = reduce(DataFrame.unionByName, rows)
-    return report.withColumn("failures", F.col("failures").cast("bigint")).withColumn(
-        "passed", F.col("failures") == 0)
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("failures") == 0)
 
 
 def _over_models(select: str) -> str:
