@@ -73,3 +73,28 @@ def test_json_decode_marks_invalid_lines(spark, odd_dir):
         except ValueError:
             ok = False
         assert decoded[(r.file_path, r.line_no)][0] == ok
+
+
+def test_daily_run_retries_once_then_fails_loudly():
+    import pytest
+
+    from tickstar.plans.refresh import with_retry
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("first attempt fails")
+        return "done"
+
+    assert with_retry(flaky, retries=1, delay_seconds=0) == "done" and len(calls) == 2
+    calls.clear()
+
+    def broken():
+        calls.append(1)
+        raise RuntimeError("load failed")
+
+    with pytest.raises(RuntimeError):
+        with_retry(broken, retries=1, delay_seconds=0)
+    assert len(calls) == 2
