@@ -137,3 +137,10 @@ def test_parse_event_time_rejects_other_layouts(spark):
             _one_col(spark, [bad]).select(tf.parse_event_time("v")).collect()
     ok = _one_col(spark, ["2026-03-02 09:30:00", "2026-03-02 09:30:00+0530"]).select(tf.parse_event_time("v"))
     assert [r[0] for r in ok.collect()] == [dt.datetime(2026, 3, 2, 9, 30)] * 2
+
+
+def test_json_string_escapes_and_writes_null(spark):
+    # Made-up tickers with a quote, a backslash and non-ASCII letters.
+    df = _one_col(spark, ['A"B', "C\\D", "Ünï", None])
+    got = [r[0] for r in df.select(tf.json_string("v")).collect()]
+    assert [json.loads(x) for x in got] == ['A"B', "C\\D", "Ünï", None]

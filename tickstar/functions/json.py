@@ -96,5 +96,6 @@ def append_json_key(doc: Column | str, key: str, value_json: Column) -> Column:
 
 
 def json_string(c: Column | str) -> Column:
-    """A text column as a JSON string literal (quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.struct(_col(c).alias("v"))), r'^\{"v":(.*)\}$', 1)
+    """A text column as a JSON string literal (quoted and escaped); NULL gives ``null``."""
+    encoded = F.to_json(F.struct(_col(c).alias("v")), {"ignoreNullFields": "false"})
+    return F.regexp_extract(encoded, r'^\{"v":(.*)\}$', 1)

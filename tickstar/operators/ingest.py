@@ -116,7 +116,7 @@ def profile_envelope(profiles: DataFrame, extracted_at: dt.datetime) -> DataFram
     ``NaN``/``Infinity`` token of the profile survives unquoted.
     """
     stamp = iso_utc_text(F.lit(extracted_at))
-    content = F.concat(F.lit('{"ticker": '), F.coalesce(json_string("ticker"), F.lit("null")),
+    content = F.concat(F.lit('{"ticker": '), json_string("ticker"),
                        F.lit(', "raw_data": '), F.col("info"),
                        F.lit(', "extracted_at": "'), stamp, F.lit('"}'))
     return profiles.select("ticker", content.alias("record_content"))
