@@ -511,9 +511,9 @@ def json_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed line classified as loadable or not; failures go to quarantine."""
     wh = new_warehouse(spark, "landing_validation")
-    judged = landing.classify_lines(_landed(spark, data_dir)).checkpoint()
-    wh.overwrite(judged.where(F.col("status") != "ok"), "raw", "landing_quarantine")
-    return judged.select("file_path", "line_no", "feed", "status", "copies")
+    classified = landing.classify_lines(_landed(spark, data_dir)).checkpoint()
+    wh.overwrite(classified.where(F.col("status") != "ok"), "raw", "landing_quarantine")
+    return classified.select("file_path", "line_no", "feed", "status", "copies")
 
 
 def raw_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

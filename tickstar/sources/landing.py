@@ -100,7 +100,7 @@ def first_landing(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Per distinct ``(file_path, line_no)``: feed, status and number of listings.
 
-    A key listed with different text is judged on its earliest landing. The
+    A key listed with different text is classified by its earliest landing. The
     line is read without a leading byte-order mark and trailing white
     space. ``status`` is the first rule that applies: ``blank``, ``malformed``
     (not exactly one JSON object), ``bad_event_time`` (a price line whose
@@ -153,9 +153,9 @@ def loadable_lines(lines: DataFrame, loaded_at: dt.datetime | Column) -> tuple[D
     choice). Content is not checked beyond being one JSON object.
     """
     at = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at).cast("timestamp")
-    judged = file_verdicts(lines).withColumn("feed", feed_of("file_path"))
-    rows = (judged.where(F.col("first_bad_line").isNull() & ~F.col("blank"))
+    checked = file_verdicts(lines).withColumn("feed", feed_of("file_path"))
+    rows = (checked.where(F.col("first_bad_line").isNull() & ~F.col("blank"))
             .select("feed", "file_path", "line_no", "record_content", at.alias("ingestion_time")))
-    rejects = (judged.where(F.col("first_bad_line").isNotNull())
+    rejects = (checked.where(F.col("first_bad_line").isNotNull())
                .select("feed", "file_path", "first_bad_line").distinct())
     return rows, rejects
