@@ -3,8 +3,8 @@
 With a broker, messages go through Spark's Kafka connector. Without one, a
 folder stands in for the topic: published messages land as text files, and a
 folder of topic records (``topic_partition, msg_offset, published_at,
-value``) is read as a file stream. Both sides keep the same ``value`` column
-contract, so the jobs do not change with the transport.
+value``) is read as a file stream. Both sides carry the message in the same
+``value`` column, so the jobs do not change with the transport.
 """
 
 from __future__ import annotations
