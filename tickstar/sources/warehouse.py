@@ -11,6 +11,7 @@ batch write with a full refresh.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -125,12 +126,34 @@ class Warehouse:
                        f"USING parquet{extra} LOCATION '{self.path(layer, name)}'")
         self._declared.add((layer, name))
 
-    def _sync_catalog(self, layer: str, name: str, partition_by: Sequence[str]) -> None:
-        if (layer, name) in TABLES:
-            self.declare(layer, name)
-            if partition_by:
+    def _sync_catalog(self, layer: str, name: str, partition_by: Sequence[str],
+                      load_batch: str | None = None) -> None:
+        if (layer, name) not in TABLES:
+            return
+        self.declare(layer, name)
+        if load_batch is not None and list(partition_by) == RAW_LAYOUT:
+            self._add_load_partitions(layer, name, load_batch)
+        elif partition_by:
+            self.spark.catalog.recoverPartitions(f"{self.database(layer)}.{name}")
+        self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
+
+    def _add_load_partitions(self, layer: str, name: str, load_batch: str) -> None:
+        """Register the partitions one load wrote, found by a glob on its id.
+
+        This costs one listing per load date the load touched, however many
+        loads the table already holds.
+        """
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/load_date=*/load_batch={load_batch}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        for status in found:
+            load_date = status.getPath().getParent().getName().split("=", 1)[1]
+            if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", load_date):
                 self.spark.catalog.recoverPartitions(f"{self.database(layer)}.{name}")
-            self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
+                return
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} ADD IF NOT EXISTS "
+                           f"PARTITION (load_date = '{load_date}', load_batch = '{load_batch}')")
 
     # -- reads -----------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
@@ -166,15 +189,16 @@ class Warehouse:
         self._sync_catalog(layer, name, partition_by)
 
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
-                             partition_by: Sequence[str]) -> None:
+                             partition_by: Sequence[str], load_batch: str | None = None) -> None:
         """Replace only the partitions present in ``df``; others stay as they are.
 
         ``df`` may read the same table: the new files are staged and swapped
-        in per partition when the job commits.
+        in per partition when the job commits. For a raw-log load, pass its
+        ``load_batch`` so that only its partitions are registered.
         """
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
-        self._sync_catalog(layer, name, partition_by)
+        self._sync_catalog(layer, name, partition_by, load_batch)
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
