@@ -98,3 +98,22 @@ def test_daily_run_retries_once_then_fails_loudly():
     with pytest.raises(RuntimeError):
         with_retry(broken, retries=1, delay_seconds=0)
     assert len(calls) == 2
+
+
+def test_tables_read_by_name_return_their_stored_rows(spark, odd_dir):
+    from tickstar.plans.loading import RawLogs
+
+    star = jobs._built_star(spark, odd_dir, "by_name")
+    wh = star.wh
+    raw = RawLogs(wh)
+    raw.write_load("prices", read_table(spark, odd_dir, "price_json"), "load-1")
+    raw.write_load("prices", read_table(spark, odd_dir, "price_json"), "load-2")
+    by_name = {
+        ("staging", "stg_stock_prices"): star.staged_prices().count(),
+        ("staging", "stg_company_info"): star.staged_companies().count(),
+        ("analytics", "dim_company"): star.dim().count(),
+        ("analytics", "fact_stock_prices"): star.fact().count(),
+        ("raw", "stock_prices_json"): 2 * read_table(spark, odd_dir, "price_json").count(),
+    }
+    for (layer, name), n in by_name.items():
+        assert spark.table(f"`{wh.database(layer)}`.`{name}`").count() == n, name
