@@ -51,6 +51,6 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 # from rows loaded before 2026-03-09 12:00 UTC. A bar's winner carries its
 # latest load time, so the staged table's greatest load time is the raw log's.
 MARK_BEFORE_CUT_SQL = """
-SELECT max(ingestion_time) AS mark FROM price_json
+SELECT timezone('UTC', max(ingestion_time)) AS mark FROM price_json
 WHERE ingestion_time < TIMESTAMPTZ '2026-03-09 12:00:00+00:00'
 """

@@ -162,9 +162,11 @@ def bars_as_staged_prices(bars: DataFrame, loaded_at: dt.datetime) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views of the feed tables) for the bar and
-# profile sources, with their default parameters, used by the tests.
+# profile sources, with their default parameters, used by the tests. Bar
+# instants are returned as UTC wall-clock timestamps.
 BAR_SCAN_SQL = """
-SELECT b.* FROM minute_bars AS b
+SELECT b.ticker, timezone('UTC', b.bar_time) AS bar_time, b."Open", b."High", b."Low", b."Close", b."Volume"
+FROM minute_bars AS b
 WHERE CAST(timezone('America/New_York', b.bar_time) AS DATE) = DATE '2026-03-13'
   AND b.ticker IN (SELECT ticker FROM watchlist WHERE ticker IS NOT NULL)
 """
@@ -184,14 +186,14 @@ WHERE NOT EXISTS (SELECT 1 FROM company_profiles AS p WHERE p.ticker = listed.ti
 """
 
 LAST_BAR_SQL = """
-SELECT * FROM minute_bars
+SELECT ticker, timezone('UTC', bar_time) AS bar_time, "Open", "High", "Low", "Close", "Volume" FROM minute_bars
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY bar_time DESC) = 1
 """
 
 # NaN is tested on the value's text: DuckDB folds isnan() away when a Parquet
 # file's column statistics leave NaN out.
 NAN_FREE_BARS_SQL = """
-SELECT ticker, bar_time,
+SELECT ticker, timezone('UTC', bar_time) AS bar_time,
        CASE WHEN CAST("Open" AS VARCHAR) = 'nan' THEN NULL ELSE "Open" END AS "Open",
        CASE WHEN CAST("High" AS VARCHAR) = 'nan' THEN NULL ELSE "High" END AS "High",
        CASE WHEN CAST("Low" AS VARCHAR) = 'nan' THEN NULL ELSE "Low" END AS "Low",

@@ -83,10 +83,11 @@ def parse_companies(raw: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over a view ``price_json``) for ``price_versions``:
 # every raw tick with its ordering columns. Used by the tests as an
-# independent statement of the parsing rules.
+# independent statement of the parsing rules. Instants are returned as UTC
+# wall-clock timestamps, as a UTC Spark session collects them.
 PRICE_VERSIONS_SQL = r"""
 WITH j AS (
-    SELECT record_content, ingestion_time,
+    SELECT record_content, timezone('UTC', ingestion_time) AS ingestion_time,
            json_extract_string(record_content, '$.ticker') AS ticker,
            json_extract_string(record_content, '$.Close') AS c,
            json_extract_string(record_content, '$.Open') AS o,
@@ -125,7 +126,7 @@ FROM ({PRICE_VERSIONS_SQL}) AS versions
 # Reference SQL (DuckDB, over a view ``company_json``) for ``company_versions``.
 COMPANY_VERSIONS_SQL = r"""
 WITH j AS (
-    SELECT record_content, ingestion_time,
+    SELECT record_content, timezone('UTC', ingestion_time) AS ingestion_time,
            json_extract_string(record_content, '$.ticker') AS ticker,
            json_extract_string(record_content, '$.raw_data.longName') AS company_name,
            json_extract_string(record_content, '$.raw_data.sector') AS sector,
