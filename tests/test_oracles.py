@@ -47,6 +47,12 @@ CASES = [
     (jobs.skip_missing_symbols_job, ingest.SYMBOLS_WITHOUT_DATA_SQL),
     (jobs.last_bar_job, ingest.LAST_BAR_SQL),
     (jobs.nan_to_null_job, ingest.NAN_FREE_BARS_SQL),
+    (jobs.json_nested_field_job, parse.PROFILE_FIELDS_SQL),
+    (jobs.strict_cast_job, parse.MARKET_CAPS_SQL),
+    (jobs.parse_event_time_job, parse.EVENT_TIMES_SQL),
+    (jobs.zeroed_bar_audit_job, reports.ZEROED_BARS_SQL),
+    (jobs.json_key_inventory_job, reports.JSON_KEY_COUNTS_SQL),
+    (jobs.format_timestamp_job, ingest.BAR_TIME_TEXTS_SQL),
 ]
 
 

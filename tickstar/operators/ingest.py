@@ -201,3 +201,24 @@ SELECT ticker, timezone('UTC', bar_time) AS bar_time,
        CASE WHEN CAST("Volume" AS VARCHAR) = 'nan' THEN NULL ELSE "Volume" END AS "Volume"
 FROM minute_bars
 """
+
+# Bar instants on the exchange clock with their offset, and as ISO-8601 UTC.
+BAR_TIME_TEXTS_SQL = """
+WITH t AS (
+    SELECT ticker, bar_time,
+           timezone('America/New_York', bar_time) AS local_time,
+           timezone('UTC', bar_time) AS utc_time
+    FROM minute_bars
+), o AS (
+    SELECT *, date_diff('minute', utc_time, local_time) AS offset_minutes FROM t
+)
+SELECT ticker, utc_time AS bar_time,
+       strftime(local_time, '%Y-%m-%d %H:%M:%S')
+           || CASE WHEN offset_minutes < 0 THEN '-' ELSE '+' END
+           || lpad(CAST(abs(offset_minutes) // 60 AS VARCHAR), 2, '0') || ':'
+           || lpad(CAST(abs(offset_minutes) % 60 AS VARCHAR), 2, '0') AS exchange_text,
+       strftime(utc_time, '%Y-%m-%dT%H:%M:%S')
+           || CASE WHEN strftime(utc_time, '%f') <> '000000' THEN '.' || strftime(utc_time, '%f') ELSE '' END
+           || '+00:00' AS iso_text
+FROM o
+"""

@@ -162,3 +162,30 @@ SELECT DISTINCT ticker, trade_timestamp, transaction_id,
        md5(coalesce(ticker, '{schemas.NULL_KEY_PART}')) AS company_pk
 FROM ({PRICE_VERSIONS_SQL}) AS versions
 """
+
+# Nested profile fields of every raw envelope, as text.
+PROFILE_FIELDS_SQL = """
+SELECT json_extract_string(record_content, '$.ticker') AS ticker,
+       json_extract_string(record_content, '$.raw_data.longName') AS long_name,
+       json_extract_string(record_content, '$.raw_data.sector') AS sector,
+       json_extract_string(record_content, '$.raw_data.industry') AS industry,
+       json_extract_string(record_content, '$.raw_data.website') AS website,
+       timezone('UTC', ingestion_time) AS ingestion_time
+FROM company_json
+"""
+
+# Market cap of every raw envelope as a 64-bit integer; non-numeric text fails.
+MARKET_CAPS_SQL = """
+SELECT json_extract_string(record_content, '$.ticker') AS ticker,
+       timezone('UTC', ingestion_time) AS ingestion_time,
+       CAST(CAST(json_extract_string(record_content, '$.raw_data.marketCap') AS DECIMAL(38, 0)) AS BIGINT)
+           AS market_cap
+FROM company_json
+"""
+
+# Each distinct event-time text with its wall-clock timestamp.
+EVENT_TIMES_SQL = """
+SELECT DISTINCT json_extract_string(record_content, '$.event_time') AS event_time,
+       CAST(substr(json_extract_string(record_content, '$.event_time'), 1, 19) AS TIMESTAMP) AS trade_timestamp
+FROM price_json
+"""

@@ -165,3 +165,38 @@ JOIN fact AS f ON f.company_pk = d.company_pk
 WHERE f.trade_timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY d.company_pk ORDER BY f.trade_timestamp DESC) = 1
 """)
+
+
+def _over_versions(select: str) -> str:
+    from tickstar.operators.parse import PRICE_VERSIONS_SQL
+    return f"WITH versions AS ({PRICE_VERSIONS_SQL}) {select}"
+
+
+ZEROED_BARS_SQL = _over_versions("""
+, ranked AS (
+    SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY transaction_id) AS n_versions
+    FROM versions
+    WINDOW w AS (PARTITION BY transaction_id
+                 ORDER BY ingestion_time DESC, version_time DESC NULLS LAST, content_md5 DESC)
+), good AS (
+    SELECT transaction_id, close_price, ingestion_time,
+           row_number() OVER (PARTITION BY transaction_id
+                              ORDER BY ingestion_time DESC, version_time DESC NULLS LAST, content_md5 DESC) AS g
+    FROM versions WHERE close_price <> 0
+)
+SELECT r.transaction_id, r.ticker, r.trade_timestamp, r.n_versions AS versions,
+       g.close_price AS last_good_close, g.ingestion_time AS last_good_ingestion_time
+FROM ranked AS r JOIN good AS g ON g.transaction_id = r.transaction_id AND g.g = 1
+WHERE r.rn = 1 AND r.close_price = 0
+""")
+
+JSON_KEY_COUNTS_SQL = """
+SELECT 'prices' AS source, k AS key_name, count(*) AS "rows"
+FROM (SELECT unnest(list_distinct(json_keys(record_content))) AS k FROM price_json)
+GROUP BY k
+UNION ALL
+SELECT 'companies' AS source, k AS key_name, count(*) AS "rows"
+FROM (SELECT unnest(list_distinct(json_keys(record_content, '$.raw_data'))) AS k FROM company_json
+      WHERE json_type(record_content, '$.raw_data') = 'OBJECT')
+GROUP BY k
+"""
