@@ -53,6 +53,13 @@ CASES = [
     (jobs.zeroed_bar_audit_job, reports.ZEROED_BARS_SQL),
     (jobs.json_key_inventory_job, reports.JSON_KEY_COUNTS_SQL),
     (jobs.format_timestamp_job, ingest.BAR_TIME_TEXTS_SQL),
+    (jobs.topic_read_job, ingest.TOPIC_MESSAGES_SQL),
+    (jobs.stream_last_bar_job, ingest.LAST_BAR_SQL),
+    (jobs.tick_record_job, ingest.TICK_RECORDS_SQL),
+    (jobs.ingestion_stamp_job, ingest.STAMPED_MESSAGES_SQL),
+    (jobs.profile_envelope_job, ingest.PROFILE_ENVELOPES_SQL),
+    (jobs.high_water_filter_job, parse.TICKS_AFTER_MARK_SQL),
+    (jobs.ndjson_write_job, parse.PROFILE_DOCUMENTS_SQL),
 ]
 
 

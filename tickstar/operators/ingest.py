@@ -222,3 +222,33 @@ SELECT ticker, utc_time AS bar_time,
            || '+00:00' AS iso_text
 FROM o
 """
+
+# Messages of the tick topic, unchanged.
+TOPIC_MESSAGES_SQL = """
+SELECT topic_partition, msg_offset, timezone('UTC', published_at) AS published_at, value FROM tick_topic
+"""
+
+# Bars with exchange-clock event time and the default poll time.
+TICK_RECORDS_SQL = f"""
+SELECT b.ticker, timezone('UTC', b.bar_time) AS bar_time, b."Open", b."High", b."Low", b."Close", b."Volume",
+       t.exchange_text AS event_time, '2026-03-13T20:00:00.123456' AS processing_time
+FROM minute_bars AS b
+JOIN ({BAR_TIME_TEXTS_SQL}) AS t ON t.ticker = b.ticker AND t.bar_time = timezone('UTC', b.bar_time)
+"""
+
+# Topic messages stamped with the default load time, as column and payload key.
+STAMPED_MESSAGES_SQL = """
+SELECT topic_partition, msg_offset,
+       regexp_replace(rtrim(value), '\\}$', '')
+           || ', "INGESTION_TIME": "2026-03-13T21:00:00.000000+00:00"}' AS record_content,
+       TIMESTAMP '2026-03-13 21:00:00' AS ingestion_time
+FROM tick_topic
+"""
+
+# Each profile wrapped with the default extraction time.
+PROFILE_ENVELOPES_SQL = """
+SELECT ticker,
+       '{"ticker": ' || to_json(ticker) || ', "raw_data": ' || info
+           || ', "extracted_at": "2026-03-14T00:00:30.500000+00:00"}' AS record_content
+FROM company_profiles
+"""

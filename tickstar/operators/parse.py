@@ -189,3 +189,14 @@ SELECT DISTINCT json_extract_string(record_content, '$.event_time') AS event_tim
        CAST(substr(json_extract_string(record_content, '$.event_time'), 1, 19) AS TIMESTAMP) AS trade_timestamp
 FROM price_json
 """
+
+# Parsed raw ticks loaded after the mark of staged prices built before
+# 2026-03-09 12:00 UTC (that mark is the greatest load time before the cut).
+TICKS_AFTER_MARK_SQL = f"""
+SELECT * FROM ({PARSED_PRICES_SQL}) AS parsed
+WHERE ingestion_time > (SELECT timezone('UTC', max(ingestion_time)) FROM price_json
+                        WHERE ingestion_time < TIMESTAMPTZ '2026-03-09 12:00:00+00:00')
+"""
+
+# Raw profile documents, each one landed NDJSON line.
+PROFILE_DOCUMENTS_SQL = "SELECT record_content AS line FROM company_json"
