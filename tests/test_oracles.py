@@ -60,6 +60,7 @@ CASES = [
     (jobs.profile_envelope_job, ingest.PROFILE_ENVELOPES_SQL),
     (jobs.high_water_filter_job, parse.TICKS_AFTER_MARK_SQL),
     (jobs.ndjson_write_job, parse.PROFILE_DOCUMENTS_SQL),
+    (jobs.backfill_staged_prices_job, models.BACKFILLED_PRICES_SQL),
 ]
 
 

@@ -100,3 +100,38 @@ LEFT JOIN ({DIM_COMPANY_SQL}) AS c ON p.ticker = c.ticker
 
 # Each staged bar's company key.
 FACT_COMPANY_KEYS_SQL = f"SELECT transaction_id, ticker, company_pk FROM ({FACT_STOCK_PRICES_SQL}) AS fact"
+
+
+def _bar_measure_sql(col: str) -> str:
+    # NaN is tested on the value's text: DuckDB folds isnan() away when a
+    # Parquet file's column statistics leave NaN out.
+    return f"""coalesce(CASE WHEN CAST("{col}" AS VARCHAR) = 'nan' THEN NULL ELSE "{col}" END, 0.0)"""
+
+
+# Staged prices with every minute bar upserted over them, loaded at
+# 2026-03-16 00:00 UTC; a bar key keeps the later instant.
+BACKFILLED_PRICES_SQL = f"""
+WITH staged AS ({STAGED_PRICES_SQL}),
+bars AS (
+    SELECT ticker,
+           {_bar_measure_sql("Close")} AS close_price, {_bar_measure_sql("Open")} AS open_price,
+           {_bar_measure_sql("High")} AS high_price, {_bar_measure_sql("Low")} AS low_price,
+           coalesce(try_cast(try_cast(CASE WHEN CAST("Volume" AS VARCHAR) = 'nan' THEN NULL ELSE "Volume" END
+                                      AS DECIMAL(38, 0)) AS BIGINT), 0) AS volume,
+           timezone('America/New_York', bar_time) AS trade_timestamp,
+           TIMESTAMP '2026-03-16 00:00:00' AS ingestion_time,
+           bar_time
+    FROM minute_bars
+), keyed AS (
+    SELECT *, md5(coalesce(ticker, '{schemas.NULL_KEY_PART}') || '-' ||
+                  coalesce(strftime(trade_timestamp, '%Y-%m-%d %H:%M:%S.%g'), '{schemas.NULL_KEY_PART}'))
+                  AS transaction_id
+    FROM bars
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY bar_time DESC) = 1
+)
+SELECT * FROM staged WHERE transaction_id NOT IN (SELECT transaction_id FROM keyed)
+UNION ALL
+SELECT ticker, close_price, open_price, high_price, low_price, volume, trade_timestamp, ingestion_time,
+       transaction_id
+FROM keyed
+"""
