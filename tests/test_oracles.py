@@ -12,6 +12,7 @@ import pytest
 from tickstar import jobs
 from tickstar.operators import incremental, ingest, parse, quality, reports
 from tickstar.plans import models
+from tickstar.sources import landing
 
 TABLES = ["price_json", "company_json", "minute_bars", "company_profiles", "watchlist", "tick_topic",
           "landed_lines"]
@@ -61,6 +62,8 @@ CASES = [
     (jobs.high_water_filter_job, parse.TICKS_AFTER_MARK_SQL),
     (jobs.ndjson_write_job, parse.PROFILE_DOCUMENTS_SQL),
     (jobs.backfill_staged_prices_job, models.BACKFILLED_PRICES_SQL),
+    (jobs.json_decode_job, landing.DECODED_LINES_SQL),
+    (jobs.landing_validation_job, landing.LINE_STATUS_SQL),
 ]
 
 

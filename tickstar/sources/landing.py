@@ -159,3 +159,50 @@ def loadable_lines(lines: DataFrame, loaded_at: dt.datetime | Column) -> tuple[D
     rejects = (checked.where(F.col("first_bad_line").isNotNull())
                .select("feed", "file_path", "first_bad_line").distinct())
     return rows, rejects
+
+
+# Reference SQL (DuckDB, over ``landed_lines``) for the line checks: one row
+# per (file_path, line_no), judged on its earliest landing, with the rules of
+# ``classify_lines``. ``json_valid`` is strict about trailing content and
+# accepts bare NaN/Infinity, like the Python check.
+_CHECKED_LINES_SQL = r"""
+WITH firsts AS (
+    SELECT file_path, line_no, line, count(*) OVER (PARTITION BY file_path, line_no) AS copies
+    FROM landed_lines
+    QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY landed_at, line) = 1
+), cleaned AS (
+    SELECT file_path, line_no, copies,
+           regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '[ \t\n\x0B\f\r]+$', '') AS text,
+           CASE WHEN regexp_matches(file_path, '(^|/)landing/prices/') THEN 'prices'
+                WHEN regexp_matches(file_path, '(^|/)landing/companies/') THEN 'companies'
+                WHEN regexp_matches(file_path, '(^|/)prices/') THEN 'prices'
+                WHEN regexp_matches(file_path, '(^|/)companies/') THEN 'companies' END AS feed
+    FROM firsts
+), checked AS (
+    SELECT *, CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS is_valid
+    FROM cleaned
+)
+"""
+
+DECODED_LINES_SQL = _CHECKED_LINES_SQL + """
+SELECT file_path, line_no, is_valid,
+       CASE WHEN is_valid THEN json_extract_string(text, '$.ticker') END AS ticker
+FROM checked
+"""
+
+LINE_STATUS_SQL = _CHECKED_LINES_SQL + r"""
+SELECT file_path, line_no, feed,
+       CASE WHEN text = '' THEN 'blank'
+            WHEN NOT is_valid THEN 'malformed'
+            WHEN feed = 'prices' AND json_extract_string(text, '$.event_time') IS NOT NULL
+                 AND NOT regexp_matches(json_extract_string(text, '$.event_time'),
+                                        '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:?\d{2})?$')
+                THEN 'bad_event_time'
+            WHEN feed = 'companies' AND json_extract_string(text, '$.raw_data.marketCap') IS NOT NULL
+                 AND try_cast(try_cast(json_extract_string(text, '$.raw_data.marketCap') AS DECIMAL(38, 0))
+                              AS BIGINT) IS NULL
+                THEN 'bad_market_cap'
+            ELSE 'ok' END AS status,
+       copies
+FROM checked
+"""
