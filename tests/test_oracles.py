@@ -64,6 +64,8 @@ CASES = [
     (jobs.backfill_staged_prices_job, models.BACKFILLED_PRICES_SQL),
     (jobs.json_decode_job, landing.DECODED_LINES_SQL),
     (jobs.landing_validation_job, landing.LINE_STATUS_SQL),
+    (jobs.raw_load_job, landing.RAW_PRICE_LOAD_SQL),
+    (jobs.landing_to_raw_job, landing.LOADED_ONCE_SQL),
 ]
 
 

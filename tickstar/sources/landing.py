@@ -206,3 +206,44 @@ SELECT file_path, line_no, feed,
        copies
 FROM checked
 """
+
+
+def _loaded_lines_sql(source: str) -> str:
+    return rf"""
+WITH cleaned AS (
+    SELECT file_path, line_no,
+           regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '[ \t\n\x0B\f\r]+$', '') AS text,
+           CASE WHEN regexp_matches(file_path, '(^|/)landing/prices/') THEN 'prices'
+                WHEN regexp_matches(file_path, '(^|/)landing/companies/') THEN 'companies'
+                WHEN regexp_matches(file_path, '(^|/)prices/') THEN 'prices'
+                WHEN regexp_matches(file_path, '(^|/)companies/') THEN 'companies' END AS feed
+    FROM ({source}) AS listed
+), checked AS (
+    SELECT *, text = '' AS blank,
+           CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS is_object
+    FROM cleaned
+), rejected AS (
+    SELECT DISTINCT file_path FROM checked WHERE NOT blank AND NOT is_object
+)
+SELECT feed, file_path, line_no, text AS record_content, TIMESTAMP '2026-03-14 00:00:00' AS ingestion_time
+FROM checked
+WHERE NOT blank AND feed IS NOT NULL AND file_path NOT IN (SELECT file_path FROM rejected)
+"""
+
+
+# Every listing of every line of valid price files, loaded at 2026-03-14.
+RAW_PRICE_LOAD_SQL = f"""
+SELECT file_path, line_no, record_content, ingestion_time
+FROM ({_loaded_lines_sql("SELECT file_path, line_no, line FROM landed_lines")}) AS loaded
+WHERE feed = 'prices'
+"""
+
+# Each valid file as first landed, each line once, loaded at 2026-03-14.
+FIRST_LANDINGS_SQL = """
+SELECT file_path, line_no, min(line) AS line
+FROM (SELECT * FROM landed_lines
+      QUALIFY landed_at = min(landed_at) OVER (PARTITION BY file_path)) AS firsts
+GROUP BY file_path, line_no
+"""
+LOADED_ONCE_SQL = _loaded_lines_sql(FIRST_LANDINGS_SQL)
+LOADED_ONCE_LINES_SQL = f"SELECT file_path, line_no, record_content FROM ({LOADED_ONCE_SQL}) AS loaded"
