@@ -246,4 +246,3 @@ FROM (SELECT * FROM landed_lines
 GROUP BY file_path, line_no
 """
 LOADED_ONCE_SQL = _loaded_lines_sql(FIRST_LANDINGS_SQL)
-LOADED_ONCE_LINES_SQL = f"SELECT file_path, line_no, record_content FROM ({LOADED_ONCE_SQL}) AS loaded"
