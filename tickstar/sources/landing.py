@@ -47,8 +47,8 @@ def write_ndjson(df: DataFrame, folder: str, column: str = "value", prefix: str
 
 
 def relative_path(path: Column, base: str) -> Column:
-    """A file URI as a path relative to the folder ``base`` (scheme ignored)."""
-    scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"
+    """A file URI as a path relative to the folder ``base`` (scheme and host ignored)."""
+    scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
     bare_base = re.sub(scheme, "", base.rstrip("/"))
     bare = F.regexp_replace(path, scheme, "")
     return F.regexp_replace(bare, "^/*\\Q" + bare_base.lstrip("/") + "\\E/", "")
