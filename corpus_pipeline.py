@@ -28,7 +28,7 @@ def _whole_row(docs: DataFrame):
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted to the labelled ones, accepts."""
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = learn_quality(read(spark, data_dir, "documents"), labels)
+    model = learn_quality(docs, labels)
     return scored(docs.select("text", _whole_row(docs)), model, keep=("row",)).where("predicted = 1").select("row.*")
 
 
