@@ -45,7 +45,7 @@ def test_incremental_read_prunes_load_dates_and_pushes_the_mark(spark, odd_dir):
 
 def test_fact_broadcasts_the_bounded_dimension(spark, odd_dir):
     star = jobs._built_star(spark, odd_dir, "plan_fact")
-    fact = models.fact_stock_prices(star.staged_prices(), star.dim(), broadcast_max_rows=1_000_000)
+    fact = models.fact_stock_prices(star.staged_prices(), star.dim())
     plan = _final_plan(fact)
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "SortMergeJoin" not in plan

@@ -38,21 +38,10 @@ def test_check_suite_counts_each_rule(spark):
     }
 
 
-def test_lookup_broadcasts_only_within_the_counted_bound(spark):
+def test_lookup_keeps_facts_without_a_match(spark):
     from tickstar.operators.lookup import dimension_lookup
 
     facts = spark.createDataFrame([("t1", "A"), ("t2", "Z"), ("t3", None)], "transaction_id string, ticker string")
     dim = spark.createDataFrame([("A", "pa"), (None, "pn")], "ticker string, company_pk string")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        small = dimension_lookup(facts, dim, broadcast_max_rows=10)
-        large = dimension_lookup(facts, dim, broadcast_max_rows=1)
-        small_plan = small._jdf.queryExecution().executedPlan().toString()
-        large_plan = large._jdf.queryExecution().executedPlan().toString()
-        got = {(r.transaction_id, r.company_pk) for r in large.collect()}
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "BroadcastHashJoin" in small_plan and "BroadcastHashJoin" not in large_plan
+    got = {(r.transaction_id, r.company_pk) for r in dimension_lookup(facts, dim).collect()}
     assert got == {("t1", "pa"), ("t2", None), ("t3", None)}

@@ -35,7 +35,7 @@ def test_stream_last_bar_over_split_input(spark, odd_dir):
     folder = _split(bars, f"{wh.root}/bars", 5, F.col("bar_time").desc())
     stream = spark.readStream.schema(schemas.MINUTE_BARS).option("maxFilesPerTrigger", 1).parquet(folder)
     bars_stream.stream_last_bar(stream, wh, f"{wh.root}/_ck", trigger={"availableNow": True}).awaitTermination()
-    got = rows(wh.read(*bars_stream.LAST_BARS).select(*schemas.MINUTE_BARS.fieldNames()))
+    got = rows(bars_stream.current_bars(wh))
     expected = rows(ingest.last_bar(bars))
     cols = schemas.MINUTE_BARS.fieldNames()
     assert as_set(got, cols) == as_set(expected, cols) and len(got) == len(expected)

@@ -12,6 +12,11 @@ from pyspark.sql import Column, functions as F
 from tickstar.functions.json import _col
 
 
+# Number text: a decimal with an optional exponent, or a name of infinity or NaN. A
+# cast alone would also take type suffixes ("12.5d") and hexadecimal text.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?|(?i:inf|infinity|nan))\s*$"
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; infinities and other values are unchanged."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))
@@ -22,7 +27,8 @@ def try_double(c: Column | str) -> Column:
 
     Surrounding blanks are ignored and infinities are kept.
     """
-    return nan_to_null(_col(c).try_cast("double"))
+    c = _col(c)
+    return nan_to_null(F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double")))
 
 
 def try_integer(c: Column | str) -> Column:
@@ -52,5 +58,5 @@ def strict_integer(c: Column | str, what: str = "value") -> Column:
 
 
 def is_numeric_text(c: Column | str) -> Column:
-    """True when the text reads as a finite number (what ``strict_integer`` accepts)."""
-    return try_integer(c).isNotNull()
+    """True when the text reads as a finite number, of any size."""
+    return F.coalesce(F.abs(try_double(c)) < float("inf"), F.lit(False))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json as _json
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, functions as F, types as T
 
 
@@ -50,9 +52,16 @@ def json_nested_field(doc: Column | str, *path: str) -> Column:
     return leaf_text(parsed)
 
 
-def json_encode(*cols: Column | str) -> Column:
-    """One JSON object per row with the given columns, nulls written explicitly."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+def json_encode(*cols: Column | str, numbers: Sequence[str] = ()) -> Column:
+    """One JSON object per row with the given columns, nulls written explicitly.
+
+    The writer quotes infinities; in the keys named by ``numbers`` they become bare
+    tokens again, so that parsing gives the number back.
+    """
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    if not numbers:
+        return text
+    return F.regexp_replace(text, rf'"({"|".join(numbers)})":"(-?Infinity)"', r'"$1":$2')
 
 
 def json_decode(doc: Column | str, schema: T.StructType, strict: bool = True) -> Column:

@@ -12,9 +12,6 @@ from tickstar.functions.json import _col
 from tickstar.schemas import EXCHANGE_ZONE
 
 # Bar time on the exchange clock, without the offset.
-WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Timestamp text used inside surrogate keys.
-KEY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # Event-time text accepted by landing validation: wall clock plus an optional
 # numeric offset.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:?\d{2})?$"
@@ -36,6 +33,12 @@ def parse_event_time(c: Column | str) -> Column:
         F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
 
 
+def is_event_time(c: Column | str) -> Column:
+    """True for text that ``parse_event_time`` accepts: the pattern and a real date and time."""
+    c = _col(c)
+    return c.rlike(EVENT_TIME_PATTERN) & F.substring(c, 1, 19).try_cast("timestamp_ntz").isNotNull()
+
+
 def read_time(c: Column | str) -> Column:
     """ISO-8601 text read as a zone-less time; NULL when missing or unreadable."""
     return _col(c).try_cast("timestamp_ntz")
@@ -46,6 +49,20 @@ def wall_clock(ts: Column | str, zone: str) -> Column:
     return F.convert_timezone(None, F.lit(zone), _col(ts))
 
 
+def _clock_text(ntz: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a zone-less timestamp, whatever the session's zone.
+
+    ``date_format`` would pass through the session's zone and move wall clocks that the
+    zone skips; the plain string cast does not.
+    """
+    return F.substring(ntz.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def _fraction_digits(ntz: Column, digits: int) -> Column:
+    """The first ``digits`` digits of the fraction of a second."""
+    return F.rpad(F.substring(ntz.cast("timestamp_ntz").cast("string"), 21, digits), digits, "0")
+
+
 def _offset_text(minutes: Column) -> Column:
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     a = F.abs(minutes)
@@ -61,12 +78,12 @@ def exchange_clock_text(ts: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
     local = wall_clock(ts, zone)
     utc = wall_clock(ts, "UTC")
     minutes = F.timestamp_diff("MINUTE", utc, local)
-    return F.concat(F.date_format(local, WALL_CLOCK_FORMAT), _offset_text(minutes))
+    return F.concat(_clock_text(local), _offset_text(minutes))
 
 
 def _fraction(ntz: Column) -> Column:
-    micros = F.unix_micros(F.to_utc_timestamp(ntz, "UTC")) % 1_000_000
-    return F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
+    digits = _fraction_digits(ntz, 6)
+    return F.when(digits != "000000", F.concat(F.lit("."), digits)).otherwise(F.lit(""))
 
 
 def iso_utc_text(ts: Column | str, zone_suffix: str | None = "+00:00",
@@ -78,9 +95,9 @@ def iso_utc_text(ts: Column | str, zone_suffix: str | None = "+00:00",
     it. ``zone_suffix=None`` leaves the text zone-less.
     """
     utc = wall_clock(ts, "UTC")
-    base = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss")
+    base = F.replace(_clock_text(utc), F.lit(" "), F.lit("T"))
     if fraction == "always":
-        frac = F.date_format(utc, ".SSSSSS")
+        frac = F.concat(F.lit("."), _fraction_digits(utc, 6))
     elif fraction == "never":
         frac = F.lit("")
     else:
@@ -91,7 +108,7 @@ def iso_utc_text(ts: Column | str, zone_suffix: str | None = "+00:00",
 
 def key_timestamp_text(ts: Column | str) -> Column:
     """A zone-less timestamp as key text, ``'yyyy-MM-dd HH:mm:ss.SSS'``."""
-    return F.date_format(_col(ts), KEY_TIMESTAMP_FORMAT)
+    return F.concat(_clock_text(_col(ts)), F.lit("."), _fraction_digits(_col(ts), 3))
 
 
 def exchange_date(ts: Column | str, zone: str = EXCHANGE_ZONE) -> Column:

@@ -87,7 +87,9 @@ def stg_company_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension, stored in the analytics layer, read back."""
-    return _built_star(spark, data_dir, "dim_company").dim()
+    wh = new_warehouse(spark, "dim_company")
+    wh.overwrite(models.dim_company(models.stg_company_info(_companies(spark, data_dir))), "analytics", "dim_company")
+    return wh.read("analytics", "dim_company")
 
 
 def fact_stock_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,10 +257,11 @@ def upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str, cut: dt.datetime = PRICE_CUT,
                         label: str = "incremental_refresh") -> StarSchema:
-    """Run 1 on rows before ``cut``, run 2 incrementally on all rows; marts and checks rebuilt."""
+    """Stage the rows before ``cut``, then refresh incrementally with all rows, marts and checks included."""
     star = StarSchema(new_warehouse(spark, label))
     raw_prices, raw_companies = _prices(spark, data_dir), _companies(spark, data_dir)
-    star.refresh(_before(raw_prices, cut), _before(raw_companies, cut))
+    star.refresh_prices(_before(raw_prices, cut))
+    star.refresh_companies(_before(raw_companies, cut))
     star.refresh(raw_prices, raw_companies)
     return star
 
@@ -346,6 +349,21 @@ def bar_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bar_gap_report(models.stg_stock_prices(_prices(spark, data_dir)))
 
 
+def intraday_vwap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price per symbol and trading day."""
+    return reports.intraday_vwap(models.stg_stock_prices(_prices(spark, data_dir)))
+
+
+def bar_outlier_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose close jumps beyond 1.5 times the range of the symbol's last 20 closes."""
+    return reports.bar_outlier_report(models.stg_stock_prices(_prices(spark, data_dir)))
+
+
+def stale_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the last profile load of every listed symbol, as of 2026-03-14."""
+    return reports.stale_profile_report(_companies(spark, data_dir), _watchlist(spark, data_dir), dt.date(2026, 3, 14))
+
+
 def json_key_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows carry each JSON key, per feed."""
     return reports.json_key_inventory(_prices(spark, data_dir), _companies(spark, data_dir))
@@ -538,11 +556,12 @@ PROFILE_LOADED_AT = dt.datetime(2026, 3, 14, 0, 1, tzinfo=UTC)
 
 def load_company_profiles(spark: SparkSession, raw: loading.RawLogs, profiles: DataFrame,
                           watchlist: DataFrame, extracted_at: dt.datetime = PROFILE_EXTRACTED_AT,
-                          loaded_at: dt.datetime = PROFILE_LOADED_AT) -> DataFrame:
+                          loaded_at: dt.datetime = PROFILE_LOADED_AT, load_id: str | None = None) -> DataFrame:
     """Fetch, wrap, land and load today's profiles; returns the loaded raw rows.
 
     Listed symbols without a profile are recorded as skipped; a rejected
-    landing file fails the run.
+    landing file fails the run. Loading again under the same ``load_id``
+    replaces the first attempt.
     """
     fetched = ingest.profile_scan(profiles, watchlist)
     skipped = ingest.listed_symbols(watchlist).join(fetched.select("ticker"), "ticker", "left_anti")
@@ -550,7 +569,7 @@ def load_company_profiles(spark: SparkSession, raw: loading.RawLogs, profiles: D
     envelopes = ingest.profile_envelope(fetched, extracted_at)
     folder = landing.write_ndjson(envelopes, f"{raw.wh.root}/landing/companies", "record_content",
                                   prefix="company_meta_batch")
-    loaded, rejected = raw.load_landed(landing.read_lines(spark, folder), loaded_at, feeds=("companies",))
+    loaded, rejected = raw.load_landed(landing.read_lines(spark, folder), loaded_at, feeds=("companies",), load_id=load_id)
     bad = rejected.count()
     if bad:
         raise RuntimeError(f"profile load failed: {bad} landing file(s) rejected")
@@ -568,19 +587,12 @@ def daily_batch_run(spark: SparkSession, wh: Warehouse, profiles: DataFrame, wat
                     retries: int = 1, retry_delay_seconds: float = 300.0) -> DataFrame:
     """The daily run on a warehouse: load profiles, refresh incrementally, check.
 
-    Steps run in order and a failing step stops the later ones; the whole run
-    is retried once after five minutes.
+    A failing step is retried once after five minutes; if it fails again, the
+    later steps do not run. A retried profile load replaces its first attempt.
     """
-    raw, star = loading.RawLogs(wh), StarSchema(wh)
-
-    def run() -> DataFrame:
-        load_company_profiles(spark, raw, profiles, watchlist)
-        star.refresh_prices(raw.read("prices"))
-        star.refresh_companies(raw.read("companies"))
-        star.publish_marts()
-        return star.check().checkpoint()
-
-    return with_retry(run, retries, retry_delay_seconds)
+    raw, star, load_id = loading.RawLogs(wh), StarSchema(wh), loading.new_load_id("profiles")
+    with_retry(lambda: load_company_profiles(spark, raw, profiles, watchlist, load_id=load_id), retries, retry_delay_seconds)
+    return with_retry(lambda: star.refresh(raw.read("prices"), raw.read("companies")), retries, retry_delay_seconds)
 
 
 def daily_batch_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -622,7 +634,7 @@ def stream_last_bar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_stream(spark, data_dir, "minute_bars", schemas.MINUTE_BARS)
     _drain(bars_stream.stream_last_bar(stream, wh, f"{wh.root}/_checkpoints/last_bar",
                                        trigger={"availableNow": True}))
-    return wh.read(*bars_stream.LAST_BARS).select(*schemas.MINUTE_BARS.fieldNames())
+    return bars_stream.current_bars(wh)
 
 
 def stream_late_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:

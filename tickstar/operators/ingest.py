@@ -89,7 +89,7 @@ def tick_record(bars: DataFrame, polled_at: dt.datetime) -> DataFrame:
 def encode_bar() -> F.Column:
     """A bar as JSON: ticker, ISO-8601 bar time, the five measures, nulls explicit."""
     return json_encode(F.col("ticker"), iso_utc_text("bar_time").alias("bar_time"),
-                       *[F.col(c) for c in schemas.BAR_MEASURES])
+                       *[F.col(c) for c in schemas.BAR_MEASURES], numbers=schemas.BAR_MEASURES)
 
 
 TICK_MESSAGE_KEYS = ["Open", "High", "Low", "Close", "Volume", "ticker", "event_time", "processing_time"]
@@ -104,7 +104,7 @@ def publish_last_bars(bars: DataFrame, watchlist: DataFrame, day: dt.date,
     """
     latest = nan_to_null_bars(last_bar(bar_scan(bars, watchlist, day)))
     ticks = tick_record(latest, polled_at)
-    messages = ticks.withColumn("value", json_encode(*TICK_MESSAGE_KEYS))
+    messages = ticks.withColumn("value", json_encode(*TICK_MESSAGE_KEYS, numbers=schemas.BAR_MEASURES))
     missing = listed_symbols(watchlist).join(latest.select("ticker"), "ticker", "left_anti")
     return messages, missing
 

@@ -7,11 +7,12 @@ one oversized group.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from tickstar.functions import nested_object_keys, object_keys
+from tickstar.functions import json_field, nested_object_keys, object_keys, wall_clock
 from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME
 from tickstar.schemas import SESSION_MINUTES
 
@@ -38,6 +39,55 @@ def bar_gap_report(staged: DataFrame) -> DataFrame:
                     "outside_session"))
 
 
+def _priced(staged: DataFrame) -> DataFrame:
+    """Staged bars with a symbol, a time and a price."""
+    return staged.where("ticker IS NOT NULL AND trade_timestamp IS NOT NULL AND close_price != 0")
+
+
+def intraday_vwap(staged: DataFrame) -> DataFrame:
+    """Per (ticker, trade date): bars, volume and the volume-weighted average close.
+
+    Bars without a price and infinite closes are left out. The average is NULL on a
+    day without volume.
+    """
+    close, volume = F.col("close_price"), F.sum("volume")
+    return (_priced(staged).where(F.abs(close) < float("inf"))
+            .groupBy("ticker", F.to_date("trade_timestamp").alias("trade_date"))
+            .agg(F.count(F.lit(1)).alias("bars"), volume.alias("volume"),
+                 F.try_divide(F.sum(close * F.col("volume")), volume.cast("double")).alias("vwap")))
+
+
+def bar_outlier_report(staged: DataFrame, recent: int = 20, multiple: float = 1.5) -> DataFrame:
+    """Bars whose close differs from the previous one by over ``multiple`` times the recent range.
+
+    The range is that of the ``recent`` nearest earlier finite closes of the symbol; bars
+    with fewer are not judged. An infinite close is always a jump. Only earlier bars
+    count, so a verdict never changes with later ones.
+    """
+    finite = F.abs("close_price") < float("inf")
+    own = Window.partitionBy("ticker", "finite").orderBy("trade_timestamp").rowsBetween(1 - recent, 0)
+    earlier = Window.partitionBy("ticker").orderBy("trade_timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    upto = F.struct(F.count("close_price").over(own).alias("n"), F.col("close_price").alias("previous_close"),
+                    (F.max("close_price").over(own) - F.min("close_price").over(own)).alias("recent_range"))
+    judged = (_priced(staged).withColumn("finite", finite).withColumn("upto", F.when(F.col("finite"), upto))
+              .withColumn("recent", F.last("upto", ignorenulls=True).over(earlier)))
+    jump = F.abs(F.col("close_price") - F.col("recent.previous_close"))
+    return (judged.where((F.col("recent.n") == recent) & (jump > multiple * F.col("recent.recent_range")))
+            .select("transaction_id", "ticker", "trade_timestamp", "close_price", "recent.previous_close", "recent.recent_range"))
+
+
+def stale_profile_report(raw_companies: DataFrame, watchlist: DataFrame, day: dt.date) -> DataFrame:
+    """Per listed symbol: its last profile load up to ``day`` (UTC) and the days since.
+
+    Both are NULL for a symbol that was never loaded.
+    """
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    loads = (raw_companies.where(F.col("ingestion_time") < F.lit(end))
+             .groupBy(json_field("record_content", "ticker").alias("ticker")).agg(F.max("ingestion_time").alias("last_load")))
+    days = F.date_diff(F.lit(day), F.to_date(wall_clock("last_load", "UTC")))
+    return watchlist.select("ticker").distinct().join(loads, "ticker", "left").withColumn("days_since", days)
+
+
 def json_key_inventory(raw_prices: DataFrame, raw_companies: DataFrame) -> DataFrame:
     """How many raw rows carry each JSON key: tick keys and profile ``raw_data`` keys.
 

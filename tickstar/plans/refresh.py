@@ -7,8 +7,8 @@ replaces nothing, and other dates are never rewritten. A full refresh is
 checkpointed to the shared folder before it replaces the table, so a row that
 fails to parse stops the run first. The staged company table is small and
 unpartitioned; its merged result is checkpointed before it replaces the stored
-table, which it also reads. Every refresh records the high-water mark it
-leaves in a small marks log that the next run reads instead of the table.
+table, which it also reads. A marker file stands beside a table while its files
+are replaced; a run that finds one left behind refreshes the table in full.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tickstar import schemas
-from tickstar.operators.dedup import latest_per_key, latest_version, version_order
+from tickstar.operators.dedup import latest_per_key, version_order
 from tickstar.operators.incremental import high_water_filter, mark_value, upsert
-from tickstar.operators.lookup import BROADCAST_MAX_ROWS
 from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME, price_versions
 from tickstar.operators.quality import check_suite
 from tickstar.plans.models import dim_company, fact_stock_prices, staged_company_changes
@@ -37,10 +36,7 @@ COMPANIES = ("staging", "stg_company_info")
 DIM = ("analytics", "dim_company")
 FACT = ("analytics", "fact_stock_prices")
 
-MARKS = ("staging", "_marks")
-MARKS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
-                             T.StructField("mark", T.TimestampType()),
-                             T.StructField("recorded_at", T.TimestampType())])
+CHECKS = ("analytics", "check_report")
 
 R = TypeVar("R")
 
@@ -55,12 +51,21 @@ class RunStats:
     staged_rows: int
 
 
+VERSIONED_PRICES = schemas.PRICE_COLUMNS + [VERSION_TIME, CONTENT_MD5]
+
+
 def _versioned_prices_schema() -> T.StructType:
     base = stored_schema(*PRICES)
     return T.StructType(base.fields + [T.StructField(VERSION_TIME, T.TimestampNTZType()),
                                        T.StructField(CONTENT_MD5, T.StringType())])
 
 
+def _with_version(changes: DataFrame) -> DataFrame:
+    """Add the version-ordering columns, NULL, where the changes lack them."""
+    missing = {VERSION_TIME: "timestamp_ntz", CONTENT_MD5: "string"}
+    return changes.withColumns({c: F.lit(None).cast(t) for c, t in missing.items() if c not in changes.columns})
+
+
 def _date_filter(dates: list[dt.date | None]) -> F.Column:
     known = [d for d in dates if d is not None]
     cond = F.col("trade_date").isin(known) if known else F.lit(False)
@@ -77,9 +82,8 @@ class StarSchema:
         self.spark = warehouse.spark
         # Merges are checkpointed to the shared folder; fail early without one.
         shared_dir(self.spark)
-        # Marks and row counts this instance has written, so that a sequence
-        # of runs (one writer) does not read them back between runs.
-        self._marks: dict[tuple[str, str], dt.datetime | None] = {}
+        # Row counts this instance has written, so that a sequence of runs
+        # (one writer) does not count them again between runs.
         self._rows: dict[tuple[str, str], int] = {}
 
     # -- reads -------------------------------------------------------------
@@ -95,64 +99,46 @@ class StarSchema:
     def fact(self) -> DataFrame:
         return self.wh.read(*FACT).select(*schemas.FACT_COLUMNS)
 
-    # -- high-water marks --------------------------------------------------
     def mark(self, table: tuple[str, str]) -> dt.datetime | None:
-        """The staged table's high-water mark; NULL when it is missing or empty.
-
-        Each refresh records the mark it leaves in a small marks log, so a run
-        reads one row instead of scanning the staged table; a table without a
-        recorded mark (written by other means) has it computed from the table.
-        """
-        if not self.wh.exists(*table):
-            return None
-        if table in self._marks:
-            return self._marks[table]
-        log = self.wh.read_or_none(*MARKS)
-        if log is not None:
-            latest = (log.where(F.col("table_name") == table[1]).orderBy(F.col("recorded_at").desc())
-                      .select("mark").first())
-            if latest is not None:
-                return latest["mark"]
+        """The staged table's greatest load time; NULL when it is missing or empty."""
         return mark_value(self.wh.read_or_none(*table))
 
-    def _record_mark(self, table: tuple[str, str], mark: dt.datetime | None) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        row = self.spark.createDataFrame([(table[1], mark, now)], MARKS_SCHEMA)
-        self.wh.append(row, *MARKS)
-        self._marks[table] = mark
+    def _stored_prices(self) -> DataFrame | None:
+        """Staged prices with the columns that order their versions."""
+        return self.wh.read(*PRICES, schema=_versioned_prices_schema()) if self.wh.exists(*PRICES) else None
 
     # -- staged prices -----------------------------------------------------
     def refresh_prices(self, raw: DataFrame, full_refresh: bool = False,
                        with_stats: bool = False) -> RunStats | None:
         """Full refresh, or upsert of the raw rows loaded after the high-water mark.
 
-        A missing or empty staged table makes the run a full refresh.
+        A missing or empty staged table makes the run a full refresh, and so
+        does one whose last rewrite was interrupted.
         """
-        mark = None if full_refresh else self.mark(PRICES)
+        mark = None if full_refresh or self.wh.interrupted(*PRICES) else self.mark(PRICES)
         versions = price_versions(high_water_filter(raw, mark))
         if mark is None:
             candidates = versions.count() if with_stats else -1
-            changes = latest_version(versions, ["transaction_id"]).select(*schemas.PRICE_COLUMNS)
+            changes = latest_per_key(versions, ["transaction_id"], version_order()).select(*VERSIONED_PRICES)
             # Built through a checkpoint: a malformed row fails the run before
             # the stored table is touched.
             staged = with_trade_date(changes).checkpoint()
-            self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
-            summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_time").alias("mark")).first()
-            self._record_mark(PRICES, summary["mark"])
-            self._rows[PRICES] = summary["n"]
-            return RunStats(mark, candidates, summary["n"], 0, summary["n"]) if with_stats else None
+            with self.wh.rewriting(*PRICES):
+                self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+            if not with_stats:
+                return None
+            self._rows[PRICES] = rows = staged.count()
+            return RunStats(mark, candidates, rows, 0, rows)
         # Incremental: the new rows are few; keep them parsed for the passes below.
         versions = with_trade_date(versions).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # One pass gives the touched trade dates (bounded by the calendar),
-            # their newest load times and the candidate count.
-            per_date = (versions.groupBy("trade_date")
-                        .agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_time").alias("mark")).collect())
+            # One pass gives the touched trade dates (bounded by the calendar)
+            # and the candidate count.
+            per_date = versions.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n")).collect()
             candidates = sum(r["n"] for r in per_date)
-            changes = latest_version(versions, ["transaction_id"]).select(*schemas.PRICE_COLUMNS)
+            changes = latest_per_key(versions, ["transaction_id"], version_order()).select(*VERSIONED_PRICES)
             before = self._rows.pop(PRICES, None)
-            inserted, replaced, _ = self.upsert_prices(
-                changes, with_stats=with_stats, mark=mark, touched=[(r["trade_date"], r["mark"]) for r in per_date])
+            inserted, replaced = self.upsert_prices(changes, with_stats, [r["trade_date"] for r in per_date])
             if not with_stats:
                 return None
             # Upserts never delete: the table grows by exactly the inserted keys.
@@ -163,31 +149,22 @@ class StarSchema:
             versions.unpersist()
 
     def upsert_prices(self, changes: DataFrame, with_stats: bool = False,
-                      mark: dt.datetime | None = None,
-                      touched: list[tuple[dt.date | None, dt.datetime]] | None = None,
-                      ) -> tuple[int, int, dt.datetime | None]:
+                      dates: list[dt.date | None] | None = None) -> tuple[int, int]:
         """Merge one-row-per-bar changes into staged prices, rewriting touched dates only.
 
-        Returns (inserted, replaced, new mark); the counts are -1 unless
-        ``with_stats``. ``mark`` is the table's mark before the merge, when
-        known; ``touched`` lists (trade date, newest load time) of the changes
-        when the caller already has it.
+        Returns (inserted, replaced); the counts are -1 unless ``with_stats``.
+        ``dates`` lists the trade dates of the changes when the caller already
+        has them.
         """
         self._rows.pop(PRICES, None)
-        existing = self.wh.read_or_none(*PRICES)
-        if mark is None and existing is not None:
-            mark = self.mark(PRICES)
-        changes = with_trade_date(changes).persist(StorageLevel.MEMORY_AND_DISK)
+        existing = self._stored_prices()
+        changes = with_trade_date(_with_version(changes)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if touched is None:
+            if dates is None:
                 # One row per touched trade date: bounded by the calendar, not the data.
-                touched = [(r["trade_date"], r["mark"]) for r in
-                           changes.groupBy("trade_date").agg(F.max("ingestion_time").alias("mark")).collect()]
-            if not touched:
-                return 0, 0, mark
-            dates = [d for d, _ in touched]
-            marks = [m for m in [mark] + [m for _, m in touched] if m is not None]
-            new_mark = max(marks) if marks else None
+                dates = [r["trade_date"] for r in changes.select("trade_date").distinct().collect()]
+            if not dates:
+                return 0, 0
             inserted = replaced = -1
             if existing is None:
                 merged = changes
@@ -201,9 +178,9 @@ class StarSchema:
                         F.count(F.lit(1)).alias("n"), F.count("_present").alias("replaced")).first()
                     replaced, inserted = counts["replaced"], counts["n"] - counts["replaced"]
                 merged = upsert(touched.select(*changes.columns), changes, "transaction_id")
-            self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
-            self._record_mark(PRICES, new_mark)
-            return inserted, replaced, new_mark
+            with self.wh.rewriting(*PRICES):
+                self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+            return inserted, replaced
         finally:
             changes.unpersist()
 
@@ -216,26 +193,34 @@ class StarSchema:
         trade dates the versions touch are rewritten.
         """
         self._rows.pop(PRICES, None)
-        keep = schemas.PRICE_COLUMNS + [VERSION_TIME, CONTENT_MD5, "trade_date"]
+        keep = [*VERSIONED_PRICES, "trade_date"]
         best = with_trade_date(latest_per_key(versions, ["transaction_id"], version_order())).select(*keep)
         best = best.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             dates = [r["trade_date"] for r in best.select("trade_date").distinct().collect()]
             if not dates:
                 return
-            merged = best
-            if self.wh.exists(*PRICES):
-                stored = self.wh.read(*PRICES, schema=_versioned_prices_schema()).where(_date_filter(dates))
-                merged = latest_per_key(stored.select(*keep).unionByName(best), ["transaction_id"],
-                                        version_order())
-            self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+            merged, stored = best, self._stored_prices()
+            if stored is not None:
+                merged = latest_per_key(stored.where(_date_filter(dates)).select(*keep).unionByName(best),
+                                        ["transaction_id"], version_order())
+            with self.wh.rewriting(*PRICES):
+                self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
         finally:
             best.unpersist()
 
     # -- staged companies --------------------------------------------------
     def refresh_companies(self, raw: DataFrame, full_refresh: bool = False) -> None:
         """Full refresh, or upsert of the profiles loaded after the high-water mark."""
-        mark = None if full_refresh else self.mark(COMPANIES)
+        self._store_companies(self._merged_companies(raw, full_refresh))
+
+    def _store_companies(self, merged: DataFrame) -> None:
+        with self.wh.rewriting(*COMPANIES):
+            self.wh.overwrite(merged, *COMPANIES)
+
+    def _merged_companies(self, raw: DataFrame, full_refresh: bool) -> DataFrame:
+        """The company table's next content, computed whole; a bad profile fails here."""
+        mark = None if full_refresh or self.wh.interrupted(*COMPANIES) else self.mark(COMPANIES)
         changes = staged_company_changes(raw, mark)
         existing = None if mark is None else self.wh.read_or_none(*COMPANIES)
         if existing is None:
@@ -243,17 +228,13 @@ class StarSchema:
         else:
             merged = upsert(existing.select(*schemas.COMPANY_COLUMNS), changes, "ticker")
         # The merge reads the table it replaces: cut the lineage first.
-        merged = merged.checkpoint()
-        self.wh.overwrite(merged, *COMPANIES)
-        self._record_mark(COMPANIES, merged.agg(F.max("ingestion_time")).first()[0])
+        return merged.checkpoint()
 
     # -- marts and checks --------------------------------------------------
     def publish_marts(self) -> None:
         """Replace the dimension, then the fact built from the stored dimension."""
         self.wh.overwrite(dim_company(self.staged_companies()), *DIM)
-        # The stored dimension is counted and broadcast only within a proven bound.
-        fact = fact_stock_prices(self.staged_prices(), self.dim(), broadcast_max_rows=BROADCAST_MAX_ROWS)
-        self.wh.overwrite(fact, *FACT)
+        self.wh.overwrite(fact_stock_prices(self.staged_prices(), self.dim()), *FACT)
 
     def check(self) -> DataFrame:
         """The six-check report on the stored marts."""
@@ -261,11 +242,17 @@ class StarSchema:
 
     def refresh(self, raw_prices: DataFrame, raw_companies: DataFrame,
                 full_refresh: bool = False) -> DataFrame:
-        """Staged tables, then marts, then checks; returns the check report."""
+        """Staged tables, then marts, then checks; returns the stored check report.
+
+        Companies are computed before staged prices are replaced, and prices before
+        they replace anything, so a row that fails to parse leaves all tables as they were.
+        """
+        companies = self._merged_companies(raw_companies, full_refresh)
         self.refresh_prices(raw_prices, full_refresh)
-        self.refresh_companies(raw_companies, full_refresh)
+        self._store_companies(companies)
         self.publish_marts()
-        return self.check()
+        self.wh.overwrite(self.check(), *CHECKS)
+        return self.wh.read(*CHECKS)
 
 
 def with_retry(step: Callable[[], R], retries: int = 1, delay_seconds: float = 300.0) -> R:

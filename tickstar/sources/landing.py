@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickstar.functions import (is_json_object, is_numeric_text, json_field, json_nested_field,
                                 strip_line)
-from tickstar.functions.time import EVENT_TIME_PATTERN
+from tickstar.functions.time import is_event_time
 
 FEEDS = ("prices", "companies")
 
@@ -117,7 +117,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     market_cap = json_nested_field("record_content", "raw_data", "marketCap")
     status = (F.when(F.col("record_content") == "", F.lit("blank"))
               .when(~F.col("_object"), F.lit("malformed"))
-              .when((F.col("feed") == "prices") & event_time.isNotNull() & ~event_time.rlike(EVENT_TIME_PATTERN),
+              .when((F.col("feed") == "prices") & event_time.isNotNull() & ~is_event_time(event_time),
                     F.lit("bad_event_time"))
               .when((F.col("feed") == "companies") & market_cap.isNotNull() & ~is_numeric_text(market_cap),
                     F.lit("bad_market_cap"))

@@ -12,7 +12,8 @@ batch write with a full refresh.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.utils import AnalysisException
@@ -79,6 +80,14 @@ def with_load_layout(df: DataFrame, load_batch: str) -> DataFrame:
     })
 
 
+def _gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Staged prices with each trade date's rows together, so a date gets few files.
+
+    Adaptive execution still splits a date that is too large for one task.
+    """
+    return df.hint("rebalance", "trade_date") if list(partition_by) == STAGED_PRICES_LAYOUT else df
+
+
 class Warehouse:
     """Tables under ``root``, registered in the catalog under ``prefix`` + layer."""
 
@@ -179,10 +188,28 @@ class Warehouse:
             return None
 
     # -- writes ----------------------------------------------------------
+    def _marker(self, layer: str, name: str):
+        """The marker file of a table being rewritten, and its file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/_{name}.rewriting")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def interrupted(self, layer: str, name: str) -> bool:
+        """True if the last rewrite of the table began but never finished."""
+        path, fs = self._marker(layer, name)
+        return bool(fs.exists(path))
+
+    @contextmanager
+    def rewriting(self, layer: str, name: str) -> Iterator[None]:
+        """Mark the table while its files are replaced; a failure leaves the marker."""
+        path, fs = self._marker(layer, name)
+        fs.create(path, True).close()
+        yield
+        fs.delete(path, False)
+
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table. ``df`` must not read the table itself."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
@@ -196,7 +223,7 @@ class Warehouse:
         in per partition when the job commits. For a raw-log load, pass its
         ``load_batch`` so that only its partitions are registered.
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         self._sync_catalog(layer, name, partition_by, load_batch)
 

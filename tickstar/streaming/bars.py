@@ -2,16 +2,18 @@
 
 A streaming aggregation keeps one row of state per symbol: ``max_by`` over the
 bar time, so an older bar arriving late never replaces a newer one. In update
-mode each trigger emits only the symbols with new input; each emission is
-merged into a small table of current bars, one row per symbol.
+mode each trigger emits only the symbols with new input. Every emission is stored
+as a partition of its own, so a stop at any moment loses nothing and a replayed
+trigger replaces itself; reading takes each symbol's latest emission.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstar.operators.incremental import upsert
+from tickstar import schemas
+from tickstar.operators.dedup import latest_per_key
 from tickstar.operators.ingest import last_bar
 from tickstar.session import shared_dir
 from tickstar.sources.warehouse import Warehouse
@@ -23,17 +25,14 @@ def stream_last_bar(bars: DataFrame, warehouse: Warehouse, checkpoint: str,
                     interval: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Start the stream that keeps each symbol's latest bar current.
 
-    ``bars`` is a streaming DataFrame of minute bars. The emitted rows replace
-    the stored rows of their symbols (NULL matches NULL); replaying a batch
-    writes the same rows again.
+    ``bars`` is a streaming DataFrame of minute bars. ``current_bars`` reads the
+    result.
     """
     shared_dir(warehouse.spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = warehouse.read_or_none(*LAST_BARS)
-        merged = batch if current is None else upsert(current, batch, "ticker")
-        # The merge reads the table it replaces: cut the lineage first.
-        warehouse.overwrite(merged.checkpoint(), *LAST_BARS)
+        emitted = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        warehouse.overwrite_partitions(emitted, *LAST_BARS, partition_by=["batch"])
 
     # The same aggregate as the batch last_bar; in update mode its state is
     # one row per symbol.
@@ -41,3 +40,10 @@ def stream_last_bar(bars: DataFrame, warehouse: Warehouse, checkpoint: str,
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": interval}))
             .start())
+
+
+def current_bars(warehouse: Warehouse) -> DataFrame:
+    """Each symbol's latest bar: its row in the greatest batch that has one."""
+    stored = T.StructType(schemas.MINUTE_BARS.fields + [T.StructField("batch", T.LongType())])
+    bars = latest_per_key(warehouse.read(*LAST_BARS, schema=stored), ["ticker"], [F.col("batch").desc()])
+    return bars.select(*schemas.MINUTE_BARS.fieldNames())

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstar.functions import is_json_object, iso_utc_text
 from tickstar.functions.json import append_json_key
 from tickstar.plans.loading import RawLogs
-from tickstar.sources.tables import widen
 
 INGESTION_KEY = "INGESTION_TIME"
 
@@ -76,7 +75,6 @@ def ticks_to_raw(messages: DataFrame, raw: RawLogs, checkpoint: str, *, name: st
     stamped = messages.withColumn("loaded_at", F.current_timestamp())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = widen(batch)
         if batch_size:
             loads = _micro_loads(batch, batch_size)
         else:
