@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.llm.tables import read
-from tickstar.llm.tokens import REMEMBERED, load_tokenizer
+from tickstar.llm.tokens import load_tokenizer
 from tickstar.llm.words import blocks
 
 WINDOWS = (1024, 512, 256, 128)
 STEP_TOKENS = 8192
+# Distinct pieces a worker remembers before it starts afresh; bounds its memory, not what it encodes.
+REMEMBERED = 800_000
 _ID_BYTES = 4
 _SPACE_IN_A_RUN = re.compile(r" (?:\s|\Z)")
 _BEFORE_A_WORD = re.compile(r" (?=\S)")
@@ -46,7 +50,7 @@ class ByteLevelIds(dict):
         self.tokenizer = load_tokenizer(tokenizer_file)
 
     def encode(self, pieces: list[str]) -> list[bytes]:
-        return [b"".join(i.to_bytes(_ID_BYTES, "little") for i in e.ids)
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids)
                 for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -62,6 +66,12 @@ class ByteLevelIds(dict):
         return [head + b"".join(map(self.__getitem__, pieces[1:])) for head, pieces in zip(heads, split, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> ByteLevelIds:
+    """The worker process's encoder, so that its next task starts with what this one has learnt."""
+    return ByteLevelIds(tokenizer_file)
+
+
 class Packer:
     """Packs pieces (document, start, length) into sequences; documents are any values."""
 
@@ -150,7 +160,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 0, key: str = "do
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 36
-        encoder, packer = ByteLevelIds(tokenizer_file), Packer(windows, step_tokens)
+        encoder, packer = _encoder(tokenizer_file), Packer(windows, step_tokens)
         arrow_key = None
 
         def rows(last: bool) -> pa.RecordBatch:
