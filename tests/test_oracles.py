@@ -8,9 +8,10 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tickstar import jobs
-from tickstar.operators import incremental, ingest, parse, quality, reports
+from tickstar.operators import incremental, ingest, market, parse, quality, reports
 from tickstar.plans import models
 from tickstar.sources import landing
 
@@ -64,6 +65,10 @@ CASES = [
     (jobs.backfill_staged_prices_job, models.BACKFILLED_PRICES_SQL),
     (jobs.json_decode_job, landing.DECODED_LINES_SQL),
     (jobs.landing_validation_job, landing.LINE_STATUS_SQL),
+    (jobs.price_candles_job, market.PRICE_CANDLES_SQL),
+    (jobs.sector_daily_returns_job, market.SECTOR_DAILY_RETURNS_SQL),
+    (jobs.company_history_job, market.COMPANY_HISTORY_SQL),
+    (jobs.point_in_time_fact_job, market.POINT_IN_TIME_FACT_SQL),
     (jobs.raw_load_job, landing.RAW_PRICE_LOAD_SQL),
     (jobs.landing_to_raw_job, landing.LOADED_ONCE_SQL),
 ]
@@ -90,6 +95,8 @@ def _duck(data_dir):
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue({"odd": "odd_dir", "sf01": "sf01"}[which])
     df = job(spark, data_dir)
+    if "mean_change" in df.columns:
+        df = df.withColumn("mean_change", F.round("mean_change", 9))
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in _duck(data_dir).execute(sql).fetchall()), key=repr)
     assert len(got) == len(want)

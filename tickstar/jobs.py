@@ -19,7 +19,7 @@ from tickstar import schemas
 from tickstar.functions import (bar_key, company_key, exchange_clock_text, iso_utc_text, json_field,
                                 json_nested_field, parse_event_time, strict_integer, try_double,
                                 try_integer)
-from tickstar.operators import ingest, quality, reports
+from tickstar.operators import ingest, market, quality, reports
 from tickstar.operators.dedup import latest_version
 from tickstar.operators.incremental import high_water_filter, high_water_mark, mark_value
 from tickstar.operators.lookup import dimension_lookup
@@ -49,6 +49,10 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "company_json")
 
 
+def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.dim_company(models.stg_company_info(_companies(spark, data_dir)))
+
+
 def _built_star(spark: SparkSession, data_dir: str, label: str) -> StarSchema:
     star = StarSchema(new_warehouse(spark, label))
     star.refresh_prices(_prices(spark, data_dir), full_refresh=True)
@@ -88,7 +92,7 @@ def stg_company_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension, stored in the analytics layer, read back."""
     wh = new_warehouse(spark, "dim_company")
-    wh.overwrite(models.dim_company(models.stg_company_info(_companies(spark, data_dir))), "analytics", "dim_company")
+    wh.overwrite(_dimension(spark, data_dir), "analytics", "dim_company")
     return wh.read("analytics", "dim_company")
 
 
@@ -99,9 +103,7 @@ def fact_stock_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact computed straight from the raw logs, with no writes."""
-    raw_prices, raw_companies = _prices(spark, data_dir), _companies(spark, data_dir)
-    dim = models.dim_company(models.stg_company_info(raw_companies))
-    return models.fact_stock_prices(models.stg_stock_prices(raw_prices), dim)
+    return models.fact_stock_prices(models.stg_stock_prices(_prices(spark, data_dir)), _dimension(spark, data_dir))
 
 
 def latest_per_bar_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +120,8 @@ def latest_per_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged bar's company key from a left join on ticker."""
-    raw_prices, raw_companies = _prices(spark, data_dir), _companies(spark, data_dir)
-    dim = models.dim_company(models.stg_company_info(raw_companies))
-    facts = models.stg_stock_prices(raw_prices)
-    return dimension_lookup(facts, dim).select("transaction_id", "ticker", "company_pk")
+    facts = models.stg_stock_prices(_prices(spark, data_dir))
+    return dimension_lookup(facts, _dimension(spark, data_dir)).select("transaction_id", "ticker", "company_pk")
 
 
 def surrogate_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +140,13 @@ def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows without a company key."""
-    return quality.check_not_null(_built_star(spark, data_dir, "check_not_null").fact(), "company_pk")
+    return quality.check_not_null(star_schema_fact(spark, data_dir), "company_pk")
 
 
 def check_relationships_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged bars whose ticker is absent from the company dimension."""
-    star = _built_star(spark, data_dir, "check_relationships")
-    orphans = quality.check_relationships(star.staged_prices(), "ticker", star.dim(), "ticker")
+    staged = models.stg_stock_prices(_prices(spark, data_dir))
+    orphans = quality.check_relationships(staged, "ticker", _dimension(spark, data_dir), "ticker")
     return orphans.select("transaction_id", F.col("ticker").alias("value"))
 
 
@@ -364,6 +364,26 @@ def stale_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stale_profile_report(_companies(spark, data_dir), _watchlist(spark, data_dir), dt.date(2026, 3, 14))
 
 
+def price_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute, hourly and daily candles of the staged bars."""
+    return market.price_candles(models.stg_stock_prices(_prices(spark, data_dir)))
+
+
+def sector_daily_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily price change per sector, with gainers and losers."""
+    return market.sector_daily_returns(star_schema_fact(spark, data_dir), _dimension(spark, data_dir))
+
+
+def company_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each company's profile stayed the same."""
+    return market.company_history(_companies(spark, data_dir))
+
+
+def point_in_time_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged bar with the company attributes known at its trade time."""
+    return market.point_in_time_fact(models.stg_stock_prices(_prices(spark, data_dir)), company_history_job(spark, data_dir))
+
+
 def json_key_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows carry each JSON key, per feed."""
     return reports.json_key_inventory(_prices(spark, data_dir), _companies(spark, data_dir))
@@ -371,8 +391,7 @@ def json_key_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_close_per_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest staged close."""
-    star = _built_star(spark, data_dir, "latest_close_per_company")
-    return reports.latest_close_per_company(star.fact(), star.dim())
+    return reports.latest_close_per_company(star_schema_fact(spark, data_dir), _dimension(spark, data_dir))
 
 
 def zeroed_bar_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +401,7 @@ def zeroed_bar_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_ticker_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows without a company key, per ticker."""
-    return reports.unknown_ticker_report(_built_star(spark, data_dir, "unknown_ticker_report").fact())
+    return reports.unknown_ticker_report(star_schema_fact(spark, data_dir))
 
 
 def approx_distinct_bars_per_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:
