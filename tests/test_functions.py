@@ -110,11 +110,26 @@ def test_append_json_key_keeps_text(spark):
     assert got == ['{"a": NaN, "b": [1, {"c": null}], "K": "t"}', '{"K": "t"}', '{"x": 1, "K": "t"}']
 
 
+# Made-up lines, most of them damaged on purpose.
+ODD_JSON = [
+    '{"a": NaN}', '{"a": -Infinity, "b": Infinity}', '{"a": +Infinity}', '{"a": -INF}', '{"a": "+INF -INF"}', '{"a": 1e+5}',
+    '{"a": 1} junk', '{"a": 1} {"b": 2}', '{"a": 1}, "b": 2', '{"a": 1},', '{"a": 1}}', '{}}{', "[1]", "5", "null", '"x"', '{"a": 1',
+    '{"a": "1', '{"a": {"b": [1, {"c": null}]}}', "", " ", "{}", " {} ", None, "{'a': 1}", '{a: 1}', '{"a": 01}', '{"a": 1.}', '{"a": .5}',
+    '{"a": "tab\there"}', '{"a": "\\t \\u00e9 \\" }"}', '{"a": "\\x"}', '{"v": 1, "v": 2}', '{"a": 1,}', '{"a": [1, 2}', '/* c */ {}', '{"a": tru}',
+]
+
+
+def _is_one_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except (TypeError, ValueError):
+        return False
+
+
 def test_is_json_object(spark):
-    texts = ['{"a": NaN}', '{"a": 1} junk', '{"a": 1} {"b": 2}', "[1]", "5", '{"a": 1', "", "{}", None,
-             "{'a': 1}"]
+    texts = ODD_JSON + [text[:i] for text in ODD_JSON if text for i in range(len(text))]
     got = [r[0] for r in _one_col(spark, texts).select(tf.is_json_object("v")).collect()]
-    assert got == [True, False, False, False, False, False, False, True, False, False]
+    assert [(t, g) for t, g in zip(texts, got, strict=True) if g != _is_one_object(t)] == []
 
 
 def test_object_keys_count_a_repeated_key_once(spark):

@@ -74,6 +74,24 @@ def json_decode(doc: Column | str, schema: T.StructType, strict: bool = True) ->
     return F.from_json(_col(doc), schema, options)
 
 
+def is_json_object(text: Column | str) -> Column:
+    """True for text that is exactly one JSON object; NaN, Infinity and -Infinity may stand for numbers.
+
+    Spark's reader stops after the first value. The text is therefore read as one member
+    of an object that ends with a second member, named by the text's hash: whatever
+    follows the first value breaks that object or adds a member to it. The reader also
+    knows other spellings of infinity, which are looked for outside of quoted text.
+    """
+    t = _col(text)
+    mark = F.md5(t)
+    members = F.map_keys(F.from_json(F.concat(F.lit('{"v":'), t, F.lit(',"'), mark, F.lit('":1}')),
+                                     "map<string,string>", {"allowSingleQuotes": "false"}))
+    unquoted = F.regexp_replace(t, r'"(?:[^"\\]++|\\.)*+"', "")
+    odd_infinity = F.when(t.rlike("[+]I|-INF"), unquoted.rlike("[+]I|-INF")).otherwise(False)
+    exact = t.rlike(r"^[ \t\r\n]*+\{") & (members == F.array(F.lit("v"), mark)) & ~odd_infinity
+    return F.coalesce(exact, F.lit(False))
+
+
 def object_keys(doc: Column | str) -> Column:
     """Distinct top-level keys of a JSON object, exact text; NULL if not an object."""
     return F.array_distinct(F.map_keys(F.from_json(_col(doc), "map<string,string>")))

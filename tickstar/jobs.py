@@ -528,7 +528,7 @@ def ndjson_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "ndjson_write")
     folder = landing.write_ndjson(_companies(spark, data_dir), f"{wh.root}/landing/companies",
                                   "record_content", prefix="company_meta_batch")
-    return landing.read_lines(spark, folder).select("line")
+    return topic.read_published(spark, folder).select(F.col("value").alias("line"))
 
 
 # -- landed files ------------------------------------------------------------

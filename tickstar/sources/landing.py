@@ -1,9 +1,8 @@
 """Landing folders: newline-delimited JSON files waiting to be loaded.
 
 Each feed has its own landing folder (``prices``, ``companies``), so one
-feed's loader can never pick up the other's files. Files are read whole, one
-row per file, and split into numbered lines; a landing file is one small
-batch (ten ticks or one day of profiles), so a file always fits a task.
+feed's loader can never pick up the other's files. Files are read line by line,
+whatever their size, and lines are numbered from their place in the file.
 
 A file loads all or nothing: one line that is not exactly one JSON object
 rejects the whole file, and the rejection is recorded with its first bad line.
@@ -15,7 +14,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tickstar.functions import (is_json_object, is_numeric_text, json_field, json_nested_field,
                                 strip_line)
@@ -54,24 +53,38 @@ def relative_path(path: Column, base: str) -> Column:
     return F.regexp_replace(bare, "^/*\\Q" + bare_base.lstrip("/") + "\\E/", "")
 
 
-def read_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """Every line of every file under ``folder``: ``file_path, line_no, line``.
+def placed_lines(files: DataFrame, base: str | None = None) -> DataFrame:
+    """Lines of a text source with their place: ``file_path, block, line``.
 
-    Gzip files are decompressed by extension. ``line_no`` counts from 1; the
-    empty piece after a final newline is a terminator, not a line.
+    ``block`` is where the part of the file that a task reads begins.
     ``file_path`` is relative to ``base`` when given.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
     path = F.col("_metadata.file_path")
-    return lines_of(files.select((relative_path(path, base) if base else path).alias("file_path"), "value"))
+    return files.select((relative_path(path, base) if base else path).alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Number each file's lines from 1: ``file_path, line_no, line``.
+
+    ``placed`` comes straight from ``placed_lines``, so a block's rows are consecutive in
+    one partition. Only one row per block is shuffled to add up the lines before it.
+    """
+    rows = placed.select("file_path", "block", "line", F.monotonically_increasing_id().alias("_row"))
+    blocks = rows.groupBy("file_path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_path", "block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (rows.join(starts, ["file_path", "block"])
+            .select("file_path", (F.col("_row") + F.col("_shift") + 1).cast("int").alias("line_no"), "line"))
 
 
-def lines_of(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``file_path, value``) into numbered lines."""
-    parts = F.split(F.col("value"), "\n")
-    parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select("file_path", F.posexplode(parts).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+def read_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Every line of every file under ``folder``: ``file_path, line_no, line``.
+
+    Gzip files are decompressed by extension. The end of the last line starts no new one.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    return number_lines(placed_lines(files, base))
 
 
 def earliest_line(lines: DataFrame) -> Column:

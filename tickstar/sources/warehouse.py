@@ -42,14 +42,14 @@ LANDING_LEDGER_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("first_bad_line", T.IntegerType()),
     T.StructField("lines", T.LongType()), T.StructField("ingestion_time", T.TimestampType()),
 ])
-LANDING_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType()), T.StructField("file_path", T.StringType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("record_content", T.StringType()),
-    T.StructField("ingestion_time", T.TimestampType()),
+# Raw rows that came from a landed file also store their place in it. The declared
+# tables leave these two columns out.
+LANDED_LOG_SCHEMA = T.StructType(schemas.RAW_LOG.fields + [
+    T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("load_date", T.DateType()), T.StructField("load_batch", T.StringType()),
 ])
 AUX_TABLES: dict[tuple[str, str], tuple[T.StructType, list[str]]] = {
     ("raw", "landing_files"): (LANDING_LEDGER_SCHEMA, RAW_LAYOUT),
-    ("raw", "landing_lines"): (LANDING_MANIFEST_SCHEMA, RAW_LAYOUT),
 }
 _LAYOUT_TYPES = {"trade_date": T.DateType(), "load_date": T.DateType(), "load_batch": T.StringType()}
 

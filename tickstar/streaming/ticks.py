@@ -28,21 +28,19 @@ def _micro_loads(batch: DataFrame, batch_size: int) -> DataFrame:
 
     A load is a run of ``batch_size`` consecutive offsets of one topic
     partition, counted from the partition's first offset in the batch, so it
-    never holds more messages than that. Load ``i`` (ordered by run, then
-    partition) gets the batch time plus ``i`` microseconds: load times are
-    distinct and never decrease with the offset within a partition. The only
-    values taken to the driver are one first offset per topic partition; no
-    sort or window is needed, so a busy partition is not funnelled into one task.
+    never holds more messages than that. Loads are numbered by run, then
+    partition, and get the batch time plus their number in microseconds: load
+    times are distinct and never decrease with the offset within a partition.
+    The first offsets, one row per topic partition, are joined back; no sort or
+    window is needed, so a busy partition is not funnelled into one task.
     """
-    firsts = sorted((r[0], r[1]) for r in batch.groupBy("topic_partition").agg(F.min("msg_offset")).collect())
-    if not firsts:
-        return batch.withColumn("ingestion_time", F.col("loaded_at"))
-    rank = F.create_map(*[x for i, (p, _) in enumerate(firsts) for x in (F.lit(p), F.lit(i))])
-    first = F.create_map(*[x for p, o in firsts for x in (F.lit(p), F.lit(o))])
-    part = F.col("topic_partition")
-    run = F.floor((F.col("msg_offset") - first[part]) / batch_size)
-    index = run * len(firsts) + rank[part]
-    return batch.withColumn("ingestion_time", F.timestamp_micros(F.unix_micros("loaded_at") + index))
+    partition = F.col("topic_partition")
+    firsts = batch.groupBy("topic_partition").agg(F.min("msg_offset").alias("_first"))
+    partitions = batch.agg(F.max(partition)).first()[0]
+    run = F.floor((F.col("msg_offset") - F.col("_first")) / batch_size)
+    number = run * ((partitions or 0) + 1) + partition
+    return (batch.join(firsts, "topic_partition")
+            .withColumn("ingestion_time", F.timestamp_micros(F.unix_micros("loaded_at") + number)).drop("_first"))
 
 
 def stamp_messages(batch: DataFrame) -> DataFrame:
