@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickstar import schemas
 from tickstar.functions import (bar_key, company_key, exchange_clock_text, iso_utc_text, json_field,
-                                json_nested_field, parse_event_time, strict_integer, try_double,
+                                json_nested_field, leaf_text, parse_event_time, strict_integer, try_double,
                                 try_integer)
 from tickstar.operators import ingest, market, quality, reports
 from tickstar.operators.dedup import latest_version
@@ -29,7 +29,7 @@ from tickstar.plans.refresh import StarSchema, with_retry
 from tickstar.session import run_dir
 from tickstar.sources import landing, topic
 from tickstar.sources.tables import read_stream, read_table
-from tickstar.sources.warehouse import Warehouse
+from tickstar.sources.warehouse import RAW_LAYOUT, Warehouse, with_load_layout
 from tickstar.streaming import bars as bars_stream, corrections, ticks
 
 UTC = dt.timezone.utc
@@ -171,21 +171,19 @@ def parse_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level tick fields of every raw row as text, case-sensitive."""
-    rc = "record_content"
-    return _prices(spark, data_dir).select(
-        json_field(rc, "ticker").alias("ticker"), json_field(rc, "event_time").alias("event_time"),
-        json_field(rc, "processing_time").alias("processing_time"),
-        json_field(rc, "Close").alias("close_text"), "ingestion_time")
+    tick = F.from_json("record_content", schemas.TICK_TEXT)
+    fields = [("ticker", "ticker"), ("event_time", "event_time"), ("processing_time", "processing_time"), ("Close", "close_text")]
+    return (_prices(spark, data_dir).select(tick.alias("tick"), "ingestion_time")
+            .select(*(leaf_text(f"tick.{key}").alias(name) for key, name in fields), "ingestion_time"))
 
 
 def json_nested_field_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested ``raw_data`` profile fields of every raw envelope as text."""
-    rc = "record_content"
-    return _companies(spark, data_dir).select(
-        json_field(rc, "ticker").alias("ticker"),
-        *[json_nested_field(rc, "raw_data", key).alias(name) for key, name in
-          [("longName", "long_name"), ("sector", "sector"), ("industry", "industry"), ("website", "website")]],
-        "ingestion_time")
+    profile = F.from_json("record_content", schemas.PROFILE_TEXT)
+    fields = [("ticker", "ticker"), ("raw_data.longName", "long_name"), ("raw_data.sector", "sector"),
+              ("raw_data.industry", "industry"), ("raw_data.website", "website")]
+    return (_companies(spark, data_dir).select(profile.alias("profile"), "ingestion_time")
+            .select(*(leaf_text(f"profile.{path}").alias(name) for path, name in fields), "ingestion_time"))
 
 
 def strict_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,12 +521,22 @@ def topic_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TICK_TOPIC).parquet(out)
 
 
+def live_price_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest bars published to the topic as a stream, and loaded into the raw price log from it."""
+    wh = new_warehouse(spark, "live_price_feed")
+    raw, feed, now = loading.RawLogs(wh), topic.Topic(folder=f"{wh.root}/topic"), {"availableNow": True}
+    bars = read_stream(spark, data_dir, "minute_bars", schemas.MINUTE_BARS)
+    _drain(bars_stream.publish_last_bars(bars, _watchlist(spark, data_dir), feed, f"{wh.root}/_checkpoints/publisher", now))
+    _drain(ticks.ticks_to_raw(topic.subscribe(spark, feed), raw, f"{wh.root}/_checkpoints/subscriber", trigger=now))
+    return reports.live_prices(topic.read_published(spark, feed.folder), raw.read("prices"))
+
+
 def ndjson_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw profile documents landed as gzip NDJSON, read back line by line."""
     wh = new_warehouse(spark, "ndjson_write")
     folder = landing.write_ndjson(_companies(spark, data_dir), f"{wh.root}/landing/companies",
                                   "record_content", prefix="company_meta_batch")
-    return topic.read_published(spark, folder).select(F.col("value").alias("line"))
+    return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
 # -- landed files ------------------------------------------------------------
@@ -569,6 +577,26 @@ def landing_to_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded
 
 
+def compact_raw_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price log, loaded hour by hour, merged into few files per load date."""
+    raw = loading.RawLogs(new_warehouse(spark, "compact_raw_log"))
+    hourly = with_load_layout(_prices(spark, data_dir), F.date_format("ingestion_time", "HH"))
+    raw.wh.overwrite_partitions(hourly, *loading.RAW_TABLES["prices"], partition_by=RAW_LAYOUT)
+    before = raw.files("prices").select("load_date", F.col("files").alias("files_before"))
+    raw.compact("prices")
+    return (raw.files("prices").join(before, "load_date")
+            .select("load_date", "messages", "loads", "files_before", F.col("files").alias("files_after")))
+
+
+def default_load_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price log after a load with load times and one of topic messages without."""
+    raw = loading.RawLogs(new_warehouse(spark, "default_load_time"))
+    raw.wh.declare(*loading.RAW_TABLES["companies"])
+    raw.write_load("prices", _prices(spark, data_dir), "import-price_json")
+    raw.insert("prices", read_table(spark, data_dir, "tick_topic").select(F.col("value").alias("record_content")))
+    return raw.read("prices").select("record_content", "ingestion_time")
+
+
 PROFILE_EXTRACTED_AT = dt.datetime(2026, 3, 14, 0, 0, 30, tzinfo=UTC)
 PROFILE_LOADED_AT = dt.datetime(2026, 3, 14, 0, 1, tzinfo=UTC)
 

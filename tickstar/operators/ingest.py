@@ -78,7 +78,7 @@ def nan_to_null_bars(bars: DataFrame) -> DataFrame:
                          for c in bars.columns])
 
 
-def tick_record(bars: DataFrame, polled_at: dt.datetime) -> DataFrame:
+def tick_record(bars: DataFrame, polled_at: dt.datetime | F.Column) -> DataFrame:
     """Bars with ``event_time`` on the exchange clock and one poll time per poll."""
     return bars.withColumns({
         "event_time": exchange_clock_text("bar_time"),
@@ -95,16 +95,20 @@ def encode_bar() -> F.Column:
 TICK_MESSAGE_KEYS = ["Open", "High", "Low", "Close", "Volume", "ticker", "event_time", "processing_time"]
 
 
+def tick_messages(bars: DataFrame, polled_at: dt.datetime | F.Column) -> DataFrame:
+    """Bars with ``value``, the tick message: NaN-free measures, keys in order, explicit nulls."""
+    ticks = tick_record(nan_to_null_bars(bars), polled_at)
+    return ticks.withColumn("value", json_encode(*TICK_MESSAGE_KEYS, numbers=schemas.BAR_MEASURES))
+
+
 def publish_last_bars(bars: DataFrame, watchlist: DataFrame, day: dt.date,
                       polled_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """One tick message per listed symbol: its latest bar of ``day``.
 
-    Returns (messages, symbols without bars). Measures are NaN-free, and
-    ``value`` holds the tick keys in order with explicit nulls.
+    Returns (messages, symbols without bars).
     """
-    latest = nan_to_null_bars(last_bar(bar_scan(bars, watchlist, day)))
-    ticks = tick_record(latest, polled_at)
-    messages = ticks.withColumn("value", json_encode(*TICK_MESSAGE_KEYS, numbers=schemas.BAR_MEASURES))
+    latest = last_bar(bar_scan(bars, watchlist, day))
+    messages = tick_messages(latest, polled_at)
     missing = listed_symbols(watchlist).join(latest.select("ticker"), "ticker", "left_anti")
     return messages, missing
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tickstar.functions import json_field, nested_object_keys, object_keys, wall_clock
 from tickstar.operators.parse import CONTENT_MD5, VERSION_TIME
-from tickstar.schemas import SESSION_MINUTES
+from tickstar.schemas import BAR_MEASURES, SESSION_MINUTES
 
 _SESSION_START_S = 9 * 3600 + 30 * 60
 _SESSION_END_S = 16 * 3600
@@ -112,6 +112,16 @@ def latest_close_per_company(fact: DataFrame, dim: DataFrame) -> DataFrame:
             .select("company_pk", "ticker", "company_name", "last.trade_timestamp", "last.close_price"))
 
 
+def live_prices(messages: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per ticker: the latest bar in the raw price log, and its messages in topic and log."""
+    tick = F.from_json("record_content", "ticker string, event_time string, Open double, High double, Low double, Close double, Volume double")
+    bar = F.struct(F.col("t.event_time").cast("timestamp").alias("bar_time"), *(F.col(f"t.{m}").alias(m) for m in BAR_MEASURES))
+    loaded = (raw.select(tick.alias("t")).groupBy("t.ticker")
+              .agg(F.max_by(bar, bar["bar_time"]).alias("bar"), F.count(F.lit(1)).alias("loaded")))
+    published = messages.groupBy(json_field("value", "ticker").alias("ticker")).agg(F.count(F.lit(1)).alias("published"))
+    return published.join(loaded, "ticker").select("ticker", "bar.*", "published", "loaded")
+
+
 def zeroed_bar_audit(versions: DataFrame) -> DataFrame:
     """Bars whose winning version has a zero close although another version had a price.
 

@@ -1,28 +1,26 @@
 """The tick topic: unkeyed JSON messages.
 
 With a broker, messages go through Spark's Kafka connector. Without one, a
-folder stands in for the topic: published messages land as text files, and a
-folder of topic records (``topic_partition, msg_offset, published_at,
-value``) is read as a file stream. Both sides carry the message in the same
-``value`` column, so the jobs do not change with the transport.
+folder of topic records (``topic_partition, msg_offset, published_at, value``)
+stands in for the topic; subscribers read it as a file stream. Both carry the
+message in the same ``value`` column, so the jobs do not change with the transport.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickstar import schemas
-from tickstar.sources.landing import write_ndjson
 
 
 @dataclass
 class Topic:
     """Where a topic lives: Kafka options, or a folder stand-in.
 
-    ``folder`` holds topic records as Parquet for readers (``glob`` narrows
-    the files read) and receives published messages as text.
+    ``folder`` holds topic records as Parquet; ``glob`` narrows the files read.
     """
     name: str = "stock_prices"
     kafka: dict[str, str] | None = None
@@ -31,10 +29,13 @@ class Topic:
     reader_options: dict[str, str] = field(default_factory=dict)
 
 
-def publish(messages: DataFrame, topic: Topic) -> str | None:
+def publish(messages: DataFrame, topic: Topic, batch: str | None = None) -> str | None:
     """Write each row's ``value`` as one unkeyed message.
 
-    Returns the folder written for the stand-in, ``None`` for Kafka.
+    Returns the folder written for the stand-in, ``None`` for Kafka. There, offsets begin
+    at the publishing time in microseconds, so that later messages get higher ones.
+    Publishing a finished ``batch`` again does nothing; Kafka has no such check, so a
+    repeated batch is sent twice.
     """
     if topic.kafka is not None:
         (messages.select(F.lit(None).cast("string").alias("key"), F.col("value").cast("string"))
@@ -42,12 +43,25 @@ def publish(messages: DataFrame, topic: Topic) -> str | None:
         return None
     if topic.folder is None:
         raise ValueError("a topic needs Kafka options or a folder")
-    return write_ndjson(messages, topic.folder, "value", prefix=topic.name)
+    target = f"{topic.folder.rstrip('/')}/{topic.name}-{batch or uuid.uuid4().hex}"
+    done, fs = _hadoop_path(messages.sparkSession, f"{target}/_SUCCESS")
+    if not fs.exists(done):
+        row_of_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        (messages.select(F.spark_partition_id().alias("topic_partition"),
+                         (F.unix_micros(F.current_timestamp()) + row_of_task).alias("msg_offset"),
+                         F.current_timestamp().alias("published_at"), F.col("value").cast("string").alias("value"))
+         .write.mode("overwrite").parquet(target))
+    return target
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages published to a folder stand-in, one row per message: ``value``."""
-    return spark.read.option("recursiveFileLookup", True).text(folder)
+    """Topic records published to a folder stand-in."""
+    return spark.read.schema(schemas.TICK_TOPIC).option("recursiveFileLookup", True).parquet(folder)
 
 
 def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,7 +79,10 @@ def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | No
                              F.col("timestamp").alias("published_at"), F.col("value").cast("string"))
     if topic.folder is None:
         raise ValueError("a topic needs Kafka options or a folder")
-    reader = spark.readStream.schema(schemas.TICK_TOPIC).options(**topic.reader_options)
+    folder, fs = _hadoop_path(spark, topic.folder)
+    fs.mkdirs(folder)  # nothing has been published yet where it is missing
+    reader = (spark.readStream.schema(schemas.TICK_TOPIC).option("recursiveFileLookup", True)
+              .options(**topic.reader_options))
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
     if max_files_per_trigger:

@@ -12,10 +12,11 @@ batch write with a full refresh.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.utils import AnalysisException
 
 from tickstar import schemas
@@ -54,6 +55,10 @@ AUX_TABLES: dict[tuple[str, str], tuple[T.StructType, list[str]]] = {
 _LAYOUT_TYPES = {"trade_date": T.DateType(), "load_date": T.DateType(), "load_batch": T.StringType()}
 
 
+# Today's UTC date, whatever the session's zone.
+_UTC_TODAY = "date_from_unix_date(CAST(unix_seconds(current_timestamp()) DIV 86400 AS INT))"
+
+
 def stored_schema(layer: str, name: str) -> T.StructType | None:
     """Schema of a known table as stored, layout columns included."""
     entry = TABLES.get((layer, name)) or AUX_TABLES.get((layer, name))
@@ -68,7 +73,7 @@ def with_trade_date(df: DataFrame) -> DataFrame:
     return df.withColumn("trade_date", F.to_date("trade_timestamp"))
 
 
-def with_load_layout(df: DataFrame, load_batch: str) -> DataFrame:
+def with_load_layout(df: DataFrame, load_batch: str | Column) -> DataFrame:
     """Add the raw-log partition columns: the UTC date of the load and the load's id.
 
     Every load (a batch append or one micro-batch of a stream) owns its
@@ -102,7 +107,18 @@ class Warehouse:
         return f"{self.prefix}{layer}"
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """The folder with the table's current files."""
+        versions = self._versions(layer, name)
+        return f"{self.root}/{layer}/{versions[-1] if versions else name}"
+
+    def _versions(self, layer: str, name: str) -> list[str]:
+        """Folders that have replaced the table's first one, oldest first."""
+        path, fs = self._hadoop_path(f"{self.root}/{layer}/_{name}.versions")
+        return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _hadoop_path(self, path: str):
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def qualified(self, layer: str, name: str) -> str:
         return f"`{self.database(layer)}`.`{name}`"
@@ -118,17 +134,22 @@ class Warehouse:
                            f"LOCATION '{self.root}/{layer}'")
 
     def declare(self, layer: str, name: str) -> None:
-        """Create a declared table, empty, if absent (idempotent)."""
+        """Create a declared table, empty, if absent (idempotent).
+
+        Rows inserted into a raw table without a load time get the current one.
+        """
         if (layer, name) in self._declared:
             return
         schema, partition_by = TABLES[(layer, name)]
         self.declare_layers()
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        if partition_by == RAW_LAYOUT:
+            cols = cols.replace("`ingestion_time` timestamp", "`ingestion_time` timestamp DEFAULT current_timestamp()")
         extra = ""
         if partition_by == STAGED_PRICES_LAYOUT:
             cols += ", `trade_date` date"
         elif partition_by == RAW_LAYOUT:
-            cols += ", `load_date` date, `load_batch` string"
+            cols += f", `load_date` date DEFAULT {_UTC_TODAY}, `load_batch` string DEFAULT 'inserted'"
         if partition_by:
             extra = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} ({cols}) "
@@ -166,10 +187,8 @@ class Warehouse:
 
     # -- reads -----------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        path, fs = self._hadoop_path(self.path(layer, name))
+        return bool(fs.exists(path))
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A stored table's rows (partition columns included)."""
@@ -190,8 +209,7 @@ class Warehouse:
     # -- writes ----------------------------------------------------------
     def _marker(self, layer: str, name: str):
         """The marker file of a table being rewritten, and its file system."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/_{name}.rewriting")
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._hadoop_path(f"{self.root}/{layer}/_{name}.rewriting")
 
     def interrupted(self, layer: str, name: str) -> bool:
         """True if the last rewrite of the table began but never finished."""
@@ -227,6 +245,21 @@ class Warehouse:
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         self._sync_catalog(layer, name, partition_by, load_batch)
 
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
+        """Write ``df``, which may read the table, as its new version and switch to that.
+
+        The switch is the creation of one empty file, so readers find the old rows or the
+        new ones at any time. The old version's files stay until they are cleaned up.
+        """
+        version = f"{name}-{len(self._versions(layer, name)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{layer}/{version}")
+        path, fs = self._hadoop_path(f"{self.root}/{layer}/_{name}.versions/{version}")
+        fs.create(path, False).close()
+        if (layer, name) in TABLES:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+            self._declared.discard((layer, name))
+        self._sync_catalog(layer, name, partition_by)
+
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstar import schemas
 from tickstar.operators.dedup import latest_per_key
-from tickstar.operators.ingest import last_bar
+from tickstar.operators.ingest import last_bar, listed_symbols, tick_messages
 from tickstar.session import shared_dir
+from tickstar.sources.topic import Topic, publish
 from tickstar.sources.warehouse import Warehouse
 
 LAST_BARS = ("analytics", "last_bars")
@@ -47,3 +48,24 @@ def current_bars(warehouse: Warehouse) -> DataFrame:
     stored = T.StructType(schemas.MINUTE_BARS.fields + [T.StructField("batch", T.LongType())])
     bars = latest_per_key(warehouse.read(*LAST_BARS, schema=stored), ["ticker"], [F.col("batch").desc()])
     return bars.select(*schemas.MINUTE_BARS.fieldNames())
+
+
+def publish_last_bars(bars: DataFrame, watchlist: DataFrame, topic: Topic, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start the stream that publishes listed symbols' latest bars to the topic.
+
+    After each trigger, every symbol of ``watchlist`` with new bars sends one tick
+    message, with the trigger's time as its poll time. A repeated trigger sends the
+    same messages as one batch.
+    """
+    def send(batch: DataFrame, batch_id: int) -> None:
+        # Every partition must be read for its state to be kept, whatever is sent of it.
+        batch.persist().count()
+        listed = batch.join(listed_symbols(watchlist), "ticker", "left_semi")
+        publish(tick_messages(listed, F.col("polled_at")), topic, batch=f"{batch_id:010d}")
+        batch.unpersist()
+
+    return (last_bar(bars).withColumn("polled_at", F.current_timestamp()).writeStream.outputMode("update")
+            .foreachBatch(send).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"}))
+            .start())
