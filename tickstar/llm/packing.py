@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -33,6 +33,7 @@ WINDOWS = (1024, 512, 256, 128)
 STEP_TOKENS = 8192
 # Distinct pieces a worker remembers before it starts afresh; bounds its memory, not what it encodes.
 REMEMBERED = 800_000
+_LEARNT_AT_ONCE = 4096
 _ID_BYTES = 4
 _SPACE_IN_A_RUN = re.compile(r" (?:\s|\Z)")
 _BEFORE_A_WORD = re.compile(r" (?=\S)")
@@ -42,28 +43,46 @@ class ByteLevelIds(dict):
     """Token ids of texts under a byte-level BPE file, remembered by piece.
 
     This kind of tokenizer always parts before a space that precedes a word, so the
-    pieces between such spaces can be encoded on their own.
+    pieces between such spaces can be encoded on their own. New pieces are encoded as one
+    text, whose ids are parted again by the bytes that each token stands for.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.tokenizer = load_tokenizer(tokenizer_file)
-
-    def encode(self, pieces: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids)
-                for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # In a byte-level vocabulary a token has one character for each of its bytes.
+        sizes = {token_id: len(token) for token, token_id in self.tokenizer.get_vocab().items()}
+        sizes |= {token_id: len(token.content.encode()) for token_id, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.token_bytes = np.zeros(max(sizes) + 1, dtype=np.int64)
+        self.token_bytes[list(sizes)] = list(sizes.values())
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces that follow a space."""
+        for at in range(0, len(pieces), _LEARNT_AT_ONCE):
+            some = pieces[at : at + _LEARNT_AT_ONCE]
+            [ids] = self.encode([" " + " ".join(some)])
+            ends = np.cumsum(np.fromiter(map(len, map(str.encode, some)), dtype=np.int64, count=len(some)) + 1)
+            read = np.cumsum(self.token_bytes[ids])
+            cuts = np.searchsorted(read, ends)
+            if not np.array_equal(read[cuts], ends):
+                raise ValueError("the tokenizer joins text across words")
+            bounds, data = ((cuts + 1) * _ID_BYTES).tolist(), ids.tobytes()
+            self.update(zip(some, map(data.__getitem__, map(slice, [0, *bounds], bounds)), strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
         split = [(_BEFORE_A_WORD.split(t) if _SPACE_IN_A_RUN.search(t) else t.split(" ")) for t in texts]
-        seen = {piece for pieces in split for piece in pieces[1:]}
+        heads = [ids.tobytes() for ids in self.encode([pieces.pop(0) for pieces in split])]
+        seen = set().union(*split)
         missing = list(seen.difference(self))
         if len(self) + len(missing) > REMEMBERED:
             self.clear()
             missing = list(seen)
-        self.update(zip(missing, self.encode([" " + piece for piece in missing]), strict=True))
-        heads = self.encode([pieces[0] for pieces in split])
-        return [head + b"".join(map(self.__getitem__, pieces[1:])) for head, pieces in zip(heads, split, strict=True)]
+        self.learn(missing)
+        return [head + b"".join(map(self.__getitem__, pieces)) for head, pieces in zip(heads, split, strict=True)]
 
 
 @lru_cache(maxsize=1)
