@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import as_set, rows
 from tickstar import jobs, schemas
+from tickstar.functions import json_field
 from tickstar.operators import ingest
 from tickstar.plans.loading import RawLogs
 from tickstar.sources import topic
@@ -103,3 +104,10 @@ def test_the_raw_table_supplies_missing_load_times(spark, odd_dir):
     times = {at for _, at in added}
     assert len(times) == 1 and start <= times.pop() <= dt.datetime.now()
     assert Counter(text for text, _ in added.elements()) == Counter(r.value for r in read_table(spark, odd_dir, "tick_topic").collect())
+
+
+def test_tick_fields_are_read_as_text(spark, odd_dir):
+    names = {"ticker": "ticker", "event_time": "event_time", "processing_time": "processing_time", "Close": "close_text"}
+    one_by_one = read_table(spark, odd_dir, "price_json").select(
+        *(json_field("record_content", key).alias(name) for key, name in names.items()), "ingestion_time")
+    assert Counter(jobs.json_field_job(spark, odd_dir).collect()) == Counter(one_by_one.collect())
