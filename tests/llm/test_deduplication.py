@@ -93,3 +93,26 @@ def test_links_reach_through_a_chain():
     sets = [range(0, 100), range(5, 105), range(10, 110), range(15, 115), range(500, 600)]
     hashes = np.concatenate([np.array(s, dtype=np.uint64) for s in sets])
     assert link_sets(hashes, np.repeat(np.arange(5), 100), 5, 90) == [0, 0, 0, 0, 4]
+
+
+def test_repeats_do_not_depend_on_arrow_batches(spark):
+    """Wide columns beside the text change where Arrow cuts batches, not what is found."""
+    data = [(i, prose(60, i % 40), "s" * (i * 37 % 900), None, None, None, None) for i in range(120)]
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 9_000)
+    try:
+        got = {r.doc_id: r.n_removed for r in without_repeats(table(spark, data)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert got == dict.fromkeys(range(120), 60)
+
+
+def test_many_loose_members_visit_in_parties(spark):
+    """Texts that share a band with a hub but few links: every chunk gets several parties of visitors."""
+    data = []
+    for i in range(120):
+        words = prose(60, 3, 10_000).split()
+        for k in range(8 + i % 5):
+            words[(11 * k + 5 * (i // 2)) % 60] = f"x{i // 2}-{k}"
+        data.append((i, " ".join(words), None, None, None, None, None))
+    got = near_duplicates(table(spark, data), 2, chunk=8).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(data, 2)

@@ -26,10 +26,10 @@ BLOCK_BYTES = 4 << 20
 RANGES_PER_PARTITION = 4
 
 
-def _block_id(words: Words) -> int:
-    """An id that depends on the block's words and texts alone, so both passes agree on it."""
-    whole = span_hashes(np.append(words.hashes, mix64(words.text_starts)), np.array([0]), np.array([len(words.hashes) + len(words.text_starts)]))
-    return int(mix64(whole).view(np.int64)[0])
+def _block_id(rows: pa.Array) -> int:
+    """An id that depends on the block's rows alone, so both passes agree on it."""
+    hashes = mix64(rows.to_numpy().view(np.uint64))
+    return int(mix64(span_hashes(hashes, np.array([0]), np.array([len(hashes)]))).view(np.int64)[0])
 
 
 def _covered(words: Words, at: np.ndarray, repeated: np.ndarray, window: int) -> np.ndarray:
@@ -75,18 +75,22 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "te
     added = ["n_words", "n_removed", "removed"]
     docs = docs.drop(*[c for c in added if c != text])
     names, place = docs.columns, docs.columns.index(text)
+    # Both passes read the same columns, so they see the same blocks. Whole rows tell blocks of
+    # copied texts apart; Spark can't hash maps.
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    row_id = len(names)
+    read_rows = docs.select("*", F.xxhash64(*hashed).alias("_row_id"))
     ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = (1 << 64) // ranges + 1
     limits = np.array([r * width for r in range(1, ranges)], dtype=np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", BLOCK_BYTES):
-            words = split_words(block.column("text"))
-            hashes = np.unique(windows(words, window)[0])
+        for block in blocks(batches, place, BLOCK_BYTES):
+            hashes = np.unique(windows(split_words(block.column(place)), window)[0])
             parts = np.split(hashes, np.searchsorted(hashes, limits))
             sent = [(r, part.tobytes()) for r, part in enumerate(parts) if len(part)]
             if sent:
-                yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in sent], pa.int32()), pa.array([_block_id(words)] * len(sent), pa.int64()),
+                yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in sent], pa.int32()), pa.array([_block_id(block.column(row_id))] * len(sent), pa.int64()),
                                                   pa.array([h for _, h in sent], pa.binary())], ["range", "block", "hashes"])
 
     def count(gathered: pa.Table) -> pa.Table:
@@ -102,10 +106,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "te
                          "n": pa.array([len(s) for s in sent], pa.int64()), "shared": pa.array(answers, pa.binary())})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, names[place], BLOCK_BYTES):
-            rows = pa.StructArray.from_arrays(block.columns, names=[f"c{i}" for i in range(len(names))])
+        for block in blocks(batches, place, BLOCK_BYTES):
+            rows = pa.StructArray.from_arrays(block.columns[:row_id], names=[f"c{i}" for i in range(len(names))])
             rows = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-            yield pa.RecordBatch.from_arrays([pa.array([_block_id(split_words(block.column(place)))], pa.int64()), rows], ["block", "rows"])
+            yield pa.RecordBatch.from_arrays([pa.array([_block_id(block.column(row_id))], pa.int64()), rows], ["block", "rows"])
 
     def cut(held: pa.Table, answers: pa.Table) -> pa.Table:
         by_range = {a["range"]: np.unpackbits(np.frombuffer(a["shared"], dtype=np.uint8), count=a["n"]) for a in answers.to_pylist()}
@@ -125,10 +129,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "te
                                 [*names, *added]))
         return pa.concat_tables(out) if out else None
 
-    answers = (docs.select(F.col(text).alias("text")).mapInArrow(send, "range int, block long, hashes binary")
+    answers = (read_rows.mapInArrow(send, "range int, block long, hashes binary")
                .groupBy("range").applyInArrow(count, "block long, range int, n long, shared binary"))
     rows = T.ArrayType(T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(docs.schema)]))
-    held = docs.mapInArrow(gather, T.StructType([T.StructField("block", T.LongType()), T.StructField("rows", rows)]))
+    held = read_rows.mapInArrow(gather, T.StructType([T.StructField("block", T.LongType()), T.StructField("rows", rows)]))
     interval = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in docs.schema), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("removed", T.ArrayType(interval))])

@@ -136,7 +136,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh], owners[fresh]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], column: str | int, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose texts hold about ``max_bytes`` at most, or one longer text."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
