@@ -121,7 +121,7 @@ def link_sets(hashes: np.ndarray, owners: np.ndarray, n: int, percent: int, pivo
 
 
 def _link_groups(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) within each (hub, chunk), and which members stay loose.
+    """Links (a, b) within each (hub, chunk, party), and which members stay loose.
 
     Members have set_id, text, anchor and visitor. With visitors, only they are compared.
     """
@@ -139,7 +139,7 @@ def _link_groups(members: DataFrame, words: int, percent: int) -> DataFrame:
         sets = rows["set_id"].to_numpy()
         return pa.table({"hub": rows["hub"].to_numpy(), "a": sets, "b": sets[roots], "loose": roots != main})
 
-    return members.groupBy("hub", "chunk").applyInArrow(link, "hub long, a long, b long, loose boolean")
+    return members.groupBy("hub", "chunk", "party").applyInArrow(link, "hub long, a long, b long, loose boolean")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -194,13 +194,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunk: i
     needed = stored(needed, "candidate-texts")
 
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    residents = needed.withColumn("chunk", F.explode(F.when(F.col("anchor"), everywhere).otherwise(F.array("own")))).withColumn("visitor", F.lit(False))
+    residents = needed.withColumn("chunk", F.explode(F.when(F.col("anchor"), everywhere).otherwise(F.array("own")))).withColumns(
+        {"visitor": F.lit(False), "party": F.lit(0).cast("long")})
     linked = stored(_link_groups(residents, words, percent), "chunk-links")
     loose = linked.where("loose").select("hub", F.col("a").alias("set_id")).distinct()
-    guests = (needed.where("chunks > 1").join(loose, ["hub", "set_id"]).withColumn("chunk", F.explode(everywhere))
-              .where("anchor OR chunk != own").withColumn("visitor", F.lit(True)))
-    visited = guests.select("hub", "chunk").distinct()
-    hosts = residents.where("chunks > 1").join(visited, ["hub", "chunk"])
+    # Visitors go round in parties of bounded size, so a group of loose members fits in memory too.
+    parties = loose.groupBy("hub").agg(F.ceil(F.count("*") / chunk).alias("parties"))
+    guests = (needed.where("chunks > 1").join(loose, ["hub", "set_id"]).join(parties, "hub")
+              .withColumn("party", F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("parties"))).drop("parties")
+              .withColumn("chunk", F.explode(everywhere)).where("anchor OR chunk != own").withColumn("visitor", F.lit(True)))
+    visited = guests.select("hub", "chunk", "party").distinct()
+    hosts = residents.where("chunks > 1").drop("party").join(visited, ["hub", "chunk"])
     calls = _link_groups(guests.unionByName(hosts.select(guests.columns)), words, percent)
     roots = components(linked.select("a", "b").unionByName(calls.select("a", "b")))
 
