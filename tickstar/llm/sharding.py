@@ -2,8 +2,9 @@
 
 Equal texts form one indivisible group. Groups are gathered by the hash of their text into
 a fixed number of cells, and the cells' byte totals are divided among the shards by
-Karmarkar-Karp differencing. Only the cells' totals reach Spark's driver, however many
-documents there are.
+Karmarkar-Karp differencing. Within a shard, rows are numbered in lanes chosen by document,
+so the copies of a frequent text are spread over many tasks. Only the totals of cells and
+lanes reach Spark's driver, however many documents there are.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tickstar.llm.tables import read, whole_text
 
 CELLS = 4096
-LANES = 16
+LANES = 2048
 
 
 def difference_partition(sizes: dict[int, int], parts: int) -> dict[int, int]:
@@ -49,26 +50,23 @@ def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     rows get slots of their own. A group larger than a shard's share stays whole, alone with
     what little shares its cell. Columns other than the key and the text are ignored.
     """
-    body = whole_text(text)
+    spark, body = docs.sparkSession, whole_text(text)
     rows = docs.select(
         F.col(key), (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(body), F.lit(CELLS)).cast("int").alias("cell"),
-        F.pmod(F.xxhash64(F.col(key)), F.lit(LANES)).cast("int").alias("lane"))
-    lanes = rows.groupBy("cell", "lane").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    cells: dict[int, int] = {}
-    for lane in lanes:
-        cells[lane["cell"]] = cells.get(lane["cell"], 0) + lane["bytes"]
-    shard_of = difference_partition(cells, shards)
-    filled, places = [0] * shards, []
-    for lane in sorted(lanes, key=lambda x: (x["cell"], x["lane"])):
-        shard = shard_of[lane["cell"]]
-        places.append((lane["cell"], lane["lane"], shard, filled[shard]))
-        filled[shard] += lane["rows"]
-    # CELLS * LANES rows at most, so a broadcast is safe at any input size.
-    places = F.broadcast(docs.sparkSession.createDataFrame(places, "cell int, lane int, shard int, first_slot long"))
-    in_lane = Window.partitionBy("cell", "lane").orderBy(key, "text_crc32", "size")
-    return (rows.withColumn("in_lane", F.row_number().over(in_lane)).join(places, ["cell", "lane"])
+        F.pmod(F.xxhash64(body), F.lit(CELLS)).cast("int").alias("cell"))
+    cells = {r["cell"]: r["bytes"] for r in rows.groupBy("cell").agg(F.sum("size").alias("bytes")).collect()}
+    # CELLS rows here and LANES rows a shard below, so both broadcasts are safe at any input size.
+    shard_of = F.broadcast(spark.createDataFrame([*difference_partition(cells, shards).items()], "cell int, shard int"))
+    lane = F.pmod(F.xxhash64(key, "text_crc32"), F.lit(LANES)).cast("int")
+    placed = rows.join(shard_of, "cell").select(key, "size", "text_crc32", "shard", lane.alias("lane"))
+    filled, first_slots = [0] * shards, []
+    for shard, number, n in sorted(placed.groupBy("shard", "lane").count().collect()):
+        first_slots.append((shard, number, filled[shard]))
+        filled[shard] += n
+    first_slots = F.broadcast(spark.createDataFrame(first_slots, "shard int, lane int, first_slot long"))
+    in_lane = Window.partitionBy("shard", "lane").orderBy(key, "text_crc32", "size")
+    return (placed.withColumn("in_lane", F.row_number().over(in_lane)).join(first_slots, ["shard", "lane"])
             .select(key, "size", "text_crc32", "shard", (F.col("first_slot") + F.col("in_lane") - 1).alias("slot")))
 
 
