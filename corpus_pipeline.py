@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstar.llm.mixing import mixed, mixing_plan, three_one_two
@@ -33,9 +33,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("row_key").alias("_dropped")).distinct()
-    return docs.join(dropped, row_key() == F.col("_dropped"), "left_anti")
+    """One row, of the document with the smallest doc_id, of each group of near-duplicates.
+
+    Of rows with the same doc_id and text one stays, chosen by the other columns.
+    """
+    documents = near_duplicates(docs).groupBy(F.col("row_key").alias("_key"), "chosen_key").agg(F.count("*").alias("rows"))
+    several = stored(documents.where("_key != chosen_key OR rows > 1"), "grouped-documents")
+    # Stored by itself, so that Spark knows how few they are and doesn't move all documents to find them.
+    repeated = stored(several.where("_key = chosen_key").select("_key"), "repeated-documents")
+    single = docs.join(several, row_key() == F.col("_key"), "left_anti")
+    copies = docs.join(repeated, row_key() == F.col("_key"), "left_semi").select(
+        _whole_row(docs), row_key().alias("key"), F.xxhash64(F.to_json(_whole_row(docs))).alias("order"))
+    first = copies.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("order"))).where("n = 1")
+    return single.unionByName(first.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

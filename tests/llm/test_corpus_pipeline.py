@@ -25,6 +25,19 @@ def test_stages_take_effect_and_keep_the_columns(spark, tmp_path):
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {i for i, _ in mixed}
 
 
+def test_repeated_rows_stay_once_with_their_text(spark, tmp_path):
+    """Rows delivered twice, copies without ids and two versions under one id leave one whole text each."""
+    texts = [prose(120, i, 5000) for i in range(6)]
+    data = [(0, texts[0], "a"), (0, texts[0], "a"), (1, texts[1], "b"), (1, texts[1], "a"), (None, texts[2], None), (None, texts[2], None),
+            (None, f"{texts[2]} end", None), (3, texts[3], "a"), (3, f"{texts[3]} end", "a"), (4, texts[4], "a"), (None, texts[5], "a"), (5, texts[5], "a"),
+            (6, "", "a"), (7, "", "a")]
+    docs = table(spark, [(*row, None, None, None, None) for row in data]).selectExpr("*", "length(text) AS n_chars")
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    cut = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.stored(distinct, "test"), str(tmp_path)).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in cut) == [(False, i) for i in (0, 1, 3, 4, 5, 6, 7)] + [(True, 0)]
+    assert sorted(r.text.removesuffix(" end") for r in cut) == sorted([*texts, "", ""])
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     docs = no_docs.selectExpr("*", "length(text) AS n_chars")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")

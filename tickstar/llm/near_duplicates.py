@@ -166,7 +166,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunk: int = CHUNK) -> DataFrame:
-    """row_key, doc_id, n_shingles, component_id and kept for every row of (doc_id, text).
+    """row_key, doc_id, n_shingles, component_id, kept and chosen_key for every row of (doc_id, text).
 
     Two documents are linked if the Jaccard similarity of their sets of ``words``-word
     shingles is at least ``percent`` / 100. A to Z are read in lower case. A text with fewer
@@ -174,7 +174,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunk: i
     The component_id is the smallest doc_id reachable over links, and kept is true where it
     is the row's own. Repeated rows share their fate. The component_id is null only where
     no document of the component has an id. row_key is ``row_key()`` of the row, to join
-    the verdict back. Other columns are ignored. ``chunk`` bounds the texts compared in one task.
+    the verdict back. chosen_key is the row_key of one document of the component: that with
+    the smallest doc_id, or if several have it or none has an id, that with the smallest
+    row_key among them. Other columns are ignored. ``chunk`` bounds the texts compared in one task.
     """
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     texts = docs.select(row_key().alias("row_key"), "doc_id", lower.alias("text"))
@@ -212,9 +214,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunk: i
     alone = F.when(F.col("n_shingles") == 0, F.col("row_key"))
     rooted = (signed.join(roots, F.col("set_id") == F.col("node"), "left")
               .select("row_key", "doc_id", "n_shingles", F.coalesce(alone, "root", "set_id").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    chosen = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))["row_key"]
+    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), chosen.alias("chosen_key"))
     return rooted.join(smallest, "root").select("row_key", "doc_id", "n_shingles", "component_id",
-                                                F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+                                                F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "chosen_key")
 
 
 def row_key() -> Column:
@@ -224,4 +227,4 @@ def row_key() -> Column:
 
 def group_documents(spark, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on two-word shingles."""
-    return near_duplicates(read(spark, data_dir, "documents"), words=2).drop("row_key")
+    return near_duplicates(read(spark, data_dir, "documents"), words=2).drop("row_key", "chosen_key")
