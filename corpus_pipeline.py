@@ -54,10 +54,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def repeat_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document once, and half as many words again as repeats, mixed by source weight."""
-    plan = mixing_plan(docs, three_one_two, share=0.5, most=1.0)
+    """Half as many words again as there are, mixed by source weight, with every document once or more."""
+    plan = mixing_plan(docs, three_one_two, share=1.5, most=2.0, least=1.0)
     taken = mixed(docs.select("doc_id", "text", "source", _whole_row(docs)), plan)
-    return taken.select("row", F.explode(F.sequence(F.lit(0), "copies"))).select("row.*")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

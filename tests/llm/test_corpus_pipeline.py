@@ -1,3 +1,5 @@
+from collections import Counter
+
 from samples import prose, table
 
 import corpus_pipeline
@@ -38,6 +40,15 @@ def test_repeated_rows_stay_once_with_their_text(spark, tmp_path):
     assert sorted(r.text.removesuffix(" end") for r in cut) == sorted([*texts, "", ""])
 
 
+def test_source_mix_weighs_the_whole_corpus(spark, tmp_path):
+    """The heaviest source doubles, the lightest stays as it is, and a source without words is kept."""
+    data = [(i, prose(20, i), "abc"[i % 3], None, None, None, None) for i in range(600)] + [(600, "", "d", None, None, None, None)]
+    mix = corpus_pipeline.repeat_by_source(spark, table(spark, data), str(tmp_path)).collect()
+    taken = Counter(r.source for r in mix)
+    assert (taken["a"], taken["b"], taken["d"]) == (400, 200, 1) and abs(taken["c"] - 300) <= 1
+    assert {r.doc_id for r in mix} == set(range(601))
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     docs = no_docs.selectExpr("*", "length(text) AS n_chars")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -38,6 +38,11 @@ def test_capped_shares_go_to_the_others():
     assert share_out({"a": 10, "b": 0}, {"a": 1, "b": 1}, 50, 2) == {"a": 20.0, "b": 0.0}
 
 
+def test_shares_keep_to_their_least():
+    assert share_out({"a": 100, "b": 100, "c": 100}, {"a": 3, "b": 1, "c": 2}, 450, 2, 1) == {"a": 200.0, "b": 100.0, "c": 150.0}
+    assert share_out({"a": 10, "b": 100, "c": 0}, {"a": 9, "b": 1, "c": 1}, 110, 2, 1) == {"a": 10.0, "b": 100.0, "c": 0.0}
+
+
 def test_mix_meets_its_targets(spark):
     data = [(i, prose(20 + i % 9, i), (None, "b", "a", "c")[i % 4 if i % 3 else 0], None, None, "clash", None) for i in range(2000)]
     docs = table(spark, data)

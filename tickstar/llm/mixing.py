@@ -18,20 +18,26 @@ LEVEL_BITS = 12
 LEVELS = 4
 
 
-def share_out(sizes: dict, weights: dict, total: float, most: float) -> dict:
-    """Split ``total`` by weight; no source gets over ``most`` times its size.
+def share_out(sizes: dict, weights: dict, total: float, most: float, least: float = 0.0) -> dict:
+    """Split ``total`` by weight; every source gets ``least`` to ``most`` times its size.
 
-    What a capped source can't take is shared again by weight among the others.
+    What a capped source can't take is shared again by weight among the others, and what
+    a source gets above its weight's share to reach its least is taken from them.
     """
     targets, free = {}, dict(sizes)
     while free:
         left = total - sum(targets.values())
         unit = left / sum(weights[s] for s in free)
         above = [s for s in free if unit * weights[s] > most * free[s]]
-        if not above:
+        below = [s for s in free if unit * weights[s] < least * free[s]]
+        if not above and not below:
             return targets | {s: unit * weights[s] for s in free}
-        for s in above:
-            targets[s] = float(most * free.pop(s))
+        # Only the side that is further off is final: settling it moves the others' shares its way.
+        excess = sum(unit * weights[s] - most * free[s] for s in above)
+        lack = sum(least * free[s] - unit * weights[s] for s in below)
+        bound, settled = (most, above) if excess > lack or not below else (least, below)
+        for s in settled:
+            targets[s] = float(bound * free.pop(s))
     return targets
 
 
@@ -43,20 +49,22 @@ def with_position(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def mixing_plan(docs: DataFrame, weigh, share: float, most: float = 2.0, key: str = "doc_id",
-                text: str = "text", source: str = "source") -> DataFrame:
+                text: str = "text", source: str = "source", least: float = 0.0) -> DataFrame:
     """One row per source: source, source_size, target, whole repeats, and the hash threshold.
 
     ``weigh`` maps the list of sources, ordered by code point with null last, to their
-    weights. The targets add up to ``share`` times the size of all documents. Null is a
-    source of its own; null texts have size 0. An empty table gives an empty plan.
+    weights. The targets add up to ``share`` times the size of all documents, and each is
+    ``least`` to ``most`` times its source's size. With a ``least`` of 1, every document is
+    taken at least once. Null is a source of its own; null texts have size 0. An empty table
+    gives an empty plan.
     """
     spark = docs.sparkSession
     narrow = docs.select(F.col(key), F.col(text), F.col(source).alias("source"))
     sized = stored(with_position(narrow, key, text).select("source", "_size", "_position"), "mixing-sizes")
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("_size").alias("size")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
-    targets = share_out(sizes, dict(zip(names, weigh(names), strict=True)), share * sum(sizes.values()), most)
-    repeats = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in names}
+    targets = share_out(sizes, dict(zip(names, weigh(names), strict=True)), share * sum(sizes.values()), most, least)
+    repeats = {s: int(targets[s] // sizes[s]) if sizes[s] else int(least) for s in names}
     left = {s: targets[s] - repeats[s] * sizes[s] for s in names}
     threshold = dict.fromkeys(names, 0)
     schema = "source string, _prefix long, _left double"
