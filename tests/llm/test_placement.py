@@ -7,7 +7,7 @@ from samples import WORD, prose, rows, table
 
 from tickstar.llm.mixing import mixed, mixing_plan, share_out, three_one_two
 from tickstar.llm.packing import Packer, packed
-from tickstar.llm.sharding import balanced_shards, difference_partition
+from tickstar.llm.sharding import CELLS, balanced_shards, difference_partition
 
 
 def test_differencing_balances_indivisible_groups():
@@ -33,6 +33,16 @@ def test_shards_hold_every_row_once(docs, no_docs):
     assert balanced_shards(no_docs, 8).count() == 0
 
 
+def test_heavy_texts_of_one_hash_cell_part(spark):
+    """Two texts that make up all bytes go to different shards, though their hashes fall in one cell."""
+    cells = defaultdict(list)
+    for r in spark.range(2000).selectExpr("'text ' || id AS text", f"pmod(xxhash64('text ' || id), {CELLS}) AS cell").collect():
+        cells[r.cell].append(r.text)
+    pair = next(c for c in cells.values() if len(c) > 1)[:2]
+    got = balanced_shards(spark.createDataFrame([(i, pair[i % 2]) for i in range(100)], "doc_id long, text string"), 2).collect()
+    assert Counter(r.shard for r in got) == {0: 50, 1: 50}
+
+
 def test_capped_shares_go_to_the_others():
     assert share_out({"a": 10, "b": 100, "c": 100}, {"a": 3, "b": 1, "c": 2}, 150, 2) == {"a": 20.0, "b": 130 / 3, "c": 260 / 3}
     assert share_out({"a": 10, "b": 0}, {"a": 1, "b": 1}, 50, 2) == {"a": 20.0, "b": 0.0}

@@ -1,10 +1,10 @@
 """Byte-balanced shards of documents whose equal texts stay together.
 
-Equal texts form one indivisible group. Groups are gathered by the hash of their text into
-a fixed number of cells, and the cells' byte totals are divided among the shards by
-Karmarkar-Karp differencing. Within a shard, rows are numbered in lanes chosen by document,
-so the copies of a frequent text are spread over many tasks. Only the totals of cells and
-lanes reach Spark's driver, however many documents there are.
+Equal texts form one indivisible group. Heavy groups are items of their own; the others are
+gathered by the hash of their text into a fixed number of cells. The byte totals of both are
+divided among the shards by Karmarkar-Karp differencing. Within a shard, rows are numbered in
+lanes chosen by document, so the copies of a frequent text are spread over many tasks. Only
+the totals of heavy groups, cells and lanes reach Spark's driver, however many documents there are.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstar.llm.tables import read, whole_text
+from tickstar.llm.tables import read, stored, whole_text
 
 CELLS = 4096
 LANES = 2048
@@ -47,19 +47,28 @@ def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     """One row per document: key, size, text_crc32, shard, and its slot in the shard, gapless from 0.
 
     The size is the text's UTF-8 bytes plus 1. A null text counts as an empty one. Repeated
-    rows get slots of their own. A group larger than a shard's share stays whole, alone with
-    what little shares its cell. Columns other than the key and the text are ignored.
+    rows get slots of their own. A group larger than a shard's share stays whole. Columns other than the key and the text are ignored.
     """
     spark, body = docs.sparkSession, whole_text(text)
     rows = docs.select(
         F.col(key), (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(body), F.lit(CELLS)).cast("int").alias("cell"))
-    cells = {r["cell"]: r["bytes"] for r in rows.groupBy("cell").agg(F.sum("size").alias("bytes")).collect()}
-    # CELLS rows here and LANES rows a shard below, so both broadcasts are safe at any input size.
-    shard_of = F.broadcast(spark.createDataFrame([*difference_partition(cells, shards).items()], "cell int, shard int"))
+        F.xxhash64(body).alias("group"))
+    cell = F.pmod("group", F.lit(CELLS)).cast("int").alias("cell")
+    groups = stored(rows.groupBy("group").agg(F.sum("size").alias("bytes")), "text-groups")
+    items = {r["cell"]: r["bytes"] for r in groups.groupBy(cell).agg(F.sum("bytes").alias("bytes")).collect()}
+    # Fewer than CELLS groups can hold over 1 / CELLS of all bytes. Items from CELLS up are such groups.
+    heavy = groups.where(F.col("bytes") > sum(items.values()) / CELLS).select("group", "bytes", cell).orderBy("group").collect()
+    for item, r in enumerate(heavy, CELLS):
+        items[r["cell"]] -= r["bytes"]
+        items[item] = r["bytes"]
+    shard_by_item = difference_partition(items, shards)
+    # At most CELLS rows in each table here and LANES rows a shard below, so all broadcasts are safe at any input size.
+    shard_of = F.broadcast(spark.createDataFrame([(i, s) for i, s in shard_by_item.items() if i < CELLS], "cell int, cell_shard int"))
+    own_shard = F.broadcast(spark.createDataFrame([(r["group"], shard_by_item[i]) for i, r in enumerate(heavy, CELLS)], "group long, own_shard int"))
     lane = F.pmod(F.xxhash64(key, "text_crc32"), F.lit(LANES)).cast("int")
-    placed = rows.join(shard_of, "cell").select(key, "size", "text_crc32", "shard", lane.alias("lane"))
+    placed = rows.withColumn("cell", cell).join(shard_of, "cell").join(own_shard, "group", "left").select(
+        key, "size", "text_crc32", F.coalesce("own_shard", "cell_shard").alias("shard"), lane.alias("lane"))
     filled, first_slots = [0] * shards, []
     for shard, number, n in sorted(placed.groupBy("shard", "lane").count().collect()):
         first_slots.append((shard, number, filled[shard]))
