@@ -20,7 +20,7 @@ _MARKS = np.isin(np.arange(256), list(b".,;:!?\"'()-"))
 _CODES = np.arange(256)
 
 
-def _repeated(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Flags of entries whose hash occurs again in the same text, and of all but each hash's first."""
     keys = mix64(hashes + mix64(owners.astype(np.uint64)))
     order = np.argsort(keys, kind="stable")
@@ -56,12 +56,12 @@ def text_counts(texts: pa.Array) -> np.ndarray:
     spoken = np.searchsorted(words.starts, line_ends) > np.searchsorted(words.starts, line_starts)
     line_starts, line_ends, line_owner = line_starts[spoken], line_ends[spoken], line_owner[spoken]
     line_ends = line_ends - (data[line_ends - 1] == 0x0A)
-    _, dup_lines = _repeated(line_owner, byte_span_hashes(data, line_starts, line_ends))
+    _, dup_lines = repeated(line_owner, byte_span_hashes(data, line_starts, line_ends))
 
     owners = words.owners
-    _, seen_word = _repeated(owners, words.hashes)
+    _, seen_word = repeated(owners, words.hashes)
     triples, at = windows(words, 3)
-    again, _ = _repeated(owners[at], triples)
+    again, _ = repeated(owners[at], triples)
     covered = np.zeros(len(owners), dtype=bool)
     for step in range(3):
         covered[at[again] + step] = True

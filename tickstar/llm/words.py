@@ -7,6 +7,7 @@ hashes in every task, run and machine.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
-_SLICE_BYTES = 1 << 20
+# Longer spans are hashed one by one.
+_LONG_SPAN = 256
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
@@ -32,7 +34,8 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix64(np.arange(1, 257, dtype=np.uint64))
+# _FIRST_BYTES[n] keeps the first n bytes of a little-endian 64-bit integer.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -55,15 +58,22 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def byte_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of byte spans given in order, a slice of the data at a time to bound memory."""
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    at = 0
-    while at < len(starts):
-        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + _SLICE_BYTES)))
-        low, high = starts[at], ends[stop - 1]
-        hashes[at:stop] = span_hashes(_BYTE_VALUES[data[low:high]], starts[at:stop] - low, ends[at:stop] - low)
-        at = stop
-    return mix64(hashes + (ends - starts).astype(np.uint64))
+    """Hash of every byte span: eight bytes at a time are mixed into it, for all spans at once."""
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    lengths = ends - starts
+    hashes = mix64(lengths.astype(np.uint64) + _BASE)
+    rows = np.flatnonzero(lengths <= _LONG_SPAN)
+    for offset in range(0, _LONG_SPAN, 8):
+        rows = rows[lengths[rows] > offset]
+        if len(rows) == 0:
+            break
+        chunk = eight_from[starts[rows] + offset] & _FIRST_BYTES[np.minimum(lengths[rows] - offset, 8)]
+        hashes[rows] = mix64(hashes[rows] ^ chunk)
+    for row in np.flatnonzero(lengths > _LONG_SPAN):
+        digest = hashlib.blake2b(data[starts[row] : ends[row]].tobytes(), digest_size=8).digest()
+        hashes[row] = int.from_bytes(digest, "little")
+    return hashes
 
 
 @dataclass
