@@ -2,12 +2,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from samples import WORD, prose, rows, table
 
 from tickstar.llm.near_duplicates import link_sets, near_duplicates, super_min_hashes
 from tickstar.llm.substrings import without_repeats
-from tickstar.llm.words import mix64
+from tickstar.llm.words import mix64, split_words
 
 
 def kept_words(texts, window):
@@ -116,3 +117,18 @@ def test_many_loose_members_visit_in_parties(spark):
         data.append((i, " ".join(words), None, None, None, None, None))
     got = near_duplicates(table(spark, data), 2, chunk=8).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(data, 2)
+
+
+def test_words_that_agree_modulo_powers_of_two_have_different_hashes():
+    # Polynomial hashes of these two are equal modulo 2^64, whatever their base.
+    x, y = "a", "b"
+    for _ in range(10):
+        x, y = x + y, y + x
+    assert len(set(split_words(pa.array([f"{x} {y}"])).hashes)) == 2
+
+
+def test_word_hashes_depend_on_their_bytes_alone():
+    words = [prose(1, i) * (1 + i % 90) for i in range(300)] + ["é" * n for n in range(1, 300)]
+    together = split_words(pa.array([" ".join(words)])).hashes
+    alone = np.concatenate([split_words(pa.array([w])).hashes for w in words])
+    assert (together == alone).all() and len(set(together)) == len(set(words))

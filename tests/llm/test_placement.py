@@ -1,13 +1,16 @@
 import os
+import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import numpy as np
 import pytest
 from samples import WORD, prose, rows, table
 
 from tickstar.llm.mixing import mixed, mixing_plan, share_out, three_one_two
-from tickstar.llm.packing import Packer, packed
+from tickstar.llm.packing import Packer, packed, token_ids
 from tickstar.llm.sharding import CELLS, balanced_shards, difference_partition
+from tickstar.llm.tokens import load_tokenizer
 
 
 def test_differencing_balances_indivisible_groups():
@@ -115,3 +118,14 @@ def test_packed_ids_are_the_tokenizers(docs, no_docs):
         ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]
         assert b"".join(b for _, b in sorted(whole[r.doc_id])) == b"".join(i.to_bytes(4, "little") for i in ids)
     assert packed(no_docs, file).count() == 0
+
+
+def test_ids_equal_the_tokenizers_own():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, pick = load_tokenizer(file), random.Random(8)
+    odd = ["a", "'s", " ", "  ", "\n", "\t", "\r\n", "é", "é", "<|endoftext|>", "\xa0", "　", "\x1c", "中", "ab", "the", "12", "²", "!!", "\x00", "\U0001f600"]
+    texts = ["".join(pick.choice(odd) for _ in range(pick.randrange(20))) for _ in range(4000)]
+    texts += [t or "" for _, t, *_ in rows()] + [" " * 1_000_000 + "after a gap"]
+    for text in texts:
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(token_ids(text, file), dtype="<u4").tolist() == want

@@ -13,14 +13,15 @@ documents, and a repeated task gives the same sequences.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,64 +32,44 @@ from tickstar.llm.words import blocks
 
 WINDOWS = (1024, 512, 256, 128)
 STEP_TOKENS = 8192
-# Distinct pieces a worker remembers before it starts afresh; bounds its memory, not what it encodes.
-REMEMBERED = 800_000
-_LEARNT_AT_ONCE = 4096
 _ID_BYTES = 4
-_SPACE_IN_A_RUN = re.compile(r" (?:\s|\Z)")
-_BEFORE_A_WORD = re.compile(r" (?=\S)")
+# How byte-level BPE parts a text before it merges bytes.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class ByteLevelIds(dict):
-    """Token ids of texts under a byte-level BPE file, remembered by piece.
-
-    This kind of tokenizer always parts before a space that precedes a word, so the
-    pieces between such spaces can be encoded on their own. New pieces are encoded as one
-    text, whose ids are parted again by the bytes that each token stands for.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        super().__init__()
-        self.tokenizer = load_tokenizer(tokenizer_file)
-        # In a byte-level vocabulary a token has one character for each of its bytes.
-        sizes = {token_id: len(token) for token, token_id in self.tokenizer.get_vocab().items()}
-        sizes |= {token_id: len(token.content.encode()) for token_id, token in self.tokenizer.get_added_tokens_decoder().items()}
-        self.token_bytes = np.zeros(max(sizes) + 1, dtype=np.int64)
-        self.token_bytes[list(sizes)] = list(sizes.values())
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, pieces: list[str]) -> None:
-        """Remember the ids of pieces that follow a space."""
-        for at in range(0, len(pieces), _LEARNT_AT_ONCE):
-            some = pieces[at : at + _LEARNT_AT_ONCE]
-            [ids] = self.encode([" " + " ".join(some)])
-            ends = np.cumsum(np.fromiter(map(len, map(str.encode, some)), dtype=np.int64, count=len(some)) + 1)
-            read = np.cumsum(self.token_bytes[ids])
-            cuts = np.searchsorted(read, ends)
-            if not np.array_equal(read[cuts], ends):
-                raise ValueError("the tokenizer joins text across words")
-            bounds, data = ((cuts + 1) * _ID_BYTES).tolist(), ids.tobytes()
-            self.update(zip(some, map(data.__getitem__, map(slice, [0, *bounds], bounds)), strict=True))
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        split = [(_BEFORE_A_WORD.split(t) if _SPACE_IN_A_RUN.search(t) else t.split(" ")) for t in texts]
-        heads = [ids.tobytes() for ids in self.encode([pieces.pop(0) for pieces in split])]
-        seen = set().union(*split)
-        missing = list(seen.difference(self))
-        if len(self) + len(missing) > REMEMBERED:
-            self.clear()
-            missing = list(seen)
-        self.learn(missing)
-        return [head + b"".join(map(self.__getitem__, pieces)) for head, pieces in zip(heads, split, strict=True)]
+def _byte_characters() -> dict[str, int]:
+    """The character that byte-level vocabularies write for each byte: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> ByteLevelIds:
-    """The worker process's encoder, so that its next task starts with what this one has learnt."""
-    return ByteLevelIds(tokenizer_file)
+def byte_level_encoding(tokenizer_file: str) -> tiktoken.Encoding:
+    """A byte-level BPE file as an encoding that works on bytes, several times faster than the file's own library.
+
+    Both merge the same pairs in the same order, as the ids of such a file follow the order of its merges.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        spec = json.load(file)
+    before, model = spec["pre_tokenizer"], spec["model"]
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    usual = (before["type"], before["add_prefix_space"], before.get("use_regex", True)) == ("ByteLevel", False, True)
+    if not usual or spec["normalizer"] or merged != sorted(merged):
+        raise ValueError("not a plain byte-level BPE file")
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    value = _byte_characters()
+    ranks = {bytes(map(value.__getitem__, token)): rank for token, rank in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(text: str, tokenizer_file: str) -> bytes:
+    """The ids of a text, as little-endian 32-bit integers."""
+    try:
+        ids = byte_level_encoding(tokenizer_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # more white space in a row than the encoding can part, several 100,000 characters
+        ids = np.array(load_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids)
+    return ids.astype("<u4").tobytes()
 
 
 class Packer:
@@ -179,7 +160,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 0, key: str = "do
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 36
-        encoder, packer = _encoder(tokenizer_file), Packer(windows, step_tokens)
+        packer = Packer(windows, step_tokens)
         arrow_key = None
 
         def rows(last: bool) -> pa.RecordBatch:
@@ -195,9 +176,9 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 0, key: str = "do
 
         for block in blocks(batches, "text"):
             arrow_key = block.schema.field("key").type
-            texts = [t or "" for t in block.column("text").to_pylist()]
-            for doc, ids in zip(block.column("key").to_pylist(), encoder.ids(texts), strict=True):
-                packer.add((doc, ids + end), len(ids) // _ID_BYTES + 1)
+            for doc, content in zip(block.column("key").to_pylist(), block.column("text").to_pylist(), strict=True):
+                ids = token_ids(content or "", tokenizer_file) + end
+                packer.add((doc, ids), len(ids) // _ID_BYTES)
             yield rows(last=False)
         if arrow_key is not None:
             yield rows(last=True)
