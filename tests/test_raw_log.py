@@ -89,6 +89,15 @@ def test_a_stopped_compaction_leaves_the_log_as_it_was(spark, odd_dir):
     assert _log(raw.read("prices")) == _log(given)
 
 
+def test_compaction_never_adds_files(spark, odd_dir):
+    raw = RawLogs(jobs.new_warehouse(spark, "compact_sizes"))
+    given = read_table(spark, odd_dir, "price_json")
+    raw.write_load("prices", given.coalesce(1), "load")
+    before = {r.load_date: r.files for r in raw.files("prices").collect()}
+    raw.compact("prices", file_bytes=1000)
+    assert {r.load_date: r.files for r in raw.files("prices").collect()} == before and _log(raw.read("prices")) == _log(given)
+
+
 def test_compaction_report(spark, odd_dir):
     got = rows(jobs.compact_raw_log_job(spark, odd_dir))
     assert sum(r["messages"] for r in got) == read_table(spark, odd_dir, "price_json").count()

@@ -7,10 +7,10 @@ import os
 from collections import defaultdict
 
 import pytest
-from helpers import UTC, raw_frame, rows
+from helpers import UTC, as_set, raw_frame, rows
 from pyspark.sql import functions as F
 
-from tickstar import jobs
+from tickstar import jobs, schemas
 from tickstar.functions import bar_key, json_encode, try_double
 from tickstar.operators import reports
 from tickstar.plans import models
@@ -18,6 +18,8 @@ from tickstar.plans.loading import RawLogs
 from tickstar.plans.refresh import PRICES, StarSchema
 from tickstar.sources import landing
 from tickstar.sources.tables import read_table
+from tickstar.sources.warehouse import STAGED_PRICES_LAYOUT
+from tickstar.streaming import corrections
 
 
 def tick(close, polled, ticker="AAA", at="2026-03-02 09:30:00-05:00"):
@@ -35,22 +37,73 @@ def test_emptied_table_is_refreshed_in_full(spark):
     star = StarSchema(jobs.new_warehouse(spark, "emptied"))
     raw = raw_frame(spark, [(LOADED, tick(1.0, LOADED))])
     star.refresh_prices(raw)
-    star.wh.overwrite(star._stored_prices().limit(0), *PRICES)
+    star.wh.overwrite(star._stored_prices().limit(0), *PRICES, partition_by=STAGED_PRICES_LAYOUT)
     star.refresh_prices(raw)
     assert star.staged_prices().count() == 1
 
 
-def test_interrupted_rewrite_is_refreshed_in_full(spark):
-    star = StarSchema(jobs.new_warehouse(spark, "interrupted"))
-    raw = raw_frame(spark, [(LOADED, tick(1.0, LOADED))])
-    star.refresh_prices(raw)
-    with pytest.raises(RuntimeError), star.wh.rewriting(*PRICES):
-        star.wh.overwrite(star._stored_prices().limit(0).checkpoint(), *PRICES)
-        star.wh.append(star._stored_prices().limit(0), *PRICES)
+def stop_while_partitions_are_replaced(star, monkeypatch):
+    """Let the next merge delete its old files and then fail before the new ones come."""
+    def stop(df, layer, name, partition_by, load_batch=None, dates=(None,)):
+        folder, fs = star.wh._hadoop_path(star.wh.path(layer, name))
+        replaced = {f"trade_date={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in df.select("trade_date").distinct().collect()}
+        for status in fs.listStatus(folder):
+            if status.getPath().getName() in replaced:
+                fs.delete(status.getPath(), True)
         raise RuntimeError("stopped between two files")
-    assert star.wh.interrupted(*PRICES)
+
+    monkeypatch.setattr(star.wh, "overwrite_partitions", stop)
+
+
+def test_a_stopped_merge_loses_no_bar(spark, monkeypatch):
+    star = StarSchema(jobs.new_warehouse(spark, "interrupted"))
+    later = "2026-03-02T15:30:00"
+    raw = raw_frame(spark, [(LOADED, tick(1.0, LOADED)), (LOADED, tick(2.0, LOADED, "BBB"))])
+    both = raw.unionByName(raw_frame(spark, [(later, tick(3.0, later))]))
     star.refresh_prices(raw)
-    assert star.staged_prices().count() == 1 and not star.wh.interrupted(*PRICES)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        stop_while_partitions_are_replaced(star, patch)
+        star.refresh_prices(both)
+    assert star.staged_prices().count() == 0 and star.wh.recover(*PRICES, STAGED_PRICES_LAYOUT)
+    star.refresh_prices(both)
+    assert {(r["ticker"], r["close_price"]) for r in rows(star.staged_prices())} == {("AAA", 3.0), ("BBB", 2.0)}
+    assert not star.wh.recover(*PRICES, STAGED_PRICES_LAYOUT)
+
+
+def test_a_stream_stopped_within_a_merge_ends_like_a_full_refresh(spark, odd_dir, monkeypatch):
+    star = StarSchema(jobs.new_warehouse(spark, "stopped_stream"))
+    raw = read_table(spark, odd_dir, "price_json")
+    raw.repartition(3, "ingestion_time").write.parquet(f"{star.wh.root}/log")
+
+    def run():
+        log = spark.readStream.schema(schemas.RAW_LOG).option("maxFilesPerTrigger", 1).parquet(f"{star.wh.root}/log")
+        corrections.stream_late_corrections(log, star, f"{star.wh.root}/_ck", trigger={"availableNow": True}).awaitTermination()
+
+    merge, merges = star.wh.overwrite_partitions, []
+
+    def stop_in_the_second(*args, **kwargs):
+        merges.append(args)
+        if len(merges) == 2:
+            stop_while_partitions_are_replaced(star, monkeypatch)
+            star.wh.overwrite_partitions(*args, **kwargs)
+        merge(*args, **kwargs)
+
+    monkeypatch.setattr(star.wh, "overwrite_partitions", stop_in_the_second)
+    with pytest.raises(Exception, match="stopped between"):
+        run()
+    monkeypatch.setattr(star.wh, "overwrite_partitions", merge)
+    run()
+    assert as_set(rows(star.staged_prices()), schemas.PRICE_COLUMNS) == as_set(rows(models.stg_stock_prices(raw)), schemas.PRICE_COLUMNS)
+
+
+def test_readers_find_a_table_while_it_is_replaced(spark):
+    wh = jobs.new_warehouse(spark, "replaced")
+    wh.overwrite(spark.range(3), "analytics", "numbers")
+    before = wh.read("analytics", "numbers")
+    version = wh.write_version(wh.read("analytics", "numbers").where("id > 0"), "analytics", "numbers")
+    assert wh.read("analytics", "numbers").count() == 3
+    wh.switch("analytics", "numbers", version)
+    assert before.count() == 3 and wh.read("analytics", "numbers").count() == 2
 
 
 def test_bad_profile_leaves_staged_prices_as_they_were(spark):

@@ -122,3 +122,35 @@ def test_malformed_message_fails_the_stream(spark):
     except Exception as e:
         failed = bool(re.search("malformed", str(e)))
     assert failed
+
+
+def test_folding_keeps_every_symbols_latest_bar(spark, odd_dir):
+    wh = jobs.new_warehouse(spark, "fold_test")
+    given = read_table(spark, odd_dir, "minute_bars")
+    cols = schemas.MINUTE_BARS.fieldNames()
+    cut = given.selectExpr("percentile(unix_seconds(bar_time), 0.6)").first()[0]
+
+    def send(bars):
+        bars.repartition(2).write.mode("append").parquet(f"{wh.root}/bars")
+        stream = spark.readStream.schema(schemas.MINUTE_BARS).option("maxFilesPerTrigger", 1).parquet(f"{wh.root}/bars")
+        bars_stream.stream_last_bar(stream, wh, f"{wh.root}/_ck", trigger={"availableNow": True}).awaitTermination()
+
+    def stored():
+        return rows(bars_stream.stored_bars(wh), ["ticker"])
+
+    bars_stream.fold_bars(wh)
+    send(given.where(F.unix_seconds("bar_time") < cut))
+    # An emission that is being written does not stop the fold, and is not lost.
+    half = f"{wh.root}/analytics/last_bar_emissions/segment=0/batch=2"
+    given.limit(1).write.parquet(half)
+    path, fs = wh._hadoop_path(f"{half}/_SUCCESS")
+    fs.delete(path, False)
+    before = as_set(rows(bars_stream.current_bars(wh)), cols)
+    for _ in range(2):
+        bars_stream.fold_bars(wh)
+        assert as_set(rows(bars_stream.current_bars(wh)), cols) == before
+    send(given.where(F.unix_seconds("bar_time") >= cut))
+    assert as_set(rows(bars_stream.current_bars(wh)), cols) == as_set(rows(ingest.last_bar(given)), cols)
+    bars_stream.fold_bars(wh)
+    assert as_set(rows(bars_stream.current_bars(wh)), cols) == as_set(rows(ingest.last_bar(given)), cols)
+    assert len(stored()) == given.select("ticker").distinct().count()

@@ -30,7 +30,7 @@ from tickstar.session import run_dir
 from tickstar.sources import landing, topic
 from tickstar.sources.tables import read_stream, read_table
 from tickstar.sources.warehouse import RAW_LAYOUT, Warehouse, with_load_layout
-from tickstar.streaming import bars as bars_stream, corrections, ticks
+from tickstar.streaming import bars as bars_stream, candles, clock, corrections, silence, ticks
 
 UTC = dt.timezone.utc
 
@@ -653,6 +653,10 @@ def daily_batch_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streams ---------------------------------------------------------------
 
+# Later than any message: a replay's clock is set to it when all messages are read.
+END_OF_TIME = dt.datetime(2100, 1, 1, tzinfo=UTC)
+
+
 def _drain(query) -> None:
     query.awaitTermination()
 
@@ -691,3 +695,31 @@ def stream_late_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame
     _drain(corrections.stream_late_corrections(stream, star, f"{star.wh.root}/_checkpoints/corrections",
                                                trigger={"availableNow": True}))
     return star.staged_prices()
+
+
+def symbol_silence_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed symbols without messages for 15 minutes or longer of the day's session."""
+    wh = new_warehouse(spark, "symbol_silence_alerts")
+    alerts = f"{wh.root}/analytics/silence_alerts"
+
+    def start(times: DataFrame):
+        return silence.silence_alerts(
+            read_stream(spark, data_dir, "tick_topic", schemas.TICK_TOPIC), _watchlist(spark, data_dir),
+            read_stream(spark, data_dir, "watchlist", schemas.WATCHLIST), times, alerts, f"{wh.root}/_checkpoints/silence", BAR_DAY,
+            trigger={"availableNow": True})
+
+    clock.replay(spark, f"{wh.root}/clock", END_OF_TIME, start)
+    return spark.read.schema(silence.ALERTS).parquet(alerts)
+
+
+def stream_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute candles of the tick topic, ten minutes being allowed for late messages."""
+    wh = new_warehouse(spark, "stream_candles")
+    stored = f"{wh.root}/analytics/live_candles"
+
+    def start(times: DataFrame):
+        return candles.stream_candles(read_stream(spark, data_dir, "tick_topic", schemas.TICK_TOPIC), times, stored,
+                                      f"{wh.root}/_checkpoints/candles", trigger={"availableNow": True})
+
+    clock.replay(spark, f"{wh.root}/clock", END_OF_TIME, start)
+    return spark.read.schema(candles.CANDLES).parquet(stored)

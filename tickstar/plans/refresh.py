@@ -1,14 +1,10 @@
 """Refresh jobs: build, store and check the star schema.
 
 Staged prices are laid out by trade date. An incremental run merges only the
-trade dates its changes touch and writes them with dynamic partition
-overwrite, which swaps partitions in when the job commits: a failing run
-replaces nothing, and other dates are never rewritten. A full refresh is
-checkpointed to the shared folder before it replaces the table, so a row that
-fails to parse stops the run first. The staged company table is small and
-unpartitioned; its merged result is checkpointed before it replaces the stored
-table, which it also reads. A marker file stands beside a table while its files
-are replaced; a run that finds one left behind refreshes the table in full.
+trade dates its changes touch; a merge that was stopped is finished before the
+next one. A full refresh, the company table and the marts are written as new
+versions, and a table switches to its new version in one step, so readers find the
+old rows or the new ones, and a row that fails to parse leaves everything as it was.
 """
 
 from __future__ import annotations
@@ -112,22 +108,18 @@ class StarSchema:
                        with_stats: bool = False) -> RunStats | None:
         """Full refresh, or upsert of the raw rows loaded after the high-water mark.
 
-        A missing or empty staged table makes the run a full refresh, and so
-        does one whose last rewrite was interrupted.
+        A missing or empty staged table makes the run a full refresh.
         """
-        mark = None if full_refresh or self.wh.interrupted(*PRICES) else self.mark(PRICES)
+        self.wh.recover(*PRICES, STAGED_PRICES_LAYOUT)
+        mark = None if full_refresh else self.mark(PRICES)
         versions = price_versions(high_water_filter(raw, mark))
         if mark is None:
             candidates = versions.count() if with_stats else -1
             changes = latest_per_key(versions, ["transaction_id"], version_order()).select(*VERSIONED_PRICES)
-            # Built through a checkpoint: a malformed row fails the run before
-            # the stored table is touched.
-            staged = with_trade_date(changes).checkpoint()
-            with self.wh.rewriting(*PRICES):
-                self.wh.overwrite(staged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+            self.wh.overwrite(with_trade_date(changes), *PRICES, partition_by=STAGED_PRICES_LAYOUT)
             if not with_stats:
                 return None
-            self._rows[PRICES] = rows = staged.count()
+            self._rows[PRICES] = rows = self.staged_prices().count()
             return RunStats(mark, candidates, rows, 0, rows)
         # Incremental: the new rows are few; keep them parsed for the passes below.
         versions = with_trade_date(versions).persist(StorageLevel.MEMORY_AND_DISK)
@@ -157,6 +149,7 @@ class StarSchema:
         has them.
         """
         self._rows.pop(PRICES, None)
+        self.wh.recover(*PRICES, STAGED_PRICES_LAYOUT)
         existing = self._stored_prices()
         changes = with_trade_date(_with_version(changes)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -178,8 +171,7 @@ class StarSchema:
                         F.count(F.lit(1)).alias("n"), F.count("_present").alias("replaced")).first()
                     replaced, inserted = counts["replaced"], counts["n"] - counts["replaced"]
                 merged = upsert(touched.select(*changes.columns), changes, "transaction_id")
-            with self.wh.rewriting(*PRICES):
-                self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+            self.wh.merge_partitions(merged, *PRICES, STAGED_PRICES_LAYOUT, dates)
             return inserted, replaced
         finally:
             changes.unpersist()
@@ -193,6 +185,7 @@ class StarSchema:
         trade dates the versions touch are rewritten.
         """
         self._rows.pop(PRICES, None)
+        self.wh.recover(*PRICES, STAGED_PRICES_LAYOUT)
         keep = [*VERSIONED_PRICES, "trade_date"]
         best = with_trade_date(latest_per_key(versions, ["transaction_id"], version_order())).select(*keep)
         best = best.persist(StorageLevel.MEMORY_AND_DISK)
@@ -204,31 +197,25 @@ class StarSchema:
             if stored is not None:
                 merged = latest_per_key(stored.where(_date_filter(dates)).select(*keep).unionByName(best),
                                         ["transaction_id"], version_order())
-            with self.wh.rewriting(*PRICES):
-                self.wh.overwrite_partitions(merged, *PRICES, partition_by=STAGED_PRICES_LAYOUT)
+            self.wh.merge_partitions(merged, *PRICES, STAGED_PRICES_LAYOUT, dates)
         finally:
             best.unpersist()
 
     # -- staged companies --------------------------------------------------
     def refresh_companies(self, raw: DataFrame, full_refresh: bool = False) -> None:
         """Full refresh, or upsert of the profiles loaded after the high-water mark."""
-        self._store_companies(self._merged_companies(raw, full_refresh))
+        self.wh.switch(*COMPANIES, self._new_companies(raw, full_refresh))
 
-    def _store_companies(self, merged: DataFrame) -> None:
-        with self.wh.rewriting(*COMPANIES):
-            self.wh.overwrite(merged, *COMPANIES)
-
-    def _merged_companies(self, raw: DataFrame, full_refresh: bool) -> DataFrame:
-        """The company table's next content, computed whole; a bad profile fails here."""
-        mark = None if full_refresh or self.wh.interrupted(*COMPANIES) else self.mark(COMPANIES)
+    def _new_companies(self, raw: DataFrame, full_refresh: bool) -> str:
+        """The company table's next version, written whole; a bad profile fails here."""
+        mark = None if full_refresh else self.mark(COMPANIES)
         changes = staged_company_changes(raw, mark)
         existing = None if mark is None else self.wh.read_or_none(*COMPANIES)
         if existing is None:
             merged = changes
         else:
             merged = upsert(existing.select(*schemas.COMPANY_COLUMNS), changes, "ticker")
-        # The merge reads the table it replaces: cut the lineage first.
-        return merged.checkpoint()
+        return self.wh.write_version(merged, *COMPANIES)
 
     # -- marts and checks --------------------------------------------------
     def publish_marts(self) -> None:
@@ -244,12 +231,12 @@ class StarSchema:
                 full_refresh: bool = False) -> DataFrame:
         """Staged tables, then marts, then checks; returns the stored check report.
 
-        Companies are computed before staged prices are replaced, and prices before
-        they replace anything, so a row that fails to parse leaves all tables as they were.
+        Companies are written before staged prices are replaced and take effect after them,
+        so a row that fails to parse leaves all tables as they were.
         """
-        companies = self._merged_companies(raw_companies, full_refresh)
+        companies = self._new_companies(raw_companies, full_refresh)
         self.refresh_prices(raw_prices, full_refresh)
-        self._store_companies(companies)
+        self.wh.switch(*COMPANIES, companies)
         self.publish_marts()
         self.wh.overwrite(self.check(), *CHECKS)
         return self.wh.read(*CHECKS)

@@ -65,6 +65,11 @@ TICK_TOPIC = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+WATCHLIST = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("theme", T.StringType()),
+])
+
 LANDED_LINES = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("line_no", T.IntegerType()),

@@ -5,16 +5,16 @@ A warehouse is a root folder with one folder per layer (``raw``, ``staging``,
 catalog databases and tables as external Parquet tables, so SQL users can
 query them by name; the folders stay authoritative, and reads list them afresh.
 
-Writes are not atomic: assume one writer per table, and recover a failed
-batch write with a full refresh.
+Readers find a replaced table's old rows or its new ones at any time, and a merge into
+some partitions that was stopped is finished by ``recover``. Assume one writer per table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.utils import AnalysisException
@@ -157,12 +157,15 @@ class Warehouse:
         self._declared.add((layer, name))
 
     def _sync_catalog(self, layer: str, name: str, partition_by: Sequence[str],
-                      load_batch: str | None = None) -> None:
+                      load_batch: str | None = None, dates: Sequence[dt.date | None] = (None,)) -> None:
         if (layer, name) not in TABLES:
             return
         self.declare(layer, name)
         if load_batch is not None and list(partition_by) == RAW_LAYOUT:
             self._add_load_partitions(layer, name, load_batch)
+        elif list(partition_by) == STAGED_PRICES_LAYOUT and None not in dates:
+            written = " ".join(f"PARTITION (trade_date = '{d}')" for d in dates)
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} ADD IF NOT EXISTS {written}")
         elif partition_by:
             self.spark.catalog.recoverPartitions(f"{self.database(layer)}.{name}")
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
@@ -185,6 +188,17 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} ADD IF NOT EXISTS "
                            f"PARTITION (load_date = '{load_date}', load_batch = '{load_batch}')")
 
+    def finished(self, folder: str) -> bool:
+        """Whether a write to the folder has ended well."""
+        path, fs = self._hadoop_path(f"{folder}/_SUCCESS")
+        return bool(fs.exists(path))
+
+    def folders(self, folder: str) -> list[str]:
+        """The partition folders within a folder; none if it does not exist."""
+        path, fs = self._hadoop_path(folder)
+        found = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+        return [str(p) for p in found if "=" in p.getName()]
+
     # -- reads -----------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
         path, fs = self._hadoop_path(self.path(layer, name))
@@ -207,58 +221,79 @@ class Warehouse:
             return None
 
     # -- writes ----------------------------------------------------------
-    def _marker(self, layer: str, name: str):
-        """The marker file of a table being rewritten, and its file system."""
-        return self._hadoop_path(f"{self.root}/{layer}/_{name}.rewriting")
-
-    def interrupted(self, layer: str, name: str) -> bool:
-        """True if the last rewrite of the table began but never finished."""
-        path, fs = self._marker(layer, name)
-        return bool(fs.exists(path))
-
-    @contextmanager
-    def rewriting(self, layer: str, name: str) -> Iterator[None]:
-        """Mark the table while its files are replaced; a failure leaves the marker."""
-        path, fs = self._marker(layer, name)
-        fs.create(path, True).close()
-        yield
-        fs.delete(path, False)
-
-    def overwrite(self, df: DataFrame, layer: str, name: str,
-                  partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole table. ``df`` must not read the table itself."""
-        writer = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    def write_version(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df``, which may read the table, as a new version that nobody reads yet."""
+        version = f"{name}-{len(self._versions(layer, name)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        writer = _gathered(df, partition_by).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        writer.parquet(f"{self.root}/{layer}/{version}")
+        return version
+
+    def switch(self, layer: str, name: str, version: str, partition_by: Sequence[str] = ()) -> None:
+        """Make a written version the table. The switch is the creation of one empty file.
+
+        The old version's files stay for readers that have begun with them.
+        """
+        path, fs = self._hadoop_path(f"{self.root}/{layer}/_{name}.versions/{version}")
+        fs.create(path, False).close()
+        if (layer, name) in TABLES:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+            self._declared.discard((layer, name))
         self._sync_catalog(layer, name, partition_by)
 
-    def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
-                             partition_by: Sequence[str], load_batch: str | None = None) -> None:
+    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Replace the whole table by ``df``, which may read it; a run that fails or stops leaves it as it was."""
+        self.switch(layer, name, self.write_version(df, layer, name, partition_by), partition_by)
+
+    def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str],
+                             load_batch: str | None = None, dates: Sequence[dt.date | None] = (None,)) -> None:
         """Replace only the partitions present in ``df``; others stay as they are.
 
-        ``df`` may read the same table: the new files are staged and swapped
-        in per partition when the job commits. For a raw-log load, pass its
-        ``load_batch`` so that only its partitions are registered.
+        Each partition's old files go just before its new ones come, so use this where a
+        repeated run writes the same rows again, as for a raw-log load, and ``merge_partitions``
+        elsewhere. Pass a load's ``load_batch``, or the trade ``dates`` written, so that only
+        those partitions are registered.
         """
         (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
-        self._sync_catalog(layer, name, partition_by, load_batch)
+        self._sync_catalog(layer, name, partition_by, load_batch, dates)
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
-        """Write ``df``, which may read the table, as its new version and switch to that.
+    def merge_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str],
+                         dates: Sequence[dt.date | None] = (None,)) -> None:
+        """Replace the partitions present in ``df``, which may read them, and survive a stop at any point.
 
-        The switch is the creation of one empty file, so readers find the old rows or the
-        new ones at any time. The old version's files stay until they are cleaned up.
+        The new rows are first stored beside the table and named in a note, which stays until
+        all partitions are replaced. ``recover`` does what a note left behind says.
         """
-        version = f"{name}-{len(self._versions(layer, name)) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{layer}/{version}")
-        path, fs = self._hadoop_path(f"{self.root}/{layer}/_{name}.versions/{version}")
-        fs.create(path, False).close()
-        if (layer, name) in TABLES:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
-            self._declared.discard((layer, name))
-        self._sync_catalog(layer, name, partition_by)
+        pending = f"{self.root}/{layer}/_{name}.merges/{uuid.uuid4().hex}"
+        df.write.parquet(pending)
+        note, fs = self._merge_note(layer, name)
+        unfinished, _ = self._hadoop_path(f"{note}.new")
+        out = fs.create(unfinished, True)
+        out.writeUTF(pending)
+        out.close()
+        fs.rename(unfinished, note)
+        self._finish_merge(pending, layer, name, partition_by, dates)
+
+    def _merge_note(self, layer: str, name: str):
+        return self._hadoop_path(f"{self.root}/{layer}/_{name}.merging")
+
+    def _finish_merge(self, pending: str, layer: str, name: str, partition_by: Sequence[str], dates: Sequence[dt.date | None]) -> None:
+        self.overwrite_partitions(self.spark.read.parquet(pending), layer, name, partition_by, dates=dates)
+        note, fs = self._merge_note(layer, name)
+        fs.delete(note, False)
+
+    def recover(self, layer: str, name: str, partition_by: Sequence[str]) -> bool:
+        """Finish a merge that was stopped while partitions were being replaced; True if there was one."""
+        note, fs = self._merge_note(layer, name)
+        if not fs.exists(note):
+            return False
+        opened = fs.open(note)
+        pending = opened.readUTF()
+        opened.close()
+        self._finish_merge(pending, layer, name, partition_by, (None,))
+        return True
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
