@@ -19,7 +19,7 @@ from tickstar import schemas
 from tickstar.functions import (bar_key, company_key, exchange_clock_text, iso_utc_text, json_field,
                                 json_nested_field, leaf_text, parse_event_time, strict_integer, try_double,
                                 try_integer)
-from tickstar.operators import ingest, market, quality, reports
+from tickstar.operators import ingest, market, profiles, quality, reports, series
 from tickstar.operators.dedup import latest_version
 from tickstar.operators.incremental import high_water_filter, high_water_mark, mark_value
 from tickstar.operators.lookup import dimension_lookup
@@ -382,6 +382,26 @@ def point_in_time_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.point_in_time_fact(models.stg_stock_prices(_prices(spark, data_dir)), company_history_job(spark, data_dir))
 
 
+def price_drawdowns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's greatest fall from an earlier peak."""
+    return series.price_drawdowns(models.stg_stock_prices(_prices(spark, data_dir)))
+
+
+def filled_minute_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A close for every symbol and session minute, the last known one carried forward."""
+    return series.filled_minute_series(models.stg_stock_prices(_prices(spark, data_dir)))
+
+
+def feed_latency_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long bars take to reach the raw price log, per trading hour."""
+    return series.feed_latency_report(_prices(spark, data_dir))
+
+
+def profile_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute of the company profiles as a row, nested ones included."""
+    return profiles.profile_attributes(_profiles(spark, data_dir))
+
+
 def json_key_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows carry each JSON key, per feed."""
     return reports.json_key_inventory(_prices(spark, data_dir), _companies(spark, data_dir))
