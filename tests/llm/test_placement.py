@@ -129,3 +129,10 @@ def test_ids_equal_the_tokenizers_own():
     for text in texts:
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(token_ids(text, file), dtype="<u4").tolist() == want
+
+
+def test_mixing_allows_any_other_column_names(docs):
+    named = docs.selectExpr("doc_id", "text", "source", "1 AS _repeats", "2 AS _source", "3 AS `a.b`", "4 AS _size", "5 AS row")
+    out = mixed(named, mixing_plan(named, three_one_two, 1.5))
+    assert out.columns[:8] == named.columns and out.count() == docs.count()
+    assert tuple(out.first())[3:8] == (1, 2, 3, 4, 5)

@@ -1,10 +1,12 @@
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 from samples import WORD, rows
 
-from tickstar.llm.quality_model import fit_additive, learn_quality, scored
+from tickstar.llm.quality_model import fit_additive, learn_quality, score_documents, scored
 from tickstar.llm.quality_rules import fit_forest, judged, learn_rules
+from tickstar.llm.statistics import labelled_sample
 
 
 def base_counts(text):
@@ -58,3 +60,25 @@ def test_models_without_labels_give_defined_scores(docs, no_docs):
     got = scored(docs, model).collect()
     assert len(got) == len(rows()) and all(r.score == 0.5 and r.predicted == 1 for r in got)
     assert judged(no_docs, learn_rules(no_docs, labels_of(no_docs))).count() == 0
+
+
+def test_held_out_labels_have_no_influence(spark, sf001, tmp_path):
+    def is_held_out(doc_id):
+        return crc32(str(doc_id).encode()) % 3 == 1
+
+    labels = [tuple(r) for r in spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality", "toxic").collect()]
+    turned = [(i, 1 - q if is_held_out(i) else q, t) for i, q, t in labels]
+    assert turned != labels
+    scores = []
+    for name, rows_ in (("given", labels), ("turned", turned)):
+        spark.read.parquet(f"{sf001}/documents.parquet").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame(rows_, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        scores.append({r.doc_id: (r.held_out, r.score, r.predicted) for r in score_documents(spark, f"{tmp_path}/{name}").collect()})
+    assert scores[0] == scores[1]
+    assert all(held_out == is_held_out(i) and predicted == (score >= 0.5) for i, (held_out, score, predicted) in scores[0].items())
+
+
+def test_the_sample_is_bounded_where_an_id_has_many_rows(spark):
+    docs = spark.createDataFrame([(1, f"text {n}") for n in range(300)], "doc_id long, text string")
+    features, labels = labelled_sample(docs, spark.createDataFrame([(1, 1)], "doc_id long, label int"), rows=10)
+    assert len(features) == len(labels) == 10

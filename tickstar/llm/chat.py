@@ -10,7 +10,7 @@ template's own, and unescaping gives the exact text back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -62,18 +62,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     spoken = turns.select("conv_id", F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.col("content").cast(CONTENT), F.array().cast(CONTENT)).alias("content")).alias("said"))
-    talks = spoken.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    pieces = F.transform("said", lambda t: F.struct(
-        (t["role"] == "assistant").alias("trained"),
-        F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT)).alias("head"),
-        F.concat_ws("", F.transform(t["content"], _flattened)).alias("body")))
-    talks = talks.withColumn("pieces", pieces)
-    length = lambda p: F.char_length(p["head"]) + F.char_length(p["body"]) + len(END)
-    starts = F.aggregate("pieces", F.array(F.lit(0)), lambda done, p: F.concat(done, F.array(F.element_at(done, -1) + length(p))))
-    talks = talks.withColumn("starts", starts)
-    bodies = F.zip_with("pieces", F.slice("starts", 1, F.size("pieces")), lambda p, at: F.struct(
-        p["trained"].alias("trained"), (at + F.char_length(p["head"])).alias("start"), F.char_length(p["body"]).alias("length")))
-    spans = F.transform(F.filter(bodies, lambda b: b["trained"]), lambda b: F.struct(b["start"], b["length"]))
+    head = lambda said: F.concat(F.lit(TURN), escape(said["role"]), F.lit(TEXT))
+    body = lambda said: F.concat_ws("", F.transform(said["content"], _flattened))
+    said = F.col("said")
+    # Each turn starts where those before it end; turns are shuffled by conversation once for both steps.
+    earlier = Window.partitionBy("conv_id").orderBy("said").rowsBetween(Window.unboundedPreceding, -1)
+    length = F.char_length(head(said)) + F.char_length(body(said)) + len(END)
+    placed = spoken.withColumn("start", F.coalesce(F.sum(length).over(earlier), F.lit(0)).cast("int"))
+    talks = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("said", "start"))).alias("turns"))
+    pieces = F.transform("turns", lambda t: F.struct(
+        (t["said"]["role"] == "assistant").alias("trained"), t["start"].alias("start"), head(t["said"]).alias("head"), body(t["said"]).alias("body")))
+    talks = talks.select("conv_id", F.transform("turns", lambda t: t["said"]).alias("said"), pieces.alias("pieces"))
+    spans = F.transform(F.filter("pieces", lambda p: p["trained"]), lambda p: F.struct(
+        (p["start"] + F.char_length(p["head"])).alias("start"), F.char_length(p["body"]).alias("length")))
     parts = F.filter(F.flatten(F.transform("said", lambda t: t["content"])), lambda p: p["type"].isin(*UNIT_TOKENS))
     attachments = F.transform(parts, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _tokens(p).alias("tokens")))
     return talks.select(

@@ -23,6 +23,7 @@ SHINGLE_WORDS = 5
 KEPT_SHARE = 1 / 4
 # Six bytes a hash: the fixed share leaves 46 bits that tell shingles apart.
 _HASH_BYTES = 6
+_THRESHOLD = int(KEPT_SHARE * (1 << 8 * _HASH_BYTES)).to_bytes(_HASH_BYTES, "big")
 
 
 def sketches(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, share: float = KEPT_SHARE) -> list[bytes]:
@@ -44,9 +45,10 @@ def fingerprinted(rows: DataFrame, columns: dict[str, str], shingle_words: int =
 
     A fingerprint is the Base64 text of the sketch. Equal texts have equal fingerprints.
     A text with fewer words than a shingle is one shingle; null, empty and blank texts have
-    the empty fingerprint. All other columns are kept.
+    the empty fingerprint. All other columns are kept, but for those that already have a new name.
     """
-    fields = [f for f in rows.schema.fields if f.name not in columns]
+    fields = [f for f in rows.schema.fields if f.name not in {*columns, *columns.values()}]
+    rows = rows.select(*(F.col(f"`{name}`") for name in [*(f.name for f in fields), *columns]))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), *(f"`{c}` string" for c in columns.values())])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +76,7 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def merged(fingerprint: Column) -> Column:
-    """Aggregate: the fingerprint of all texts of a group together."""
+    """Aggregate: the fingerprint of all texts of a group together, for fingerprints with the usual share."""
     return _merge(fingerprint)
 
 
@@ -82,4 +84,6 @@ def merged(fingerprint: Column) -> Column:
 def _merge(fingerprints: pd.Series) -> str:
     raw = b"".join(base64.b64decode(x) for x in fingerprints if x)
     hashes = sorted({raw[i : i + _HASH_BYTES] for i in range(0, len(raw), _HASH_BYTES)})
+    # Small texts keep a hash above the threshold; together they would weigh too much.
+    hashes = [h for h in hashes if h < _THRESHOLD] or hashes[:1]
     return base64.b64encode(b"".join(hashes)).decode()

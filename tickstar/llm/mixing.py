@@ -90,14 +90,16 @@ def mixing_plan(docs: DataFrame, weigh, share: float, most: float = 2.0, key: st
 def mixed(docs: DataFrame, plan: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``docs`` with size, source_size, target and the number of times the mix takes each row (``copies``).
 
-    Input columns with these names are replaced.
+    Input columns with these names are replaced; others may have any name.
     """
     added = ["size", "source_size", "target", "copies"]
     kept = docs.drop(*[c for c in added if c in docs.columns and c not in (key, text, source)])
-    plan = plan.withColumnRenamed("source", "_source")
+    # The whole row travels as one column, so that its names can't clash with the plan's.
+    rows = kept.select(F.struct(*(F.col(f"`{c}`") for c in kept.columns)).alias("row"), F.col(f"`{source}`").alias("_source"),
+                       F.col(f"`{key}`").alias("_key"), F.col(f"`{text}`").alias("_text"))
     taken = F.col("_repeats") + (F.col("_position") < F.col("_threshold")).cast("int")
-    return (with_position(kept, key, text).join(plan, F.col(source).eqNullSafe(F.col("_source")))
-            .select(*kept.columns, F.col("_size").alias("size"), "source_size", "target", taken.alias("copies")))
+    return (with_position(rows, "_key", "_text").join(plan, F.col("_source").eqNullSafe(F.col("source")))
+            .select("row.*", F.col("_size").alias("size"), "source_size", "target", taken.alias("copies")))
 
 
 def three_one_two(names: list) -> list[int]:

@@ -102,9 +102,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[np.n
     """Features and 0/1 labels of at most ``rows`` documents, chosen by the hash of their id.
 
     ``labels`` has doc_id and label; null labels are left out. The sample alone is sent to
-    Spark's driver, so its size bounds what fitting takes there.
+    Spark's driver, so its size bounds what fitting takes there, also where an id has many rows.
     """
     chosen = labels.where("label IS NOT NULL").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = with_counts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), keep=("doc_id", "label")).toPandas()
-    sample = sample.sort_values(["doc_id", *COUNTS])
+    sample = with_counts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), keep=("doc_id", "label"))
+    sample = sample.orderBy("doc_id", *COUNTS, "label").limit(rows).toPandas()
     return text_features(sample[list(COUNTS)].to_numpy()), sample["label"].to_numpy(dtype=np.float64)

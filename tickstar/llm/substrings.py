@@ -79,7 +79,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "te
     # copied texts apart; Spark can't hash maps.
     hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
     row_id = len(names)
-    read_rows = docs.select("*", F.xxhash64(*hashed).alias("_row_id"))
+    read_rows = docs.select("*", F.xxhash64(*hashed).alias(max(names, key=len) + "_id"))
     ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = (1 << 64) // ranges + 1
     limits = np.array([r * width for r in range(1, ranges)], dtype=np.uint64)
