@@ -26,7 +26,11 @@ def _whole_row(docs: DataFrame):
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier, fitted to the labelled ones, accepts."""
+    """Documents that the quality classifier, fitted to the labelled ones, accepts.
+
+    Null and empty texts are scored like any other; repeated rows are judged alike. Without
+    labels every document stays.
+    """
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = learn_quality(docs, labels)
     return scored(docs.select("text", _whole_row(docs)), model, keep=("row",)).where("predicted = 1").select("row.*")
@@ -49,19 +53,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages that they share. n_chars follows the text."""
+    """All documents, without the passages that they share. n_chars follows the text.
+
+    Null texts stay null; a text that is all shared passages becomes empty or blank and stays.
+    """
     return without_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def repeat_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Half as many words again as there are, mixed by source weight, with every document once or more."""
+    """Half as many words again as there are, mixed by source weight, with every document once or more.
+
+    A null source is a source of its own; null, empty and blank texts stay once.
+    """
     plan = mixing_plan(docs, three_one_two, share=1.5, most=2.0, least=1.0)
     taken = mixed(docs.select("doc_id", "text", "source", _whole_row(docs)), plan)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of up to 1,024 tokens, with their token ids."""
+    """The pieces of all documents in sequences of up to 1,024 tokens, with their token ids.
+
+    A null or empty text is its end token alone; repeated rows are packed each.
+    """
     return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
