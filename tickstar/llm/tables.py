@@ -12,7 +12,19 @@ from tickstar.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]++"
 
 
+# Rows that Spark sends to a Python worker at once. Its usual 10,000 are too many for whole texts.
+BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session send texts to Python workers in batches of at most BATCH_ROWS rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
