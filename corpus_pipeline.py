@@ -17,7 +17,7 @@ from tickstar.llm.near_duplicates import near_duplicates, row_key
 from tickstar.llm.packing import packed
 from tickstar.llm.quality_model import learn_quality, scored
 from tickstar.llm.substrings import without_repeats
-from tickstar.llm.tables import read, stored
+from tickstar.llm.tables import bound_batches, read, stored
 
 
 def _whole_row(docs: DataFrame):
@@ -41,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of rows with the same doc_id and text one stays, chosen by the other columns.
     """
+    bound_batches(spark)
     documents = near_duplicates(docs).groupBy(F.col("row_key").alias("_key"), "chosen_key").agg(F.count("*").alias("rows"))
     several = stored(documents.where("_key != chosen_key OR rows > 1"), "grouped-documents")
     # Stored by itself, so that Spark knows how few they are and doesn't move all documents to find them.
@@ -57,6 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Null texts stay null; a text that is all shared passages becomes empty or blank and stays.
     """
+    bound_batches(spark)
     return without_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -75,6 +77,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A null or empty text is its end token alone; repeated rows are packed each.
     """
+    bound_batches(spark)
     return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
