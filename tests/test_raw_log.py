@@ -8,10 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import as_set, rows
+from helpers import UTC, as_set, rows
 from tickstar import jobs, schemas
 from tickstar.functions import json_field
 from tickstar.operators import ingest
+from tickstar.plans import models
 from tickstar.plans.loading import RawLogs
 from tickstar.sources import topic
 from tickstar.sources.tables import read_table
@@ -120,3 +121,40 @@ def test_tick_fields_are_read_as_text(spark, odd_dir):
     one_by_one = read_table(spark, odd_dir, "price_json").select(
         *(json_field("record_content", key).alias(name) for key, name in names.items()), "ingestion_time")
     assert Counter(jobs.json_field_job(spark, odd_dir).collect()) == Counter(one_by_one.collect())
+
+
+def _staged(df):
+    return Counter(models.stg_stock_prices(df.select("record_content", "ingestion_time")).collect())
+
+
+def test_archived_messages_decide_no_bar(spark, odd_dir, monkeypatch):
+    raw = RawLogs(jobs.new_warehouse(spark, "archive_test"))
+    given, before = read_table(spark, odd_dir, "price_json"), dt.datetime(2026, 3, 9, tzinfo=UTC)
+    given = given.unionByName(given)
+    raw.write_load("prices", given, "load")
+    rows_given, staged = _log(given), _staged(given)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(raw.wh, "switch", stop)
+        raw.archive_superseded(before)
+    assert _log(raw.read("prices")) == rows_given and raw.archived().count() == 0
+    moved = raw.archive_superseded(before)
+    kept, archived = _log(raw.read("prices")), _log(raw.archived())
+    assert kept + archived == rows_given and archived.total() == moved > 0 and _staged(raw.read("prices")) == staged
+    recent = sum(n for (_, at), n in rows_given.items() if at >= before.replace(tzinfo=None))
+    assert kept.total() == recent + sum(n for r, n in staged.items() if r.ingestion_time < before.replace(tzinfo=None))
+    assert raw.archive_superseded(before) == 0 and _log(raw.archived()) == archived
+    # Later runs add to the archive, and compaction leaves it alone.
+    assert raw.archive_superseded(before + dt.timedelta(days=2)) > 0
+    raw.compact("prices")
+    assert _log(raw.read("prices")) + _log(raw.archived()) == rows_given and _staged(raw.read("prices")) == staged
+
+
+def test_archive_report(spark, odd_dir):
+    got = jobs.archive_superseded_messages_job(spark, odd_dir).collect()
+    given = Counter(r.ingestion_time.date() for r in read_table(spark, odd_dir, "price_json").collect())
+    assert {r.load_date: r.kept + r.archived for r in got} == given and len(got) == len(given)
+    assert {r.load_date for r in got if r.archived} <= {d for d in given if d < dt.date(2026, 3, 7)} and any(r.archived for r in got)

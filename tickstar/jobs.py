@@ -19,7 +19,7 @@ from tickstar import schemas
 from tickstar.functions import (bar_key, company_key, exchange_clock_text, iso_utc_text, json_field,
                                 json_nested_field, leaf_text, parse_event_time, strict_integer, try_double,
                                 try_integer)
-from tickstar.operators import ingest, market, profiles, quality, reports, series
+from tickstar.operators import ingest, market, profiles, quality, reports, series, signals
 from tickstar.operators.dedup import latest_version
 from tickstar.operators.incremental import high_water_filter, high_water_mark, mark_value
 from tickstar.operators.lookup import dimension_lookup
@@ -382,6 +382,21 @@ def point_in_time_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.point_in_time_fact(models.stg_stock_prices(_prices(spark, data_dir)), company_history_job(spark, data_dir))
 
 
+def correlated_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's five peers whose hourly returns move most closely with its own."""
+    return signals.correlated_symbols(price_candles_job(spark, data_dir))
+
+
+def volume_forecast_job(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 3, 13)) -> DataFrame:
+    """The day's bars beside the volume that earlier days make usual."""
+    return signals.volume_forecast(models.stg_stock_prices(_prices(spark, data_dir)), day)
+
+
+def strategy_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A moving-average strategy replayed over every symbol, beside holding it."""
+    return signals.strategy_backtest(models.stg_stock_prices(_prices(spark, data_dir)))
+
+
 def price_drawdowns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's greatest fall from an earlier peak."""
     return series.price_drawdowns(models.stg_stock_prices(_prices(spark, data_dir)))
@@ -608,6 +623,17 @@ def compact_raw_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("load_date", "messages", "loads", "files_before", F.col("files").alias("files_after")))
 
 
+def archive_superseded_messages_job(spark: SparkSession, data_dir: str, now: dt.datetime = dt.datetime(2026, 3, 14, tzinfo=UTC),
+                                    age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Per load date, the messages that the raw price log keeps and those moved to its archive."""
+    raw = loading.RawLogs(new_warehouse(spark, "archive_superseded_messages"))
+    raw.write_load("prices", _prices(spark, data_dir), "import-price_json")
+    raw.archive_superseded(now - age)
+    rows = raw.read("prices").select("load_date", F.lit(False).alias("moved")).unionByName(
+        raw.archived().select("load_date", F.lit(True).alias("moved")))
+    return rows.groupBy("load_date").agg(F.count_if(~F.col("moved")).alias("kept"), F.count_if("moved").alias("archived"))
+
+
 def default_load_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw price log after a load with load times and one of topic messages without."""
     raw = loading.RawLogs(new_warehouse(spark, "default_load_time"))

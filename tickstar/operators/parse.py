@@ -7,6 +7,8 @@ validates anything else.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from tickstar import schemas
@@ -19,8 +21,8 @@ VERSION_TIME = "version_time"
 CONTENT_MD5 = "content_md5"
 
 
-def price_versions(raw: DataFrame) -> DataFrame:
-    """Every raw tick parsed, with its version-ordering columns.
+def price_versions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw tick parsed, with its version-ordering columns and those to ``keep``.
 
     ``raw`` has ``record_content`` and ``ingestion_time``. Bad numbers become
     0, the bar time keeps its wall clock, and ``transaction_id`` is the bar
@@ -28,7 +30,7 @@ def price_versions(raw: DataFrame) -> DataFrame:
     hash of the document; both only order versions of the same bar.
     """
     j = F.from_json("record_content", schemas.TICK_TEXT)
-    parsed = raw.select(j.alias("j"), "ingestion_time", "record_content")
+    parsed = raw.select(j.alias("j"), "ingestion_time", "record_content", *keep)
     text = {name: leaf_text(F.col(f"j.{name}")) for name in schemas.TICK_TEXT.fieldNames()}
     return parsed.select(
         text["ticker"].alias("ticker"),
@@ -40,7 +42,7 @@ def price_versions(raw: DataFrame) -> DataFrame:
         parse_event_time(text["event_time"]).alias("trade_timestamp"),
         "ingestion_time",
         read_time(text["processing_time"]).alias(VERSION_TIME),
-        F.md5("record_content").alias(CONTENT_MD5),
+        F.md5("record_content").alias(CONTENT_MD5), *keep,
     ).withColumn("transaction_id", bar_key())
 
 

@@ -15,7 +15,7 @@ from tickstar.functions import leaf_text, wall_clock
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def _priced(staged: DataFrame) -> DataFrame:
+def priced(staged: DataFrame) -> DataFrame:
     """Bars with a ticker, a time and a positive finite close, as ``ticker, day, at, price``."""
     price = F.col("close_price")
     bars = staged.where(F.col("ticker").isNotNull() & F.col("trade_timestamp").isNotNull() & (price > 0) & (price < float("inf")))
@@ -28,7 +28,7 @@ def price_drawdowns(staged: DataFrame) -> DataFrame:
     Of equal falls the one that ends first counts, and of its peaks the latest. A symbol whose
     close never falls has a drawdown of 0 and no times.
     """
-    bars = _priced(staged)
+    bars = priced(staged)
     peak = F.max(F.struct("price", "at"))
     within_day = peak.over(Window.partitionBy("ticker", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
     daily = bars.groupBy("ticker", "day").agg(peak.alias("high"))
@@ -55,7 +55,7 @@ def filled_minute_series(staged: DataFrame) -> DataFrame:
     its first bar have no price.
     """
     clock = F.date_format("at", "HH:mm:ss")
-    bars = _priced(staged).where((clock >= schemas.SESSION_OPEN) & (clock < schemas.SESSION_CLOSE))
+    bars = priced(staged).where((clock >= schemas.SESSION_OPEN) & (clock < schemas.SESSION_CLOSE))
     minute = F.expr("at - make_dt_interval(0, 0, 0, extract(SECOND FROM at))")
     last = F.max_by("price", "at")
     traded = bars.groupBy("ticker", "day", minute.alias("minute")).agg(last.alias("traded_price"))

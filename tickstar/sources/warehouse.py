@@ -108,10 +108,10 @@ class Warehouse:
 
     def path(self, layer: str, name: str) -> str:
         """The folder with the table's current files."""
-        versions = self._versions(layer, name)
+        versions = self.versions(layer, name)
         return f"{self.root}/{layer}/{versions[-1] if versions else name}"
 
-    def _versions(self, layer: str, name: str) -> list[str]:
+    def versions(self, layer: str, name: str) -> list[str]:
         """Folders that have replaced the table's first one, oldest first."""
         path, fs = self._hadoop_path(f"{self.root}/{layer}/_{name}.versions")
         return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
@@ -223,7 +223,7 @@ class Warehouse:
     # -- writes ----------------------------------------------------------
     def write_version(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> str:
         """Write ``df``, which may read the table, as a new version that nobody reads yet."""
-        version = f"{name}-{len(self._versions(layer, name)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        version = f"{name}-{len(self.versions(layer, name)) + 1:06d}-{uuid.uuid4().hex[:8]}"
         writer = _gathered(df, partition_by).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
