@@ -8,6 +8,7 @@ import json
 import brute
 from helpers import as_set, rows
 from tickstar import jobs
+from tickstar.operators.parse import parse_prices
 from tickstar.sources.tables import read_table
 
 
@@ -111,3 +112,15 @@ def test_latest_close_per_company(spark, odd_dir):
     got = {r.company_pk: (r.trade_timestamp, r.close_price)
            for r in jobs.latest_close_per_company_job(spark, odd_dir).collect()}
     assert got == best
+
+
+def test_distinct_bars_of_a_range_of_load_dates(spark, sf001):
+    parsed = parse_prices(read_table(spark, sf001, "price_json")).where("ticker IS NOT NULL").collect()
+    for first, last in ((9, 13), (2, 13), (4, 4), (20, 21)):
+        bars = {}
+        for r in parsed:
+            if first <= r.ingestion_time.day <= last:
+                bars.setdefault(r.ticker, set()).update({r.trade_timestamp} - {None})
+        got = jobs.distinct_bars_in_range_job(spark, sf001, dt.date(2026, 3, first), dt.date(2026, 3, last)).collect()
+        assert {r.ticker for r in got} == set(bars) and len(got) == len(bars)
+        assert all(abs(r.bars_estimate - len(bars[r.ticker])) <= 0.03 * len(bars[r.ticker]) for r in got)

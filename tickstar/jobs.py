@@ -442,6 +442,14 @@ def approx_distinct_bars_per_ticker_job(spark: SparkSession, data_dir: str) -> D
     return reports.approx_distinct_bars_per_ticker(parse_prices(_prices(spark, data_dir)))
 
 
+def distinct_bars_in_range_job(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2026, 3, 9),
+                               last: dt.date = dt.date(2026, 3, 13)) -> DataFrame:
+    """Estimated distinct bars per symbol loaded in a range of days, from stored daily sketches."""
+    wh = new_warehouse(spark, "distinct_bars_in_range")
+    wh.overwrite(reports.bar_sketches(parse_prices(_prices(spark, data_dir))), "analytics", "bar_sketches", partition_by=["load_date"])
+    return reports.distinct_bars_in_range(wh.read("analytics", "bar_sketches"), first, last)
+
+
 def approx_version_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of raw versions per bar key."""
     return reports.approx_version_quantiles(parse_prices(_prices(spark, data_dir)))

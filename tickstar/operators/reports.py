@@ -160,6 +160,25 @@ def approx_distinct_bars_per_ticker(parsed: DataFrame, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("trade_timestamp", rsd).cast("double").alias("bars_estimate")))
 
 
+def bar_sketches(parsed: DataFrame) -> DataFrame:
+    """One small sketch of the bar times loaded per symbol and UTC load date, to be stored.
+
+    Sketches merge, so counts over many dates need no second look at the raw log.
+    """
+    load_date = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ingestion_time")))
+    return (parsed.where("ticker IS NOT NULL").groupBy(load_date.alias("load_date"), "ticker")
+            .agg(F.hll_sketch_agg(F.col("trade_timestamp").cast("string"), 14).alias("bars")))
+
+
+def distinct_bars_in_range(sketches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Estimated distinct bars per symbol among the messages loaded from ``first`` to ``last``, both included.
+
+    A bar loaded on several of the dates counts once. Estimates are within 3 % in nearly all cases.
+    """
+    merged = F.hll_sketch_estimate(F.hll_union_agg("bars"))
+    return sketches.where(F.col("load_date").between(first, last)).groupBy("ticker").agg(merged.alias("bars_estimate"))
+
+
 def approx_version_quantiles(parsed: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
                              accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of versions per bar key, with the exact maximum.
