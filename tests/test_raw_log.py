@@ -99,6 +99,16 @@ def test_compaction_never_adds_files(spark, odd_dir):
     assert {r.load_date: r.files for r in raw.files("prices").collect()} == before and _log(raw.read("prices")) == _log(given)
 
 
+def test_compaction_writes_each_file_in_its_own_task(spark):
+    raw = RawLogs(jobs.new_warehouse(spark, "compact_tasks"))
+    days = spark.range(400).select(F.col("id").cast("string").alias("record_content"),
+                                   F.timestamp_seconds(F.lit(1_772_409_600) + F.col("id") % 20 * 86400).alias("ingestion_time"))
+    raw.write_load("prices", days.coalesce(1), "load")
+    raw.compact("prices")
+    tasks = raw.read("prices").select(F.col("_metadata.file_path").alias("file"), F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).alias("task"))
+    assert tasks.distinct().count() == tasks.select("task").distinct().count() == 20
+
+
 def test_compaction_report(spark, odd_dir):
     got = rows(jobs.compact_raw_log_job(spark, odd_dir))
     assert sum(r["messages"] for r in got) == read_table(spark, odd_dir, "price_json").count()
