@@ -118,6 +118,34 @@ def test_candles_match_brute_force(spark, odd_dir, files):
     assert set(got) == want and len(got) == len(want) > 0
 
 
+def test_an_emitted_candle_does_not_come_again(spark):
+    wh = jobs.new_warehouse(spark, "candles_late")
+    clock.stored_clock(spark, f"{wh.root}/clock")
+
+    def send(offset, minute, bar, close):
+        # Made-up prices.
+        tick = {"ticker": "A", "event_time": f"2026-03-13 14:{bar:02}:00+00:00", "Open": close, "High": close, "Low": close, "Close": close, "Volume": 1}
+        sent = dt.datetime(2026, 3, 13, 14, minute, tzinfo=UTC)
+        spark.createDataFrame([(0, offset, sent, json.dumps(tick))], schemas.TICK_TOPIC).write.mode("append").parquet(f"{wh.root}/topic")
+
+    def emitted():
+        query = candles.stream_candles(spark.readStream.schema(schemas.TICK_TOPIC).parquet(f"{wh.root}/topic"), clock.stored_clock(spark, f"{wh.root}/clock"),
+                                       f"{wh.root}/candles", f"{wh.root}/_ck", trigger=NOW)
+        query.awaitTermination()
+        found = spark.read.schema(candles.CANDLES).parquet(f"{wh.root}/candles").collect()
+        return sorted((r.candle_start.minute, r.close_price, r.bars) for r in found)
+
+    send(1, 1, 0, 10.0)
+    send(2, 15, 1, 11.0)
+    assert emitted() == []
+    send(3, 16, 15, 12.0)
+    assert emitted() == [(0, 11.0, 2)]
+    # Published in time, but read after the candle was closed.
+    send(4, 2, 2, 13.0)
+    clock.set_clock(spark, f"{wh.root}/clock", jobs.END_OF_TIME)
+    assert emitted() == [(0, 11.0, 2), (15, 12.0, 1)]
+
+
 def test_unloaded_messages(spark):
     wh = jobs.new_warehouse(spark, "unloaded_test")
     start = dt.datetime(2026, 3, 13, 14, tzinfo=UTC)

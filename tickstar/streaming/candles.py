@@ -1,19 +1,16 @@
 """Five-minute candles from the live topic, each emitted once, when it can no longer change.
 
-A candle's state holds the last message of each of its bars. A timer emits the candle and
-drops the state when the time for late messages is over.
+A bar's messages form a session that ends when the time for late messages of its candle is over.
+Until then the stream's state holds the last message of each bar; after that the bars are added up
+to their candle and dropped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickstar import schemas
 from tickstar.functions import default_zero, leaf_text, try_double, try_integer
@@ -23,36 +20,44 @@ CANDLES = ("ticker string, candle_start timestamp, open_price double, high_price
            "volume long, bars long")
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
 _SPAN = 300
-_ORDER = ["at", "published", "topic_partition", "msg_offset"]
-# One list per column, an entry for each bar of the candle.
-_STATE = ("at array<long>, published array<long>, topic_partition array<int>, msg_offset array<long>, open_price array<double>, "
-          "high_price array<double>, low_price array<double>, close_price array<double>, volume array<long>")
-_COLUMNS = [field.split()[0] for field in _STATE.split(", ")]
 
 
 def tick_bars(messages: DataFrame) -> DataFrame:
-    """Topic messages with their bar's instant, prices and volume; bad numbers become 0."""
+    """Topic messages with their bar's instant, prices and volume; bad numbers become null."""
     tick = F.from_json("value", schemas.TICK_TEXT)
     text = {name: leaf_text(tick[name]) for name in schemas.TICK_TEXT.fieldNames()}
     return messages.select(
         "published_at", "topic_partition", "msg_offset", text["ticker"].alias("ticker"), text["event_time"].cast("timestamp").alias("bar_time"),
-        *(default_zero(try_double(text[key]), 0.0).alias(name) for key, name in zip(("Open", "High", "Low", "Close"), PRICES, strict=True)),
-        default_zero(try_integer(text["Volume"]), 0).cast("bigint").alias("volume"))
+        *(try_double(text[key]).alias(name) for key, name in zip(("Open", "High", "Low", "Close"), PRICES, strict=True)),
+        try_integer(text["Volume"]).cast("bigint").alias("volume"))
 
 
-def latest_messages(rows: pd.DataFrame) -> pd.DataFrame:
-    """The last published message of each bar, in order of time."""
-    return rows.sort_values(_ORDER).drop_duplicates("at", keep="last")
+def last_messages(ticks: DataFrame, allowed: int) -> DataFrame:
+    """The last published message of each bar, once ``allowed`` seconds have passed since its candle's start.
 
-
-def candle_of(bars: pd.DataFrame) -> tuple | None:
-    """Open, high, low and close price, volume and number of bars; None if no bar has four prices."""
-    prices = bars[PRICES]
-    bars = bars[((prices != 0) & (prices.abs() != math.inf)).all(axis=1)]
-    if bars.empty:
-        return None
-    return (bars["open_price"].iloc[0], bars["high_price"].max(), bars["low_price"].min(), bars["close_price"].iloc[-1],
-            int(bars["volume"].sum()), len(bars))
+    Messages published later do not count. Bad numbers become 0.
+    """
+    start = F.expr(f"timestamp_seconds(unix_seconds(bar_time) - pmod(unix_seconds(bar_time), {_SPAN}))")
+    # Microseconds left to publish. Not null without a bar time, so that Spark infers no condition
+    # that would drop a clock's rows before they have moved the time on.
+    left = F.coalesce(F.unix_micros("candle_start") + allowed * 1_000_000 - F.unix_micros("published_at"), F.lit(-1))
+    counted = ticks.withColumn("candle_start", start).withColumn("left", left).where("left >= 0")
+    # All sessions of a bar end at the same moment and so are one. A stream's time has milliseconds:
+    # this is its first moment in which no message counts any more.
+    session = F.session_window("published_at", F.expr("make_interval(0, 0, 0, 0, 0, 0, cast(left + 1000 AS decimal(20, 0)) / 1000000)"))
+    # Never null, whichever of the inputs has rows: the stored state's schema must stay the same.
+    numbers = F.struct(*(default_zero(F.col(name), 0.0).alias(name) for name in PRICES), default_zero(F.col("volume"), 0).cast("bigint").alias("volume"))
+    last = F.max_by(numbers, F.struct("published_at", "topic_partition", "msg_offset"))
+    return (counted.groupBy(session, "ticker", "candle_start", "bar_time").agg(last.alias("last"))
+            .select(F.window_time("session_window").alias("closed_at"), "ticker", "candle_start", "bar_time", "last.*"))
+
+
+def candles_of(bars: DataFrame) -> DataFrame:
+    """One row per ticker and candle from its bars; those with a zero or infinite price are left out."""
+    priced = bars.where(" AND ".join(f"{price} != 0 AND abs({price}) != double('infinity')" for price in PRICES))
+    return priced.groupBy("closed_at", "ticker", "candle_start").agg(
+        F.min_by("open_price", "bar_time").alias("open_price"), F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "bar_time").alias("close_price"), F.try_sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars")).drop("closed_at")
 
 
 def stream_candles(messages: DataFrame, clock: DataFrame, folder: str, checkpoint: str, lateness: dt.timedelta = dt.timedelta(minutes=10),
@@ -65,29 +70,7 @@ def stream_candles(messages: DataFrame, clock: DataFrame, folder: str, checkpoin
     price are left out. ``disorder`` is how much out of order messages may arrive. Candles are
     Parquet rows in ``folder``.
     """
-    allowed = _SPAN + int(lateness.total_seconds())
-
-    def collect(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        start = int(key[1])
-        bars = pd.DataFrame(dict(zip(_COLUMNS, state.get, strict=True))) if state.exists else None
-        for batch in () if state.hasTimedOut else batches:
-            bars = latest_messages(pd.concat([bars, batch[_COLUMNS]]) if bars is not None else batch[_COLUMNS])
-        if state.hasTimedOut:
-            state.remove()
-            candle = candle_of(bars)
-            if candle:
-                yield pd.DataFrame([(key[0], pd.Timestamp(start, unit="s", tz="UTC"), *candle)],
-                                   columns=[field.split()[0] for field in CANDLES.split(", ")])
-            return
-        state.update(tuple(bars[name].tolist() for name in _COLUMNS))
-        # Goes off when no message can come that was published in time.
-        state.setTimeoutTimestamp(max((start + allowed) * 1000 + 1, state.getCurrentWatermarkMs() + 1))
-
     ticks = without_ticks(timed(tick_bars(messages), "published_at", clock, disorder), "ticker", "published_at")
-    begins = F.expr(f"unix_seconds(bar_time) - pmod(unix_seconds(bar_time), {_SPAN})")
-    counted = (ticks.withColumn("start", begins).where(F.unix_micros("published_at") <= (F.col("start") + allowed) * 1_000_000)
-               .withColumns({"at": F.unix_micros("bar_time"), "published": F.unix_micros("published_at")}))
-    candles = counted.select("published_at", "ticker", "start", *_COLUMNS).groupBy("ticker", "start").applyInPandasWithState(
-        collect, CANDLES, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    candles = candles_of(last_messages(ticks, _SPAN + int(lateness.total_seconds())))
     return (candles.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start(folder))
